@@ -55,13 +55,16 @@ def encode_int(c: Column) -> Column:
 
 
 def _float_bits(c: Column, double: bool) -> Column:
+    """IEEE 754 bits through the JVM's raw bit conversion (null stays null)."""
     if double:
         bits = F.call_function("reflect", F.lit("java.lang.Double"),
                                F.lit("doubleToRawLongBits"), c.cast("double"))
-        return _fixed_width(bits.cast("long"), 8)
-    bits = F.call_function("reflect", F.lit("java.lang.Float"),
-                           F.lit("floatToRawIntBits"), c.cast("float"))
-    return _fixed_width(bits.cast("long"), 4)
+        width = 8
+    else:
+        bits = F.call_function("reflect", F.lit("java.lang.Float"),
+                               F.lit("floatToRawIntBits"), c.cast("float"))
+        width = 4
+    return F.when(c.isNotNull(), _fixed_width(bits.cast("long"), width))
 
 
 def _decimal_bytes(c: Column, dtype: T.DecimalType) -> Column:
