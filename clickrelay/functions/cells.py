@@ -67,17 +67,22 @@ def _float_bits(c: Column, double: bool) -> Column:
     return F.when(c.isNotNull(), _fixed_width(bits.cast("long"), width))
 
 
-def _decimal_bytes(c: Column, dtype: T.DecimalType) -> Column:
+def unscaled_bytes(c: Column, dtype: T.DecimalType) -> Column:
+    """Shortest big-endian two's-complement bytes of a decimal's unscaled value."""
     if dtype.precision > _MAX_DECIMAL_DIGITS:
         raise UnsupportedTypeError(
             f"decimal({dtype.precision},{dtype.scale}) has more than {_MAX_DECIMAL_DIGITS} digits")
     unscaled = (c * F.lit(10 ** dtype.scale)).cast("long") if dtype.scale else c.cast("long")
     digits = F.lpad(F.hex(unscaled), 16, "0")
-    # Shortest two's complement: drop sign-only leading bytes but keep the sign bit.
+    # Drop sign-only leading bytes but keep the sign bit.
     digits = F.regexp_replace(digits, "^(00)+(?=[0-7])", "")
     digits = F.regexp_replace(digits, "^(FF)+(?=[89A-F])", "")
+    return F.unhex(digits)
+
+
+def _decimal_bytes(c: Column, dtype: T.DecimalType) -> Column:
     scale = F.unhex(F.lit(f"{dtype.scale:08X}"))
-    return F.concat(scale, F.unhex(digits))
+    return F.concat(scale, unscaled_bytes(c, dtype))
 
 
 def is_time_of_day(field: T.StructField) -> bool:

@@ -76,3 +76,86 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = ops.CLICK_T
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
         ops.click_message_json(events).alias("value"))
+
+
+# DuckDB statement of the parsing rules, over a view ``click_messages``: the
+# distinct click messages of topic user_events with their parsed fields and
+# first reject reason.  Times are epoch milliseconds.
+CLASSIFIED_CLICKS_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT "partition", "offset", value FROM click_messages WHERE topic = 'user_events'
+), j AS (
+  SELECT *, TRY_CAST(value AS JSON) AS doc FROM msgs
+), f AS (
+  SELECT *,
+    json_type(doc) AS doc_type,
+    json_type(doc, '$.uid') AS uid_type,
+    json_extract_string(doc, '$.uid') AS uid,
+    CASE WHEN json_type(doc, '$.event_time') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(doc, '$.event_time'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(doc, '$.event_time') AS BIGINT)
+         WHEN json_type(doc, '$.event_time') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(doc, '$.event_time') AS BIGINT) END AS et,
+    CASE WHEN json_type(doc, '$.click_count') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+           THEN TRY_CAST(json_extract_string(doc, '$.click_count') AS DOUBLE) END AS ccd,
+    json_extract_string(doc, '$.os_type') AS os_type
+  FROM j
+), c AS (
+  SELECT *,
+    CASE WHEN ccd IS NOT NULL AND NOT isnan(ccd) AND NOT isinf(ccd)
+              AND trunc(ccd) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(trunc(ccd) AS INTEGER) END AS click_count
+  FROM f
+)
+SELECT "partition", "offset", value, uid, et, os_type, click_count,
+  CASE WHEN value IS NULL THEN 'null_value'
+       WHEN doc IS NULL THEN 'bad_json'
+       WHEN doc_type <> 'OBJECT' THEN 'not_object'
+       WHEN uid_type IS DISTINCT FROM 'VARCHAR' OR uid = '' THEN 'missing_uid'
+       WHEN et IS NULL THEN 'bad_event_time'
+       WHEN click_count IS NULL THEN 'bad_click_count' END AS reason
+FROM c
+"""
+
+PARSED_CLICKS_SQL = f"""
+SELECT "partition", "offset", uid, et AS event_time, os_type, click_count
+FROM ({CLASSIFIED_CLICKS_SQL}) WHERE reason IS NULL
+"""
+
+CLICK_REJECTS_SQL = f"""
+SELECT "partition", "offset", reason, value FROM ({CLASSIFIED_CLICKS_SQL})
+WHERE reason IS NOT NULL
+"""
+
+CLICKS_PER_USER_SQL = f"""
+SELECT uid, (et // 5000) * 5000 AS window_start, (et // 5000) * 5000 + 5000 AS window_end,
+       CAST(sum(click_count) AS BIGINT) AS clicks
+FROM ({CLASSIFIED_CLICKS_SQL}) WHERE reason IS NULL
+GROUP BY uid, et // 5000
+"""
+
+SLIDING_CLICKS_SQL = f"""
+SELECT uid, (et // 10000 - i) * 10000 AS window_start,
+       (et // 10000 - i) * 10000 + 150000 AS window_end,
+       CAST(sum(click_count) AS BIGINT) AS clicks
+FROM ({CLASSIFIED_CLICKS_SQL}) CROSS JOIN range(15) AS t(i)
+WHERE reason IS NULL
+GROUP BY uid, et // 10000 - i
+"""
+
+CLICK_STAT_UPSERT_SQL = """
+WITH v AS (
+  SELECT DISTINCT m."partition", m."offset", epoch_ms(m."timestamp") AS ts, p.uid, p.click_count
+  FROM click_messages m JOIN ({parsed}) p USING ("partition", "offset")
+  WHERE m.topic = 'user_events'
+), b AS (
+  SELECT uid, ts // 5000 AS batch, sum(click_count) AS total FROM v GROUP BY uid, ts // 5000
+), latest AS (
+  SELECT uid, batch, total,
+         row_number() OVER (PARTITION BY uid ORDER BY batch DESC) AS rn FROM b
+)
+SELECT hex(encode(uid)) AS row_key, 'Stat' AS family, 'ClickStat' AS qualifier,
+       printf('%08X', CAST(total AS BIGINT) & 4294967295) AS value, uid,
+       batch * 5000 AS batch_start
+FROM latest WHERE rn = 1
+""".replace("{parsed}", PARSED_CLICKS_SQL)

@@ -68,3 +68,62 @@ def sliding_word_count_table(spark: SparkSession, tables_dir: str, length_s: int
 
 __all__ = ["dedup_batch", "message_columns", "preview", "topic_progress", "tokenize",
            "word_count_table", "sliding_word_count_table"]
+
+
+# DuckDB statements over views named after the tables; times are epoch ms.
+DEDUP_BATCH_SQL = """
+SELECT DISTINCT topic, "partition", "offset", epoch_ms("timestamp") AS "timestamp", key, value
+FROM text_messages
+"""
+
+MESSAGE_COLUMNS_SQL = "SELECT key, value FROM text_messages"
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", topic, "partition", "offset") AS INTEGER)
+         AS rank, topic, "partition", "offset", epoch_ms("timestamp") AS "timestamp", key, value
+FROM (SELECT DISTINCT * FROM click_messages)
+ORDER BY "timestamp", topic, "partition", "offset" LIMIT 10
+"""
+
+TOPIC_PROGRESS_SQL = """
+WITH d AS (
+  SELECT topic, "timestamp" FROM click_messages
+  UNION ALL SELECT topic, "timestamp" FROM text_messages
+  UNION ALL SELECT topic, "timestamp" FROM log_messages
+), p AS (
+  SELECT topic, epoch_ms("timestamp") // 60000 AS period, count(*) AS records FROM d GROUP BY 1, 2
+)
+SELECT topic, period * 60000 AS period_start, CAST(records AS BIGINT) AS records,
+       CAST(sum(records) OVER (PARTITION BY topic ORDER BY period) AS BIGINT) AS cumulative
+FROM p
+"""
+
+# Tokens split at single spaces with trailing empty tokens dropped.
+TOKENS_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM text_messages
+  WHERE value IS NOT NULL
+), t AS (
+  SELECT *, CASE WHEN value = '' THEN ['']
+                 WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+  FROM m
+)
+SELECT "partition", "offset", "timestamp", CAST(unnest(range(len(toks))) AS INTEGER) AS pos,
+       unnest(toks) AS token
+FROM t
+"""
+
+TOKENIZE_SQL = f'SELECT "partition", "offset", pos, token FROM ({TOKENS_SQL})'
+
+WORD_COUNT_SQL = f"""
+SELECT token AS word, CAST(count(*) AS BIGINT) AS count FROM ({TOKENS_SQL}) GROUP BY token
+"""
+
+SLIDING_WORD_COUNT_SQL = f"""
+SELECT token AS word, (epoch_ms("timestamp") // 10000 - i) * 10000 AS window_start,
+       (epoch_ms("timestamp") // 10000 - i) * 10000 + 150000 AS window_end,
+       CAST(count(*) AS BIGINT) AS count
+FROM ({TOKENS_SQL}) CROSS JOIN range(15) AS r(i)
+GROUP BY token, epoch_ms("timestamp") // 10000 - i
+"""
