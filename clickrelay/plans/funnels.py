@@ -69,3 +69,82 @@ VISIT_SECONDS = FieldSpec("visit_seconds", "visittime", "Long")
 def apply_page_view_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw page views mapped onto the page-view spec, with visit_seconds as a long."""
     return apply_field_spec(page_views(spark, tables_dir), [*PAGE_VIEW_SPEC, VISIT_SECONDS])
+
+
+# DuckDB statements over views ``page_views`` and ``goals``.
+GOAL_CATALOG_SQL = """
+SELECT goal_id,
+       CASE WHEN flow IS NULL OR flow = '' THEN []::VARCHAR[] ELSE string_split(flow, ',') END
+         AS flow
+FROM (SELECT goal_id, flow,
+             row_number() OVER (PARTITION BY goal_id ORDER BY line_no DESC) AS rn FROM goals)
+WHERE rn = 1
+"""
+
+# Positions of usable pages (distinct views, url and time set) within sessions.
+SESSION_PAGES_SQL = """
+SELECT sessionid, pageurl,
+       row_number() OVER (PARTITION BY sessionid ORDER BY "timestamp", view_id) AS pos
+FROM (SELECT DISTINCT view_id, sessionid, "timestamp", pageurl FROM page_views)
+WHERE pageurl IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
+# Greedy funnel walk: step k+1 is the first page after step k's page starting with it.
+ALL_GOAL_STATUSES_SQL = f"""
+WITH RECURSIVE g AS ({GOAL_CATALOG_SQL}),
+pages AS ({SESSION_PAGES_SQL}),
+sessions AS (SELECT DISTINCT sessionid FROM page_views),
+walk(sessionid, goal_id, k, pos) AS (
+  SELECT s.sessionid, g.goal_id, 0, 0 FROM sessions s CROSS JOIN g
+  UNION ALL
+  SELECT w.sessionid, w.goal_id, w.k + 1,
+         (SELECT min(p.pos) FROM pages p
+          WHERE p.sessionid = w.sessionid AND p.pos > w.pos
+            AND starts_with(p.pageurl, g.flow[w.k + 1]))
+  FROM walk w JOIN g ON g.goal_id = w.goal_id
+  WHERE w.pos IS NOT NULL AND w.k < len(g.flow)
+),
+reached AS (
+  SELECT sessionid, goal_id, max(k) FILTER (WHERE pos IS NOT NULL) AS k
+  FROM walk GROUP BY sessionid, goal_id
+)
+SELECT r.sessionid, r.goal_id,
+       CAST(CASE WHEN r.k = 0 THEN 0 WHEN r.k = len(g.flow) THEN 2 ELSE 1 END AS INTEGER)
+         AS status
+FROM reached r JOIN g ON g.goal_id = r.goal_id
+"""
+
+FUNNEL_BY_GOAL_SQL = f"""
+SELECT sessionid, goal_id, status FROM ({ALL_GOAL_STATUSES_SQL}) WHERE goal_id = 'buy'
+"""
+
+FUNNEL_CONVERSION_SUMMARY_SQL = f"""
+SELECT goal_id,
+       CAST(count(*) FILTER (WHERE status = 0) AS BIGINT) AS not_entered,
+       CAST(count(*) FILTER (WHERE status = 1) AS BIGINT) AS entered,
+       CAST(count(*) FILTER (WHERE status = 2) AS BIGINT) AS completed
+FROM ({ALL_GOAL_STATUSES_SQL}) GROUP BY goal_id
+"""
+
+# The default flow written as a one-goal catalog.
+FUNNEL_STATUS_SQL = ALL_GOAL_STATUSES_SQL.replace(
+    f"g AS ({GOAL_CATALOG_SQL})",
+    "g AS (SELECT 'flow' AS goal_id, ['/product', '/cart', '/checkout', '/checkout/confirm'] "
+    "AS flow)").replace("SELECT r.sessionid, r.goal_id,", "SELECT r.sessionid,")
+
+SESSIONIZE_SQL = """
+SELECT sessionid,
+       coalesce(list(pageurl ORDER BY "timestamp", view_id)
+                FILTER (WHERE pageurl IS NOT NULL AND "timestamp" IS NOT NULL),
+                []::VARCHAR[]) AS pages,
+       CAST(count(DISTINCT view_id) AS BIGINT) AS views,
+       min("timestamp") AS first_ms, max("timestamp") AS last_ms
+FROM (SELECT DISTINCT * FROM page_views) GROUP BY sessionid
+"""
+
+APPLY_PAGE_VIEW_SPEC_SQL = """
+SELECT sessionid, "timestamp", userid, pageurl, visittime, referrer,
+       CASE WHEN regexp_full_match(visittime, '[+-]?[0-9]+') THEN TRY_CAST(visittime AS BIGINT) END
+         AS visit_seconds
+FROM page_views
+"""

@@ -186,3 +186,126 @@ def map_documents(spark: SparkSession, tables_dir: str, index: str = "demo",
         recs = records(spark, tables_dir, table)
         parts.append(doc_ops.append_documents(recs, index, doc_type, _payload_columns(recs)))
     return parts[0].unionByName(parts[1])
+
+
+# DuckDB statements over views named after the tables.  Binary values are
+# upper-case hex and times epoch milliseconds.
+SELECT_FIELDS_SQL = """
+SELECT DISTINCT "partition", "offset", value.device_id AS device_id, value.os_type AS os_type,
+       value.battery_pct AS battery, value.signal_dbm AS signal, value.credit AS credit,
+       value.seen_date AS seen_date, epoch_ms(value.updated_at) AS updated_at
+FROM device_records WHERE topic = 'devices_v2' AND value IS NOT NULL
+"""
+
+IGNORE_FIELDS_SQL = """
+SELECT DISTINCT "partition", "offset", value.device_id AS device_id,
+       value.owner_uid AS owner_uid, value.os_type AS os_type, value.active AS active,
+       value.level AS level, value.battery_pct AS battery_pct, value.signal_dbm AS signal_dbm,
+       value.temp_c AS temp_c, value.firmware AS firmware, value.credit AS credit,
+       value.seen_date AS seen_date, value.seen_time_ms AS seen_time_ms,
+       epoch_ms(value.updated_at) AS updated_at
+FROM device_records WHERE topic = 'devices' AND value IS NOT NULL
+"""
+
+DROP_EMPTY_RECORDS_SQL = """
+SELECT DISTINCT "partition", "offset" FROM device_records
+WHERE topic = 'devices_v2' AND value IS NOT NULL
+  AND (value.owner_uid IS NOT NULL OR value.active IS NOT NULL OR value.firmware IS NOT NULL)
+"""
+
+VALIDATE_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN 'null_payload'
+            WHEN value.device_id IS NULL THEN 'null_key' END AS reason
+FROM device_records
+"""
+
+ROUTE_TOPICS_SQL = """
+SELECT r.route_id, r.sink, r.target, d.topic, d."partition", d."offset"
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM device_records) d
+JOIN routes r ON r.source_topic = d.topic
+"""
+
+UNROUTED_TOPICS_SQL = """
+WITH c AS (
+  SELECT topic, "partition", "offset" FROM device_records
+  UNION SELECT topic, "partition", "offset" FROM profile_updates
+  UNION SELECT topic, "partition", "offset" FROM log_messages
+  UNION SELECT topic, "partition", "offset" FROM avro_messages
+)
+SELECT topic, CAST(count(*) AS BIGINT) AS records FROM c
+WHERE topic NOT IN (SELECT source_topic FROM routes) GROUP BY topic
+"""
+
+ROW_KEY_COORDINATES_SQL = """
+SELECT DISTINCT "partition", "offset",
+       hex(encode(topic || '|' || "partition" || '|' || "offset")) AS row_key
+FROM device_records WHERE topic = 'devices_v2' AND value IS NOT NULL
+"""
+
+ROW_KEY_MESSAGE_SQL = """
+SELECT DISTINCT "partition", "offset", printf('%016X', key) AS row_key
+FROM profile_updates WHERE key IS NOT NULL
+"""
+
+ROW_KEY_FIELDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       hex(encode(value.os_type)) || '0A' || printf('%016X', value.device_id) AS row_key
+FROM device_records
+WHERE topic IN ('devices', 'devices_v2') AND value IS NOT NULL
+  AND value.os_type IS NOT NULL AND value.device_id IS NOT NULL
+"""
+
+# Cell bytes of every non-null field of a device payload, as hex.
+DEVICE_FIELD_CELLS_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM device_records
+  WHERE topic = 'devices' AND value IS NOT NULL
+), u AS (
+  SELECT "partition", "offset", "timestamp", value.device_id AS device_id,
+         CAST(round(value.credit * 100) AS BIGINT) AS credit_unscaled,
+         unnest([
+    {'q': 'device_id', 'v': printf('%016X', value.device_id)},
+    {'q': 'owner_uid', 'v': hex(encode(value.owner_uid))},
+    {'q': 'os_type', 'v': hex(encode(value.os_type))},
+    {'q': 'active', 'v': CASE WHEN value.active THEN 'FF' WHEN NOT value.active THEN '00' END},
+    {'q': 'level', 'v': printf('%02X', CAST(value.level AS INTEGER) & 255)},
+    {'q': 'battery_pct', 'v': printf('%04X', CAST(value.battery_pct AS INTEGER) & 65535)},
+    {'q': 'signal_dbm', 'v': hex(value.signal_dbm::BIT::BLOB)},
+    {'q': 'temp_c', 'v': hex(value.temp_c::BIT::BLOB)},
+    {'q': 'firmware', 'v': hex(encode(value.firmware))},
+    {'q': 'credit', 'v': CASE WHEN value.credit IS NOT NULL THEN 'CREDIT' END},
+    {'q': 'seen_date', 'v': printf('%08X', (value.seen_date - DATE '1970-01-01') & 4294967295)},
+    {'q': 'seen_time_ms', 'v': printf('%08X', CAST(value.seen_time_ms AS BIGINT) & 4294967295)},
+    {'q': 'updated_at', 'v': hex(encode(strftime(timezone('UTC', value.updated_at),
+                                                 '%Y-%m-%dT%H:%M:%S.%gZ')))},
+    {'q': 'blob', 'v': hex(value.blob)}
+  ]) AS cell
+  FROM r
+), n AS (
+  SELECT *, CASE
+      WHEN credit_unscaled BETWEEN -128 AND 127 THEN 1
+      WHEN credit_unscaled BETWEEN -32768 AND 32767 THEN 2
+      WHEN credit_unscaled BETWEEN -8388608 AND 8388607 THEN 3
+      WHEN credit_unscaled BETWEEN -2147483648 AND 2147483647 THEN 4
+      WHEN credit_unscaled BETWEEN -549755813888 AND 549755813887 THEN 5
+      WHEN credit_unscaled BETWEEN -140737488355328 AND 140737488355327 THEN 6
+      WHEN credit_unscaled BETWEEN -36028797018963968 AND 36028797018963967 THEN 7
+      ELSE 8 END AS credit_width
+  FROM u
+)
+SELECT "partition", "offset", "timestamp", device_id, cell.q AS qualifier,
+       CASE WHEN cell.v = 'CREDIT'
+            THEN '00000002' || right(printf('%016X', credit_unscaled), 2 * credit_width)
+            ELSE cell.v END AS value
+FROM n WHERE cell.v IS NOT NULL
+"""
+
+ENCODE_CELLS_SQL = f'SELECT "partition", "offset", qualifier, value FROM ({DEVICE_FIELD_CELLS_SQL})'
+
+CELL_SINK_SQL = f"""
+SELECT 'device_state' AS "table", printf('%016X', device_id) AS row_key, 'd' AS family,
+       qualifier, arg_max(value, ("timestamp", "partition", "offset")) AS value
+FROM ({DEVICE_FIELD_CELLS_SQL}) WHERE device_id IS NOT NULL
+GROUP BY device_id, qualifier
+"""
