@@ -58,3 +58,40 @@ def index_autocreate(spark: SparkSession, tables_dir: str) -> DataFrame:
             for r, name in made]
     return spark.createDataFrame(
         rows, "route_id int, target string, index string, doc_type string, docs bigint")
+
+
+# DuckDB statements over ``log_messages``.
+DATED_INDEX_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       'logs_' || strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS "index"
+FROM log_messages
+"""
+
+# Per top-level field of JSON-object messages: merged JSON type and counts.
+JSON_FIELD_TYPES_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", value FROM log_messages),
+j AS (SELECT TRY_CAST(value AS JSON) AS doc FROM m),
+o AS (SELECT doc FROM j WHERE json_type(doc) = 'OBJECT'),
+kv AS (SELECT k, json_type(doc, '$."' || k || '"') AS t
+       FROM (SELECT doc, unnest(json_keys(doc)) AS k FROM o)),
+c AS (SELECT k, CASE WHEN t IN ('BIGINT', 'UBIGINT') THEN 'int' WHEN t = 'DOUBLE' THEN 'frac'
+                     WHEN t = 'VARCHAR' THEN 'string' WHEN t = 'BOOLEAN' THEN 'boolean'
+                     WHEN t = 'ARRAY' THEN 'array' WHEN t = 'OBJECT' THEN 'object'
+                     ELSE 'null' END AS kind FROM kv),
+g AS (SELECT k,
+             list_sort(list(DISTINCT kind) FILTER (WHERE kind <> 'null')) AS kinds,
+             count(*) FILTER (WHERE kind <> 'null') AS present,
+             count(*) FILTER (WHERE kind = 'null') AS nulls
+      FROM c GROUP BY k)
+SELECT k AS field,
+       CASE WHEN len(kinds) = 0 THEN 'string'
+            WHEN kinds = ['int'] THEN 'bigint'
+            WHEN kinds = ['frac'] OR kinds = ['frac', 'int'] THEN 'double'
+            WHEN kinds = ['string'] THEN 'string'
+            WHEN kinds = ['boolean'] THEN 'boolean'
+            WHEN kinds = ['array'] THEN 'array'
+            WHEN kinds = ['object'] THEN 'struct'
+            ELSE 'string' END AS type,
+       CAST(present AS BIGINT) AS present, CAST(nulls AS BIGINT) AS nulls
+FROM g
+"""
