@@ -34,15 +34,20 @@ def status_handler(folders: RunFolders, goals):
     return handle
 
 
+def run_funnel_stream(spark: SparkSession, views: DataFrame, goals, folders: RunFolders,
+                      name: str = "streaming_funnel_status") -> DataFrame:
+    """Drain a page-view stream and return the resolved statuses."""
+    run_until_drained(views, name, folders.checkpoint("views"), status_handler(folders, goals))
+    updates = batch_log.read_log(spark, folders.table("status_updates"),
+                                 "sessionid string, goal_id string, status int")
+    latest = batch_log.latest_by_key(updates, ["sessionid", "goal_id"])
+    return latest.select("sessionid", "goal_id", F.col("status").cast("int"))
+
+
 def streaming_funnel_status(spark: SparkSession, tables_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Statuses of every session for every goal after the page-view stream is drained."""
     folders = RunFolders(new_run_dir(spark, "streaming_funnel_status"))
     goals = load_goals(goal_catalog(spark, tables_dir))
     stream = table_stream(spark, tables_dir, "page_views", max_files_per_trigger)
-    run_until_drained(stream, "streaming_funnel_status", folders.checkpoint("views"),
-                      status_handler(folders, goals))
-    updates = batch_log.read_log(spark, folders.table("status_updates"),
-                                 "sessionid string, goal_id string, status int")
-    latest = batch_log.latest_by_key(updates, ["sessionid", "goal_id"])
-    return latest.select("sessionid", "goal_id", F.col("status").cast("int"))
+    return run_funnel_stream(spark, stream, goals, folders)
