@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrelay.functions.cells import encode_int
-from clickrelay.functions.times import epoch_millis
+from clickrelay.functions.times import epoch_millis, floor_time
 
 CLICK_TOPIC = "user_events"
 
@@ -29,8 +29,8 @@ def _json_text(j: Column, path: str) -> Column:
     return F.to_json(F.variant_get(j, path, "variant"))
 
 
-def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")
-                    ) -> DataFrame:
+def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                    with_value: bool = True) -> DataFrame:
     """``keep`` columns, value, the parsed fields and ``reason`` (null when valid).
 
     The JSON text is parsed once per row into a variant; the projections are
@@ -68,9 +68,14 @@ def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
               .when(F.col("_uid_text").isNull() | ~uid_ok, F.lit("missing_uid"))
               .when(F.col("_et_ms").isNull(), F.lit("bad_event_time"))
               .when(F.col("click_count").isNull(), F.lit("bad_click_count")))
-    return typed.select(*keep, "value", "uid",
-                        F.timestamp_millis("_et_ms").alias("event_time"),
-                        "os_type", "click_count", reason.alias("reason"))
+    fields = [F.col("uid"), F.timestamp_millis("_et_ms").alias("event_time"),
+              F.col("os_type"), F.col("click_count"), reason.alias("reason")]
+    if with_value:
+        fields.insert(0, F.col("value"))
+    # ``inline`` of a one-element array is a Generate node, which a later filter
+    # on ``reason`` cannot be pushed through.  Without it Catalyst substitutes the
+    # whole classification into the filter and parses each message many times.
+    return typed.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def parse_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
@@ -81,10 +86,11 @@ def parse_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     default, as a producer bug should stop delivery); ``"split"`` returns
     ``(valid, rejects)``; ``"drop"`` returns only the valid rows.
     """
+    if on_error == "drop":
+        parsed = classify_clicks(messages, keep, with_value=False)
+        return parsed.where(F.col("reason").isNull()).select(*keep, *PARSED_COLUMNS)
     parsed = classify_clicks(messages, keep)
     valid = parsed.where(F.col("reason").isNull()).select(*keep, *PARSED_COLUMNS)
-    if on_error == "drop":
-        return valid
     rejects = parsed.where(F.col("reason").isNotNull()).select(*keep, "reason", "value")
     if on_error == "split":
         return valid, rejects
@@ -105,6 +111,25 @@ def windowed_clicks(clicks: DataFrame, seconds: int = 5, time_col: str = "event_
                     F.col("w.end").alias("window_end"), "clicks"))
 
 
+def distinct_window_totals(clicks: DataFrame, seconds: int = 5, time_col: str = "event_time",
+                           envelope: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Clicks of distinct envelopes summed per uid and tumbling window, in one shuffle.
+
+    Rows are hash-partitioned once by (uid, window_start).  Both the dedup
+    (grouping on all columns, which include those two) and the window sum are
+    then satisfied by that partitioning, so Spark adds no second exchange.
+    A user with a large share of all clicks still spreads over its windows.
+    """
+    start = floor_time(time_col, seconds)
+    keyed = clicks.select("uid", start.alias("window_start"), *envelope,
+                          F.col("click_count").cast("long").alias("click_count"))
+    distinct = keyed.repartition("uid", "window_start").distinct()
+    return (distinct.groupBy("uid", "window_start").agg(F.sum("click_count").alias("clicks"))
+            .select("uid", "window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(seconds * 1_000_000))
+                    .alias("window_end"), "clicks"))
+
+
 def sliding_sums(df: DataFrame, keys: list[str], time_col: str, value: Column | None,
                  length_s: int, slide_s: int, out: str) -> DataFrame:
     """Per key, the sum of ``value`` (or the row count) over sliding windows.
@@ -120,39 +145,55 @@ def sliding_sums(df: DataFrame, keys: list[str], time_col: str, value: Column |
         return (df.groupBy(*keys, w.alias("w")).agg(agg.cast("long").alias(out))
                 .select(*keys, F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), out))
-    pane_us = slide_s * 1_000_000
-    micros = F.unix_micros(F.col(time_col))
-    pane = micros - F.pmod(micros, F.lit(pane_us))
     agg = F.sum(value) if value is not None else F.count(F.lit(1))
-    panes = df.groupBy(*keys, pane.alias("_pane")).agg(agg.cast("long").alias("_n"))
+    panes = df.groupBy(*keys, floor_time(time_col, slide_s).alias("_pane")).agg(
+        agg.cast("long").alias("_n"))
+    return spread_panes(panes, keys, length_s, slide_s, out)
+
+
+def sliding_clicks(clicks: DataFrame, length_s: int = 150, slide_s: int = 10,
+                   time_col: str = "event_time",
+                   envelope: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Per uid, click_count of distinct envelopes summed over sliding windows.
+
+    Windows are ``length_s`` long and start every ``slide_s``.  Rows are
+    hash-partitioned once by (uid, pane) so the dedup and the pane sums share
+    one shuffle; the pane sums are then spread over their windows.
+    """
+    if length_s % slide_s:
+        distinct = clicks.select("uid", time_col, *envelope, "click_count").distinct()
+        return sliding_sums(distinct, ["uid"], time_col,
+                            F.col("click_count").cast("long"), length_s, slide_s, "clicks")
+    keyed = clicks.select("uid", floor_time(time_col, slide_s).alias("_pane"), *envelope,
+                          F.col("click_count").cast("long").alias("click_count"))
+    distinct = keyed.repartition("uid", "_pane").distinct()
+    panes = distinct.groupBy("uid", "_pane").agg(F.sum("click_count").alias("_n"))
+    return spread_panes(panes, ["uid"], length_s, slide_s, "clicks")
+
+
+def spread_panes(panes: DataFrame, keys: list[str], length_s: int, slide_s: int,
+                 out: str) -> DataFrame:
+    """Sum pane totals ``_n`` (pane start ``_pane``) into the windows that cover each pane."""
     per_window = length_s // slide_s
-    shifted = panes.select(
-        *keys, "_n", "_pane",
-        F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_i"))
-    start_us = F.col("_pane") - F.col("_i") * F.lit(pane_us)
+    shifted = panes.select(*keys, "_n", F.unix_micros("_pane").alias("_pane_us"),
+                           F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_i"))
+    start_us = F.col("_pane_us") - F.col("_i") * F.lit(slide_s * 1_000_000)
     return (shifted.groupBy(*keys, start_us.alias("_start"))
             .agg(F.sum("_n").alias(out))
-            .select(*keys,
-                    F.timestamp_micros("_start").alias("window_start"),
+            .select(*keys, F.timestamp_micros("_start").alias("window_start"),
                     F.timestamp_micros(F.col("_start") + F.lit(length_s * 1_000_000))
-                    .alias("window_end"),
-                    out))
-
-
-def sliding_clicks(clicks: DataFrame, length_s: int = 150, slide_s: int = 10,
-                   time_col: str = "event_time") -> DataFrame:
-    """Per uid, click_count summed over windows of ``length_s`` every ``slide_s``."""
-    panes = clicks.select("uid", time_col, F.col("click_count").cast("long").alias("click_count"))
-    return sliding_sums(panes, ["uid"], time_col, F.col("click_count"), length_s, slide_s,
-                        "clicks")
+                    .alias("window_end"), out))
 
 
 def latest_window_totals(window_totals: DataFrame) -> DataFrame:
-    """Per uid, the total of its latest window (largest window_start)."""
-    latest = F.max_by(F.struct("window_start", "clicks"), F.col("window_start"))
-    return (window_totals.groupBy("uid").agg(latest.alias("l"))
-            .select("uid", F.col("l.window_start").alias("window_start"),
-                    F.col("l.clicks").alias("total")))
+    """Per uid, the total of its latest window (largest window_start).
+
+    Both aggregates have fixed-width buffers, so Spark keeps a hash aggregate
+    with a map-side partial step.
+    """
+    return (window_totals.groupBy("uid")
+            .agg(F.max("window_start").alias("window_start"),
+                 F.max_by("clicks", "window_start").alias("total")))
 
 
 def click_stat_cells(latest: DataFrame, table: str | None = None, family: str = "Stat",

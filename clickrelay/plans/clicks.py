@@ -42,15 +42,21 @@ def click_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_envelopes(rejects, keys=("partition", "offset"))
 
 
+def parsed_clicks(spark: SparkSession, tables_dir: str,
+                  keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Valid click events of topic user_events, copies not yet removed."""
+    return ops.parse_clicks(click_messages(spark, tables_dir), keep=keep, on_error="drop")
+
+
 def clicks_per_user(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
     """Clicks per uid in tumbling event-time windows of ``seconds`` (default 5 s)."""
-    return ops.windowed_clicks(valid_clicks(spark, tables_dir), seconds)
+    return ops.distinct_window_totals(parsed_clicks(spark, tables_dir), seconds)
 
 
 def sliding_clicks(spark: SparkSession, tables_dir: str, length_s: int = 150,
                    slide_s: int = 10) -> DataFrame:
     """Clicks per uid over event-time windows of 150 s sliding every 10 s."""
-    return ops.sliding_clicks(valid_clicks(spark, tables_dir), length_s, slide_s)
+    return ops.sliding_clicks(parsed_clicks(spark, tables_dir), length_s, slide_s)
 
 
 def click_stat_upsert(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
@@ -60,8 +66,8 @@ def click_stat_upsert(spark: SparkSession, tables_dir: str, seconds: int = 5) ->
     timestamp, which stands for processing time.  A later batch replaces the
     cell rather than adding to it.
     """
-    valid = valid_clicks(spark, tables_dir, keep=("partition", "offset", "timestamp"))
-    batches = ops.windowed_clicks(valid, seconds, time_col="timestamp")
+    valid = parsed_clicks(spark, tables_dir, keep=("partition", "offset", "timestamp"))
+    batches = ops.distinct_window_totals(valid, seconds, time_col="timestamp")
     latest = ops.latest_window_totals(batches)
     cells = ops.click_stat_cells(latest)
     return cells.select("row_key", "family", "qualifier", "value", "uid",
