@@ -55,7 +55,7 @@ def cell_log_compaction(spark: SparkSession, tables_dir: str, family: str = "d",
                         table: str = "device_state") -> DataFrame:
     """Cell log of the device records by day (one day replayed), compacted twice."""
     folders = RunFolders(new_run_dir(spark, "cell_log_compaction"))
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",))
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
     cells = device_cells(recs, table, family).withColumn("timestamp", F.col("seq.timestamp"))
     write_day_log(cells, folders.table("cell_log"))
     replay_first_day(cells, folders.table("cell_log"))
@@ -68,7 +68,7 @@ def document_compaction(spark: SparkSession, tables_dir: str, key: str = "user_i
                         index: str = "profiles", doc_type: str = "profile") -> DataFrame:
     """Profile update log by day, compacted into one merged document per user."""
     folders = RunFolders(new_run_dir(spark, "document_compaction"))
-    recs = records(spark, tables_dir, PROFILE_TABLE)
+    recs = records(spark, tables_dir, PROFILE_TABLE, dedup=False)
     schema = rt.payload_schema(recs)
     valid = recs.where(F.col(f"value.{key}").isNotNull())
     fields = [(F.col(f"value.{f.name}"), f.name) for f in schema.fields]

@@ -22,14 +22,22 @@ ROUTE_TABLE = "routes"
 
 
 def records(spark: SparkSession, tables_dir: str, table: str,
-            topics: tuple[str, ...] | None = None, non_null_payload: bool = True) -> DataFrame:
-    """Distinct sink records of ``table``, optionally of some topics and with a payload."""
+            topics: tuple[str, ...] | None = None, non_null_payload: bool = True,
+            dedup: bool = True) -> DataFrame:
+    """Sink records of ``table``, optionally of some topics and with a payload.
+
+    ``dedup=False`` keeps repeated deliveries.  Jobs where the latest value
+    wins pass it: copies carry the same order and the same values, so they
+    cannot change a latest value, and skipping the dedup saves a full shuffle
+    of the raw records.
+    """
     df = read_table(spark, tables_dir, table)
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
     if non_null_payload:
         df = df.where(F.col("value").isNotNull())
-    return distinct_envelopes(df.select(*ENVELOPE_COLUMNS))
+    df = df.select(*ENVELOPE_COLUMNS)
+    return distinct_envelopes(df) if dedup else df
 
 
 def routes(spark: SparkSession, tables_dir: str, sink: str | None = None) -> list[rt.Route]:
@@ -149,7 +157,7 @@ def device_cells(recs: DataFrame, table: str, family: str) -> DataFrame:
 def cell_sink(spark: SparkSession, tables_dir: str, family: str = "d",
               table: str = "device_state") -> DataFrame:
     """Latest value per cell of devices records, a later null never removing a value."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",))
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
     return cell_ops.latest_cells(device_cells(recs, table, family))
 
 
@@ -168,7 +176,7 @@ def index_upsert(spark: SparkSession, tables_dir: str, key_fields: tuple[str, ..
                  index: str = "profiles", doc_type: str = "profile") -> DataFrame:
     """Profile updates merged into one document per user_id, field by field."""
     key = doc_ops.check_upsert_keys(key_fields)
-    recs = records(spark, tables_dir, PROFILE_TABLE)
+    recs = records(spark, tables_dir, PROFILE_TABLE, dedup=False)
     schema = rt.payload_schema(recs)
     if key not in schema.names:
         raise rt.SchemaError(f"key field {key!r} is not in the payload")

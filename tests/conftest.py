@@ -47,3 +47,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root) -> str:
+    """A table folder: the regular small scale, then the copy with odd rows."""
+    return f"{data_root}/{request.param}"

@@ -98,27 +98,27 @@ def spark_cells(df):
             r["value"].hex().upper() for r in df.collect()}
 
 
-def test_routed_cells_match_python(spark, sf001):
-    want = python_cells(spark, sf001)
-    got = spark_cells(delivery.routed_cell_delivery(spark, sf001))
+def test_routed_cells_match_python(spark, tables):
+    want = python_cells(spark, tables)
+    got = spark_cells(delivery.routed_cell_delivery(spark, tables))
     assert set(got) == set(want)
     assert got == want
 
 
-def test_avro_cells_are_the_readings_route(spark, sf001):
-    want = {k: v for k, v in python_cells(spark, sf001).items() if k[0] == "readings"}
-    assert spark_cells(avro.avro_cell_delivery(spark, sf001)) == want
+def test_avro_cells_are_the_readings_route(spark, tables):
+    want = {k: v for k, v in python_cells(spark, tables).items() if k[0] == "readings"}
+    assert spark_cells(avro.avro_cell_delivery(spark, tables)) == want
 
 
-def test_compacted_log_equals_direct_cells(spark, sf001):
-    direct = spark_cells(records.cell_sink(spark, sf001))
-    assert spark_cells(compaction.cell_log_compaction(spark, sf001)) == direct
+def test_compacted_log_equals_direct_cells(spark, tables):
+    direct = spark_cells(records.cell_sink(spark, tables))
+    assert spark_cells(compaction.cell_log_compaction(spark, tables)) == direct
 
 
-def test_document_compaction_equals_upsert(spark, sf001):
-    direct = {r["id"]: r["source"] for r in records.index_upsert(spark, sf001).collect()}
+def test_document_compaction_equals_upsert(spark, tables):
+    direct = {r["id"]: r["source"] for r in records.index_upsert(spark, tables).collect()}
     compacted = {r["id"]: r["source"]
-                 for r in compaction.document_compaction(spark, sf001).collect()}
+                 for r in compaction.document_compaction(spark, tables).collect()}
     assert compacted == direct
 
 

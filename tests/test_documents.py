@@ -52,16 +52,30 @@ def _rows(tables_dir: str, table: str) -> list[dict]:
     return out
 
 
+def _index(route, ts) -> str:
+    """Index name of a route at instant ``ts``, formatting the suffix in plain Python."""
+    import re
+    suffix = route.index_suffix or ""
+    codes = {"yyyy": "%Y", "MM": "%m", "dd": "%d", "HH": "%H"}
+
+    def fmt(m):
+        pattern = m.group(1)
+        for k, v in codes.items():
+            pattern = pattern.replace(k, v)
+        return ts.astimezone(dt.timezone.utc).strftime(pattern)
+    return route.target + re.sub(r"\{([^}]*)\}", fmt, suffix)
+
+
 def _body(payload: dict, rename: dict | None = None, drop=()) -> dict:
     rename = rename or {}
     return {rename.get(k, k): _json_value(v) for k, v in payload.items()
             if v is not None and k not in drop}
 
 
-def test_index_append(spark, sf001):
-    got = {r["id"]: r for r in records.index_append(spark, sf001).collect()}
+def test_index_append(spark, tables):
+    got = {r["id"]: r for r in records.index_append(spark, tables).collect()}
     want = {f"{r['topic']}|{r['partition']}|{r['offset']}": _body(r["value"])
-            for r in _rows(sf001, "device_records")
+            for r in _rows(tables, "device_records")
             if r["topic"] == "devices" and r["value"] is not None}
     assert set(got) == set(want)
     for i, body in want.items():
@@ -83,53 +97,53 @@ def _upserts(rows, key, rename=None, drop=()):
     return latest
 
 
-def test_index_upsert_keeps_older_values_over_newer_nulls(spark, sf001):
-    got = {r["id"]: json.loads(r["source"]) for r in records.index_upsert(spark, sf001).collect()}
-    want = _upserts([r for r in _rows(sf001, "profile_updates") if r["topic"] == "profiles"],
+def test_index_upsert_keeps_older_values_over_newer_nulls(spark, tables):
+    got = {r["id"]: json.loads(r["source"]) for r in records.index_upsert(spark, tables).collect()}
+    want = _upserts([r for r in _rows(tables, "profile_updates") if r["topic"] == "profiles"],
                     "user_id")
     assert set(got) == set(want)
     for i, body in want.items():
         assert _same_json(got[i], body), i
 
 
-def test_map_documents(spark, sf001):
-    got = {r["id"]: json.loads(r["source"]) for r in records.map_documents(spark, sf001).collect()}
+def test_map_documents(spark, tables):
+    got = {r["id"]: json.loads(r["source"]) for r in records.map_documents(spark, tables).collect()}
     want = {}
     for table in ("device_records", "profile_updates"):
-        for r in _rows(sf001, table):
+        for r in _rows(tables, table):
             if r["value"] is not None:
                 want[f"{r['topic']}|{r['partition']}|{r['offset']}"] = _body(r["value"])
     assert set(got) == set(want)
     assert all(_same_json(got[i], b) for i, b in want.items())
 
 
-def test_routed_documents(spark, sf001):
+def test_routed_documents(spark, tables):
     docs = {(r["index"], r["doc_type"], r["id"]): json.loads(r["source"])
-            for r in delivery.routed_document_delivery(spark, sf001).collect()}
-    routes = {r.route_id: r for r in records.routes(spark, sf001, sink="documents")}
+            for r in delivery.routed_document_delivery(spark, tables).collect()}
+    routes = {r.route_id: r for r in records.routes(spark, tables, sink="documents")}
     want = {}
     profiles = routes[4]
-    for i, body in _upserts([r for r in _rows(sf001, "profile_updates")
+    for i, body in _upserts([r for r in _rows(tables, "profile_updates")
                              if r["topic"] == "profiles"], "user_id",
                             profiles.alias_map, profiles.ignored).items():
-        want[("profiles", "profile", i)] = body
+        want[(profiles.target, profiles.document_type(), i)] = body
     dev = routes[6]
-    for r in _rows(sf001, "device_records"):
+    for r in _rows(tables, "device_records"):
         if r["topic"] != "devices" or r["value"] is None:
             continue
         body = {k: v for k, v in r["value"].items() if k in dev.fields}
-        idx = "devices_" + r["timestamp"].astimezone(dt.timezone.utc).strftime("%Y-%m") + "_v1"
-        want[(idx, "device", f"devices|{r['partition']}|{r['offset']}")] = _body(
+        idx = _index(dev, r["timestamp"])
+        want[(idx, dev.document_type(), f"devices|{r['partition']}|{r['offset']}")] = _body(
             body, dev.alias_map)
-    for r in _rows(sf001, "log_messages"):
+    for r in _rows(tables, "log_messages"):
         try:
             obj = json.loads(r["value"]) if r["value"] is not None else None
         except ValueError:
             obj = None
         if not isinstance(obj, dict):
             continue
-        idx = "logs_" + r["timestamp"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
-        want[(idx, "logs", f"app_logs|{r['partition']}|{r['offset']}")] = {
+        idx = _index(routes[5], r["timestamp"])
+        want[(idx, routes[5].document_type(), f"app_logs|{r['partition']}|{r['offset']}")] = {
             k: v for k, v in obj.items() if v is not None}
     assert set(docs) == set(want)
     for k, body in want.items():
@@ -142,8 +156,8 @@ def test_routed_documents(spark, sf001):
                 assert g[f] == w, (k, f)
 
 
-def test_upsert_route_needs_exactly_one_key(spark, sf001):
-    recs = records.records(spark, sf001, records.PROFILE_TABLE)
+def test_upsert_route_needs_exactly_one_key(spark, tables):
+    recs = records.records(spark, tables, records.PROFILE_TABLE)
     from clickrelay.operators import delivery as ops
     for keys in ((), ("user_id", "email")):
         route = rt.Route(9, "documents", "profiles", "p", key_fields=keys, write_mode="UPSERT")
