@@ -59,3 +59,19 @@ def apply_field_spec(df: DataFrame, spec: Sequence[FieldSpec]) -> DataFrame:
         raise ValueError(f"unsupported spec types: {unknown}")
     return df.select(*[_CONVERTERS[s.type](F.col(s.source), types[s.source]).alias(s.name)
                        for s in spec])
+
+
+MAX_SPEC_FIELDS = 10_000
+
+
+def read_field_spec_xml(spark, path: str) -> list[FieldSpec]:
+    """A spec from ``<field name="out" type="Long">source</field>`` elements, in file order."""
+    raw = (spark.read.format("xml").option("rowTag", "field")
+           .option("valueTag", "_source").schema("_name string, _type string, _source string")
+           .load(path))
+    rows = raw.select("_name", "_type", F.trim("_source").alias("_source"),
+                      F.monotonically_increasing_id().alias("_pos")) \
+        .orderBy("_pos").limit(MAX_SPEC_FIELDS + 1).collect()
+    if len(rows) > MAX_SPEC_FIELDS:
+        raise ValueError(f"field spec holds more than {MAX_SPEC_FIELDS} fields")
+    return [FieldSpec(r["_name"], r["_source"], r["_type"]) for r in rows]

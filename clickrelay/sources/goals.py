@@ -31,3 +31,18 @@ def load_goals(catalog: DataFrame) -> list[tuple[str, list[str]]]:
     if len(bounded) > MAX_GOALS:
         raise ValueError(f"goal catalog holds more than {MAX_GOALS} goals")
     return sorted((r["goal_id"], list(r["flow"] or [])) for r in bounded)
+
+
+def read_goal_xml(spark, path: str) -> DataFrame:
+    """Goals from an XML file of ``<goal id="...">/a,/b</goal>`` elements.
+
+    Returns ``goal_id, line_no, flow`` like the goals table; ``line_no`` follows
+    the element order in the file, so a later element with the same id wins.
+    Text is kept exactly (no trimming), as steps may start with a space.
+    """
+    raw = (spark.read.format("xml").option("rowTag", "goal")
+           .option("ignoreSurroundingSpaces", "false").option("valueTag", "_text")
+           .schema("_id string, _text string").load(path))
+    return raw.select(F.col("_id").alias("goal_id"),
+                      F.monotonically_increasing_id().alias("line_no"),
+                      F.col("_text").alias("flow"))

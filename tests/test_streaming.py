@@ -97,3 +97,29 @@ def test_indexers(spark, sf001):
 def test_streaming_funnel_equals_batch(spark, sf001, files):
     got = stream_funnels.streaming_funnel_status(spark, sf001, max_files_per_trigger=files)
     assert same(got, funnels.funnel_all_goals(spark, sf001))
+
+
+def test_streamed_delivery_equals_batch_delivery(spark, sf001):
+    from clickrelay.plans import delivery
+    from clickrelay.streaming import delivery as stream_delivery
+    assert same(stream_delivery.routed_cell_delivery_stream(spark, sf001),
+                delivery.routed_cell_delivery(spark, sf001))
+    assert same(stream_delivery.routed_document_delivery_stream(spark, sf001),
+                delivery.routed_document_delivery(spark, sf001))
+
+
+def test_index_creation_rules(spark, tmp_path):
+    from clickrelay.operators.routing import Route
+    from clickrelay.sinks.documents import DocumentStore, MissingIndexError
+    store = DocumentStore(spark, str(tmp_path / "store"), create_on_write=False)
+    flagged = Route(1, "documents", "t", "logs", index_suffix="_{yyyy}", auto_create=True)
+    plain = Route(2, "documents", "t", "other")
+    made = store.create_at_startup([flagged, plain])
+    assert [r.route_id for r, _ in made] == [1] and store.count(made[0][1]) == 0
+    docs = spark.createDataFrame([("other", "other", "1", "{}")],
+                                 "index string, doc_type string, id string, source string")
+    with pytest.raises(MissingIndexError):
+        store.append(docs, plain)
+    store.create("other")
+    store.append(docs, plain)
+    assert store.count("other") == 1
