@@ -169,3 +169,44 @@ def row_key_from_parts(parts: Sequence[tuple[Column, T.DataType]],
             pieces.append(sep)
         pieces.append(encode_value(c, dtype))
     return F.concat(*pieces)
+
+
+def _signed(hex_digits: Column, width: int) -> Column:
+    """Signed value of ``width`` big-endian bytes given as hex digits."""
+    negative = F.substring(hex_digits, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
+    padded = F.when(negative, F.lpad(hex_digits, 16, "F")).otherwise(F.lpad(hex_digits, 16, "0"))
+    return F.conv(padded, 16, -10).cast("long")
+
+
+def decode_value(b: Column, field: T.StructField | T.DataType) -> Column:
+    """The typed value of cell bytes ``b`` written by ``encode_value`` for this type."""
+    dtype = field.dataType if isinstance(field, T.StructField) else field
+    digits = F.hex(b)
+    if isinstance(dtype, T.BooleanType):
+        return F.when(b.isNotNull(), digits != "00")
+    for kind, width in _INT_WIDTH.items():
+        if isinstance(dtype, kind):
+            return _signed(digits, width).cast(dtype)
+    if isinstance(dtype, T.DoubleType):
+        return F.when(b.isNotNull(), F.call_function(
+            "reflect", F.lit("java.lang.Double"), F.lit("longBitsToDouble"),
+            _signed(digits, 8)).cast("double"))
+    if isinstance(dtype, T.FloatType):
+        return F.when(b.isNotNull(), F.call_function(
+            "reflect", F.lit("java.lang.Float"), F.lit("intBitsToFloat"),
+            _signed(digits, 4).cast("int")).cast("float"))
+    if isinstance(dtype, T.StringType):
+        return F.decode(b, "UTF-8")
+    if isinstance(dtype, T.BinaryType):
+        return b
+    if isinstance(dtype, T.DecimalType):
+        unscaled = _signed(F.substring(digits, 9, 16), 8).cast("decimal(38,0)")
+        return (unscaled / F.lit(10 ** dtype.scale)).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(_signed(digits, 4).cast("int"))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        ntz = F.to_timestamp_ntz(F.decode(b, "UTF-8"), F.lit(ISO_MILLIS))
+        micros = F.timestamp_diff("MICROSECOND",
+                                  F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
+        return F.timestamp_micros(micros).cast(dtype)
+    raise UnsupportedTypeError(f"no cell decoding for type {dtype.simpleString()}")

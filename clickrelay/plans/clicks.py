@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrelay.operators import clicks as ops
+from clickrelay.functions.times import floor_time, utc_date
 from clickrelay.sources.envelopes import distinct_envelopes, read_table
 
 CLICK_TABLE = "click_messages"
@@ -84,6 +85,35 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = ops.CLICK_T
         ops.click_message_json(events).alias("value"))
 
 
+def clicks_by_os_type(spark: SparkSession, tables_dir: str, seconds: int = 3600) -> DataFrame:
+    """Events, clicks and distinct users per os_type (as sent) and hour of event time.
+
+    The keys are few, so every step relies on map-side partial aggregation;
+    distinct users are counted by Spark's two-phase distinct aggregate, whose
+    first shuffle is keyed by user as well and so stays balanced.
+    """
+    valid = valid_clicks(spark, tables_dir, keep=("partition", "offset"))
+    start = floor_time("event_time", seconds)
+    return (valid.groupBy("os_type", start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum(F.col("click_count").cast("long")).alias("clicks"),
+                 F.count_distinct("uid").alias("users"))
+            .select("os_type", "window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") +
+                                       F.lit(seconds * 1_000_000)).alias("window_end"),
+                    "events", "clicks", "users"))
+
+
+def click_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected click messages per UTC day of arrival and reason."""
+    classified = ops.classify_clicks(click_messages(spark, tables_dir),
+                                     keep=("partition", "offset", "timestamp"), with_value=False)
+    rejects = classified.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", utc_date("timestamp").alias("day"), "reason")
+    return (distinct_envelopes(rejects, keys=("partition", "offset"))
+            .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejects")))
+
+
 # DuckDB statement of the parsing rules, over a view ``click_messages``: the
 # distinct click messages of topic user_events with their parsed fields and
 # first reject reason.  Times are epoch milliseconds.
@@ -165,3 +195,22 @@ SELECT hex(encode(uid)) AS row_key, 'Stat' AS family, 'ClickStat' AS qualifier,
        batch * 5000 AS batch_start
 FROM latest WHERE rn = 1
 """.replace("{parsed}", PARSED_CLICKS_SQL)
+
+CLICKS_BY_OS_TYPE_SQL = f"""
+SELECT os_type, (et // 3600000) * 3600000 AS window_start,
+       (et // 3600000) * 3600000 + 3600000 AS window_end,
+       CAST(count(*) AS BIGINT) AS events, CAST(sum(click_count) AS BIGINT) AS clicks,
+       CAST(count(DISTINCT uid) AS BIGINT) AS users
+FROM ({CLASSIFIED_CLICKS_SQL}) WHERE reason IS NULL
+GROUP BY os_type, et // 3600000
+"""
+
+CLICK_REJECT_SUMMARY_SQL = f"""
+SELECT CAST(timezone('UTC', m."timestamp") AS DATE) AS day, c.reason,
+       CAST(count(DISTINCT (c."partition", c."offset")) AS BIGINT) AS rejects
+FROM ({CLASSIFIED_CLICKS_SQL}) c
+JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM click_messages
+      WHERE topic = 'user_events') m USING ("partition", "offset")
+WHERE c.reason IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -317,3 +317,19 @@ SELECT 'device_state' AS "table", printf('%016X', device_id) AS row_key, 'd' AS
 FROM ({DEVICE_FIELD_CELLS_SQL}) WHERE device_id IS NOT NULL
 GROUP BY device_id, qualifier
 """
+
+
+def device_state_rows(spark: SparkSession, tables_dir: str, family: str = "d",
+                      table: str = "device_state") -> DataFrame:
+    """The latest device cells read back as one typed row per device.
+
+    Cells are gathered per row key into a qualifier-to-bytes map (a hash
+    aggregate of small lists) and each field decoded by its payload type.
+    A field never written is null.
+    """
+    schema = rt.payload_schema(records(spark, tables_dir, DEVICE_TABLE, ("devices",)))
+    cells = cell_sink(spark, tables_dir, family, table)
+    per_row = cells.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("_cells"))
+    return per_row.select(*[enc.decode_value(F.col("_cells")[f.name], f).alias(f.name)
+                            for f in schema.fields])

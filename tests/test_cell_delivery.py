@@ -125,3 +125,32 @@ def test_document_compaction_equals_upsert(spark, tables):
 def test_decimal_helper():
     assert _unscaled_bytes(-128) == b"\x80" and _unscaled_bytes(128) == b"\x00\x80"
     assert encode(decimal.Decimal("-1.29"), "decimal2").hex().upper() == "00000002FF7F"
+
+
+def test_device_rows_round_trip(spark, tables):
+    got = {r["device_id"]: r.asDict() for r in records.device_state_rows(spark, tables).collect()}
+    want: dict[int, dict] = {}
+    order: dict[tuple, tuple] = {}
+    for r in _distinct(tables, "device_records"):
+        p = r["value"]
+        if r["topic"] != "devices" or p is None or p["device_id"] is None:
+            continue
+        seq = (r["timestamp"], r["partition"], r["offset"])
+        row = want.setdefault(p["device_id"], {k: None for k in DEVICE_KINDS})
+        for k, v in p.items():
+            if v is not None and order.get((p["device_id"], k), seq) <= seq:
+                if k == "updated_at":
+                    v = v.astimezone(dt.timezone.utc).replace(
+                        tzinfo=None, microsecond=v.microsecond // 1000 * 1000)
+                row[k] = v
+                order[(p["device_id"], k)] = seq
+    assert set(got) == set(want)
+    for i, row in want.items():
+        g = got[i]
+        for k, v in row.items():
+            if k == "signal_dbm" and v is not None:
+                assert struct.pack(">f", g[k]) == struct.pack(">f", v), (i, k)
+            elif k == "blob" and v is not None:
+                assert bytes(g[k]) == v, (i, k)
+            else:
+                assert g[k] == v, (i, k, g[k], v)

@@ -22,3 +22,11 @@ def con(sf001):
 ])
 def test_click_jobs_match_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (clicks.clicks_by_os_type, clicks.CLICKS_BY_OS_TYPE_SQL),
+    (clicks.click_reject_summary, clicks.CLICK_REJECT_SUMMARY_SQL),
+])
+def test_click_reports_match_sql(spark, sf001, con, job, sql):
+    assert_same(job(spark, sf001), con, sql)
