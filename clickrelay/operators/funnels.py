@@ -11,8 +11,9 @@ order, if ``k`` is below the number of steps and the page starts with step
 entered) when ``k`` is 0, 2 (completed) when ``k`` equals the number of steps,
 and 1 (entered) otherwise.  An empty flow gives 0.
 
-Only pages that start with some step can move ``k``, so sessions collect just
-those pages; a session of hundreds of views shrinks to its matching ones.
+Statuses are computed by a distributed greedy walk (``goal_progress``) that
+never gathers a session's pages into one array.  ``funnel_status`` states the
+same rule over an already ordered page array, for callers that hold one.
 """
 
 from __future__ import annotations
@@ -35,16 +36,6 @@ def _ordered_urls(collected: Column) -> Column:
     return F.transform(F.array_distinct(F.array_sort(collected)), lambda p: p["url"])
 
 
-def _matches_any(url: Column, steps: Sequence[str]) -> Column:
-    distinct = sorted(set(steps))
-    if not distinct:
-        return F.lit(False)
-    cond = url.startswith(distinct[0])
-    for s in distinct[1:]:
-        cond = cond | url.startswith(s)
-    return cond
-
-
 def sessionize(views: DataFrame) -> DataFrame:
     """Per session: ordered page list, distinct views and first/last time (epoch ms)."""
     usable = F.col("pageurl").isNotNull() & F.col("timestamp").isNotNull()
@@ -58,15 +49,6 @@ def sessionize(views: DataFrame) -> DataFrame:
                     "first_ms", "last_ms"))
 
 
-def funnel_pages(views: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Per session, the ordered pages that start with any of ``steps``."""
-    url = F.col("pageurl")
-    usable = url.isNotNull() & F.col("timestamp").isNotNull() & _matches_any(url, steps)
-    return (views.groupBy("sessionid")
-            .agg(F.collect_list(F.when(usable, _page_struct())).alias("_pages"))
-            .select("sessionid", _ordered_urls(F.col("_pages")).alias("pages")))
-
-
 def funnel_status(pages: Column, flow: Sequence[str]) -> Column:
     """Funnel status (0, 1 or 2) of an ordered page array for one flow."""
     n = len(flow)
@@ -85,25 +67,66 @@ def funnel_status(pages: Column, flow: Sequence[str]) -> Column:
 
 def session_statuses(views: DataFrame, flow: Sequence[str]) -> DataFrame:
     """``sessionid, status`` for one flow."""
-    pages = funnel_pages(views, flow)
-    return pages.select("sessionid", funnel_status(F.col("pages"), flow).alias("status"))
+    return all_goal_statuses(views, [("flow", list(flow))]).select("sessionid", "status")
+
+
+def _goals_matching(url: Column, steps: Sequence[tuple[str, str]]) -> Column:
+    """Array of the goal ids whose step (given per goal) ``url`` starts with."""
+    hits = [F.when(url.startswith(step), F.lit(goal_id)) for goal_id, step in steps]
+    return F.filter(F.array(*hits), lambda g: g.isNotNull())
+
+
+def goal_progress(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """``sessionid, goal_id, k``: the number of steps the greedy walk reaches (k >= 1).
+
+    Round ``k`` finds, per (session, goal), the first page after the page of
+    step ``k - 1`` that starts with step ``k``: candidate pages are tagged with
+    the goals whose ``k``-th step they match (literal expressions, no join),
+    joined with the previous round's positions on (session, goal) and reduced
+    with ``min``.  No session's pages are ever gathered in one place, so a
+    session of any size is spread over tasks; the number of rounds is the
+    longest flow.  Copies of a view have the same position and do not change
+    a minimum.
+    """
+    url = F.col("pageurl")
+    usable = views.where(url.isNotNull() & F.col("timestamp").isNotNull()).select(
+        "sessionid", F.struct("timestamp", "view_id").alias("pos"), "pageurl")
+    longest = max((len(f) for _, f in goals), default=0)
+    reached, previous = None, None
+    for k in range(1, longest + 1):
+        steps = [(g, f[k - 1]) for g, f in goals if len(f) >= k]
+        tagged = usable.select("sessionid", "pos",
+                               F.explode(_goals_matching(url, steps)).alias("goal_id"))
+        if previous is not None:
+            tagged = (tagged.join(previous.withColumnRenamed("pos", "_after"),
+                                  ["sessionid", "goal_id"])
+                      .where(F.col("pos") > F.col("_after")).drop("_after"))
+        current = tagged.groupBy("sessionid", "goal_id").agg(F.min("pos").alias("pos"))
+        step_rows = current.select("sessionid", "goal_id", F.lit(k).alias("k"))
+        reached = step_rows if reached is None else reached.unionByName(step_rows)
+        previous = current
+    if reached is None:
+        return views.sparkSession.createDataFrame([], "sessionid string, goal_id string, k int")
+    return reached.groupBy("sessionid", "goal_id").agg(F.max("k").alias("k"))
 
 
 def all_goal_statuses(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]
                       ) -> DataFrame:
     """``sessionid, goal_id, status`` for every session and goal, zeros included.
 
-    Each session's matching pages are collected once; the statuses of all goals
-    are computed from that one list and unrolled with ``inline``.
+    Every session gets one row per goal from a literal array of the goals
+    (``inline``, not a join), then the walk's reach decides the status.
     """
-    all_steps = [s for _, flow in goals for s in flow]
-    pages = funnel_pages(views, all_steps)
-    per_goal = F.array(*[
-        F.struct(F.lit(goal_id).alias("goal_id"),
-                 funnel_status(F.col("pages"), flow).cast("int").alias("status"))
-        for goal_id, flow in goals]) if goals else F.array().cast(
-        "array<struct<goal_id:string,status:int>>")
-    return pages.select("sessionid", F.inline(per_goal))
+    lengths = F.array(*[F.struct(F.lit(g).alias("goal_id"), F.lit(len(f)).alias("n"))
+                        for g, f in goals]) if goals else F.array().cast(
+        "array<struct<goal_id:string,n:int>>")
+    sessions = views.select("sessionid").distinct().select("sessionid", F.inline(lengths))
+    progress = goal_progress(views, goals)
+    joined = sessions.join(progress, ["sessionid", "goal_id"], "left")
+    k = F.coalesce(F.col("k"), F.lit(0))
+    status = (F.when(k == 0, F.lit(NOT_ENTERED)).when(k == F.col("n"), F.lit(COMPLETED))
+              .otherwise(F.lit(ENTERED)))
+    return joined.select("sessionid", "goal_id", status.cast("int").alias("status"))
 
 
 def conversion_summary(statuses: DataFrame) -> DataFrame:

@@ -85,3 +85,27 @@ def test_sessions_keep_copies_once_and_skip_unusable_views(spark):
     statuses = {r["sessionid"]: r["status"]
                 for r in ops.session_statuses(views, ["/cart", "/cart"]).collect()}
     assert statuses == {"s1": 1, "s2": 0}
+
+
+@settings(max_examples=25, deadline=None)
+@given(sessions=st.lists(st.lists(st.sampled_from(["/a", "/ab", "/b", "/c", "/x"]),
+                                  max_size=7), min_size=1, max_size=4),
+       flows=st.lists(st.lists(st.sampled_from(["/a", "/b", "/ab", "/c", ""]), max_size=4),
+                      min_size=1, max_size=3))
+def test_distributed_walk_matches_python(spark, sessions, flows):
+    rows, view = [], 0
+    for sid, pages in enumerate(sessions):
+        for t, url in enumerate(pages):
+            view += 1
+            rows.append((view, f"s{sid}", 1000 + t, url))
+            if t % 3 == 1:
+                rows.append((view, f"s{sid}", 1000 + t, url))  # a delivered copy
+        rows.append((10_000 + sid, f"s{sid}", None, "/a"))  # a view without time
+    views = spark.createDataFrame(rows, "view_id long, sessionid string, timestamp long, "
+                                        "pageurl string")
+    goals = [(f"g{i}", f) for i, f in enumerate(flows)]
+    got = {(r["sessionid"], r["goal_id"]): r["status"]
+           for r in ops.all_goal_statuses(views, goals).collect()}
+    want = {(f"s{sid}", g): python_status(f, pages)
+            for sid, pages in enumerate(sessions) for g, f in goals}
+    assert got == want
