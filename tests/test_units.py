@@ -214,3 +214,17 @@ def test_late_view_changes_status_in_a_later_batch(spark):
     got = {r["sessionid"]: r["status"] for r in stream_funnels.run_funnel_stream(
         spark, stream, goals, RunFolders(f"{folder}/run")).collect()}
     assert got == {"s1": 2, "s2": 1}
+
+
+def test_published_messages_parse_back(spark, sf0001, tmp_path):
+    from clickrelay.plans import clicks as click_jobs
+    from clickrelay.sinks.topics import publish_to_files
+    published = click_jobs.topic_publish(spark, sf0001)
+    publish_to_files(published, str(tmp_path / "topic"), partitions=3)
+    landed = spark.read.parquet(str(tmp_path / "topic"))
+    assert landed.count() == published.count()
+    assert landed.select("partition", "offset").distinct().count() == landed.count()
+    back = ops.parse_clicks(landed.select("partition", "offset", "value"), on_error="split")
+    assert back[1].count() == 0
+    events = click_jobs.parse_clicks(spark, sf0001).drop("partition", "offset")
+    assert back[0].drop("partition", "offset").exceptAll(events).count() == 0
