@@ -19,7 +19,11 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "clickrelay", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with the settings the jobs assume: UTC, AQE on, UI off."""
+    """Session with the settings the jobs assume: UTC, AQE on, UI off.
+
+    Stream state (dedup keys, word counts, open windows) lives in RocksDB, so
+    it can grow past executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -28,6 +32,8 @@ def build_session(app_name: str = "clickrelay", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
