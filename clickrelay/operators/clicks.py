@@ -113,18 +113,18 @@ def windowed_clicks(clicks: DataFrame, seconds: int = 5, time_col: str = "event_
 
 def distinct_window_totals(clicks: DataFrame, seconds: int = 5, time_col: str = "event_time",
                            envelope: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Clicks of distinct envelopes summed per uid and tumbling window, in one shuffle.
+    """Clicks of distinct envelopes summed per uid and tumbling window.
 
-    Rows are hash-partitioned once by (uid, window_start).  Both the dedup
-    (grouping on all columns, which include those two) and the window sum are
-    then satisfied by that partitioning, so Spark adds no second exchange.
-    A user with a large share of all clicks still spreads over its windows.
+    Two shuffles, each after a map-side partial aggregate: the dedup collapses
+    copies of an envelope before its exchange, and the window sum collapses a
+    (uid, window) before its own.  So neither a much-repeated envelope nor a
+    user whose clicks crowd one window ends up whole in one task.
     """
     start = floor_time(time_col, seconds)
     keyed = clicks.select("uid", start.alias("window_start"), *envelope,
                           F.col("click_count").cast("long").alias("click_count"))
-    distinct = keyed.repartition("uid", "window_start").distinct()
-    return (distinct.groupBy("uid", "window_start").agg(F.sum("click_count").alias("clicks"))
+    return (keyed.distinct().groupBy("uid", "window_start")
+            .agg(F.sum("click_count").alias("clicks"))
             .select("uid", "window_start",
                     F.timestamp_micros(F.unix_micros("window_start") + F.lit(seconds * 1_000_000))
                     .alias("window_end"), "clicks"))
@@ -156,9 +156,9 @@ def sliding_clicks(clicks: DataFrame, length_s: int = 150, slide_s: int = 10,
                    envelope: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Per uid, click_count of distinct envelopes summed over sliding windows.
 
-    Windows are ``length_s`` long and start every ``slide_s``.  Rows are
-    hash-partitioned once by (uid, pane) so the dedup and the pane sums share
-    one shuffle; the pane sums are then spread over their windows.
+    Windows are ``length_s`` long and start every ``slide_s``.  Distinct clicks
+    are summed into panes of ``slide_s`` and the pane sums spread over the
+    windows covering them; every shuffle follows a map-side partial aggregate.
     """
     if length_s % slide_s:
         distinct = clicks.select("uid", time_col, *envelope, "click_count").distinct()
@@ -166,8 +166,7 @@ def sliding_clicks(clicks: DataFrame, length_s: int = 150, slide_s: int = 10,
                             F.col("click_count").cast("long"), length_s, slide_s, "clicks")
     keyed = clicks.select("uid", floor_time(time_col, slide_s).alias("_pane"), *envelope,
                           F.col("click_count").cast("long").alias("click_count"))
-    distinct = keyed.repartition("uid", "_pane").distinct()
-    panes = distinct.groupBy("uid", "_pane").agg(F.sum("click_count").alias("_n"))
+    panes = keyed.distinct().groupBy("uid", "_pane").agg(F.sum("click_count").alias("_n"))
     return spread_panes(panes, ["uid"], length_s, slide_s, "clicks")
 
 
