@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -228,3 +229,22 @@ def test_published_messages_parse_back(spark, sf0001, tmp_path):
     assert back[1].count() == 0
     events = click_jobs.parse_clicks(spark, sf0001).drop("partition", "offset")
     assert back[0].drop("partition", "offset").exceptAll(events).count() == 0
+
+
+def test_hot_keys_and_many_copies_keep_exact_totals(spark):
+    # Made-up skewed input: one envelope delivered 300 times, and one user whose
+    # clicks fill a single window with a third of all rows.
+    rows = [(0, 0, click("hot", 1, 2))] * 300
+    rows += [(1, i, click("busy", 2, 1)) for i in range(400)]
+    rows += [(2, i, click(f"u{i % 50}", i % 600, 3)) for i in range(500)]
+    msgs = spark.createDataFrame(rows, "partition int, offset long, value string").repartition(8)
+    parsed = ops.parse_clicks(msgs, on_error="drop")
+    got = {(r["uid"], int(r["window_start"].timestamp() * 1000) - T0): r["clicks"]
+           for r in ops.distinct_window_totals(parsed).collect()}
+    want: dict = {}
+    for p, o, v in set(rows):
+        m = json.loads(v)
+        key = (m["uid"], (int(m["event_time"]) - T0) // 5000 * 5000)
+        want[key] = want.get(key, 0) + int(float(m["click_count"]))
+    assert got == want
+    assert got[("hot", 0)] == 2 and got[("busy", 0)] == 400
