@@ -77,10 +77,16 @@ def validate_records(spark: SparkSession, tables_dir: str, strict: bool = False)
     return rt.validate_records(recs, ("device_id",), ("device_id",), strict=strict)
 
 
-def route_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per (route, distinct device envelope) of the route's topic."""
+def route_topics(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """One row per (route, distinct device envelope) of the route's topic.
+
+    Records of topics without a route give no row; ``strict`` makes their
+    presence an error (see ``unrouted_topics`` for the report).
+    """
     rts = routes(spark, tables_dir)
     recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False)
+    if strict:
+        rt.require_unrouted_empty(rt.unrouted_topics(recs.select("topic"), rts))
     paired = rt.attach_routes(recs.select("topic", "partition", "offset"), rts)
     rid = F.col("route_id")
     return paired.select("route_id", rt.route_info(rts, rid, "sink").alias("sink"),

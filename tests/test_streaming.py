@@ -123,3 +123,26 @@ def test_index_creation_rules(spark, tmp_path):
     store.create("other")
     store.append(docs, plain)
     assert store.count("other") == 1
+
+
+def test_strict_routing_fails_on_unrouted_topics(spark, sf001):
+    from clickrelay.plans import records
+    with pytest.raises(ValueError, match="devices_debug"):
+        records.route_topics(spark, sf001, strict=True)
+
+
+def test_unreadable_avro_payloads_are_quarantined(spark, sf001):
+    from clickrelay.plans import avro
+    from clickrelay.streaming import delivery as stream_delivery
+    from clickrelay.session import new_run_dir
+    from clickrelay.streaming.runner import RunFolders
+    folders = RunFolders(new_run_dir(spark, "quarantine-check"))
+    first = stream_delivery.routed_cell_delivery_stream(spark, sf001, folders=folders)
+    quarantined = stream_delivery.quarantined(spark, folders, "cell")
+    bad = quarantined.where(F.col("reason").startswith("unreadable_payload"))
+    want = avro.avro_ingest_rejects(spark, sf001).count() + \
+        avro.json_records(spark, sf001).where(F.col("error").isNotNull()).count()
+    assert bad.count() == want > 0
+    # A second run on the same folders resumes: nothing new, same cells.
+    again = stream_delivery.routed_cell_delivery_stream(spark, sf001, folders=folders)
+    assert same(again, first)
