@@ -146,3 +146,19 @@ def test_unreadable_avro_payloads_are_quarantined(spark, sf001):
     # A second run on the same folders resumes: nothing new, same cells.
     again = stream_delivery.routed_cell_delivery_stream(spark, sf001, folders=folders)
     assert same(again, first)
+
+
+def test_click_job_over_two_topics(spark, sf001):
+    from clickrelay.operators import clicks as click_ops
+    from clickrelay.session import new_run_dir
+    from clickrelay.streaming.runner import RunFolders, run_until_drained
+    folders = RunFolders(new_run_dir(spark, "two-topic-check"))
+    source = stream_clicks._click_source(spark, sf001)
+    stream = stream_clicks.multi_topic_click_stream(source, ["user_events", "user_events_mobile"])
+    run_until_drained(stream, "two_topics", folders.checkpoint("totals"),
+                      stream_clicks.window_partials_handler(folders))
+    got = stream_clicks.window_totals(spark, folders)
+    msgs = read_table(spark, sf001, "click_messages")
+    valid = click_ops.parse_clicks(msgs, keep=("topic", "partition", "offset"), on_error="drop")
+    want = click_ops.distinct_window_totals(valid, envelope=("topic", "partition", "offset"))
+    assert same(got.select("uid", "window_start", "window_end", "clicks"), want)
