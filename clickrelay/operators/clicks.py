@@ -43,6 +43,7 @@ def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
         _json_text(j, "$.uid").alias("_uid_text"),
         F.try_variant_get(j, "$.uid", "string").alias("uid"),
         _json_text(j, "$.event_time").alias("_et_text"),
+        F.schema_of_variant(F.variant_get(j, "$.event_time", "variant")).alias("_et_type"),
         F.try_variant_get(j, "$.event_time", "string").alias("_et_str"),
         _json_text(j, "$.click_count").alias("_cc_text"),
         F.try_variant_get(j, "$.click_count", "string").alias("_cc_str"),
@@ -50,8 +51,10 @@ def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
         F.try_variant_get(j, "$.os_type", "string").alias("os_type"))
 
     et_text, et_str = F.col("_et_text"), F.col("_et_str")
+    # Digit text, or a JSON integer literal: the variant keeps ``5.0`` as a
+    # decimal even though its text prints as ``5``, so the type decides.
     et_whole = F.when(et_text.startswith('"'), et_str.rlike("^[0-9]+$")).otherwise(
-        et_text.rlike("^-?[0-9]+$"))
+        F.col("_et_type") == "BIGINT")
     cc_text = F.col("_cc_text")
     cc_number = (F.when(cc_text.startswith('"'), F.col("_cc_str").try_cast("double"))
                  .when(cc_text.rlike("^-?[0-9]"), F.col("_cc_num")))

@@ -117,3 +117,32 @@ def test_dated_index_names(spark, suffix, name):
 def test_bad_suffixes_fail_when_built(suffix):
     with pytest.raises(IndexSuffixError):
         parse_suffix(suffix)
+
+
+# Made-up Avro-JSON readings: complete ones and ones an Avro decoder refuses.
+AVRO_JSON_CASES = [
+    ('{"reading_id":1,"device_key":"d","sensor":{"string":"t"},"reading":{"double":1.5},'
+     '"ok":true,"taken_at":1000}', True),
+    ('{"reading_id":1,"device_key":"d","sensor":null,"reading":{"double":2},'
+     '"ok":false,"taken_at":1000}', True),
+    ('{"reading_id":1.0,"device_key":"d","sensor":null,"reading":null,"ok":true,"taken_at":1}',
+     False),
+    ('{"reading_id":1,"device_key":"d","sensor":"t","reading":null,"ok":true,"taken_at":1}',
+     False),
+    ('{"reading_id":1,"device_key":"d","sensor":{"int":3},"reading":null,"ok":true,"taken_at":1}',
+     False),
+    ('{"reading_id":1,"device_key":"d","sensor":null,"reading":null,"ok":"yes","taken_at":1}',
+     False),
+    ('{"reading_id":1,"device_key":"d","sensor":null,"reading":null,"ok":true}', False),
+    ('{"reading_id":1,"device_key":"d","sensor":null,', False),
+]
+
+
+@pytest.mark.parametrize("text, complete", AVRO_JSON_CASES)
+def test_avro_json_completeness(spark, text, complete):
+    from clickrelay.sources.avro import decode_avro_json
+    df = spark.createDataFrame([(0, 1, text)], "partition int, offset long, json_value string")
+    row = decode_avro_json(df).first()
+    assert (row["error"] is None) == complete
+    if complete:
+        assert row["reading_id"] == 1 and row["device_key"] == "d"

@@ -44,6 +44,10 @@ PARSE_CASES = [
     ('{"uid":"a","event_time":"1","click_count":3e10}', "bad_click_count", None),
     ('{"uid":"a","event_time":"1.5","click_count":1}', "bad_event_time", None),
     ('{"uid":"a","event_time":1.5,"click_count":1}', "bad_event_time", None),
+    ('{"uid":"a","event_time":5.0,"click_count":1}', "bad_event_time", None),
+    ('{"uid":"a","event_time":-5,"click_count":1}', None, 1),
+    ('{"uid":"a","event_time":99999999999999999999,"click_count":1}', "bad_event_time", None),
+    ('{"uid":"a","event_time":"-5","click_count":1}', "bad_event_time", None),
     ('{"uid":"a","click_count":1}', "bad_event_time", None),
     ('{"uid":"","event_time":"1","click_count":1}', "missing_uid", None),
     ('{"uid":7,"event_time":"1","click_count":1}', "missing_uid", None),
