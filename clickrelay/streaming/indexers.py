@@ -21,7 +21,7 @@ from clickrelay.session import new_run_dir
 from clickrelay.sinks import batch_log
 from clickrelay.sources.envelopes import stream_distinct_envelopes
 from clickrelay.streaming.messages import table_stream
-from clickrelay.streaming.runner import RunFolders, run_until_drained
+from clickrelay.streaming.runner import RunFolders, run_until_drained, start_foreach_batch
 
 log = logging.getLogger(__name__)
 
@@ -100,16 +100,26 @@ def json_log_handler(folders: RunFolders, index: str = "logs", doc_type: str = "
     return handle
 
 
-def json_log_indexer(spark: SparkSession, tables_dir: str, interval: str = "10 seconds"
-                     ) -> DataFrame:
+def start_json_log_indexer(stream: DataFrame, folders: RunFolders, interval: str = "10 seconds"):
+    """Start the indexer as a continuous query on a fixed trigger interval."""
+    return start_foreach_batch(stream_distinct_envelopes(stream), "json_log_indexer",
+                               folders.checkpoint("index"), json_log_handler(folders),
+                               {"processingTime": interval})
+
+
+def indexed_documents(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    return spark.read.parquet(folders.table("documents")).select(
+        "index", "doc_type", "id", "level", "service", "source")
+
+
+def json_log_indexer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-form JSON logs indexed with per-batch inferred schemas.
 
-    In production the query runs on a ``interval`` trigger; here the table is
-    drained with ``availableNow``.  Returns the documents.
+    The table is drained with ``availableNow``; ``start_json_log_indexer`` runs
+    the same query continuously on a 10-second trigger.  Returns the documents.
     """
     folders = RunFolders(new_run_dir(spark, "json_log_indexer"))
     stream = stream_distinct_envelopes(table_stream(spark, tables_dir, "log_messages"))
     run_until_drained(stream, "json_log_indexer", folders.checkpoint("index"),
                       json_log_handler(folders))
-    return spark.read.parquet(folders.table("documents")).select(
-        "index", "doc_type", "id", "level", "service", "source")
+    return indexed_documents(spark, folders)

@@ -162,3 +162,16 @@ def test_click_job_over_two_topics(spark, sf001):
     valid = click_ops.parse_clicks(msgs, keep=("topic", "partition", "offset"), on_error="drop")
     want = click_ops.distinct_window_totals(valid, envelope=("topic", "partition", "offset"))
     assert same(got.select("uid", "window_start", "window_end", "clicks"), want)
+
+
+def test_json_indexer_on_a_fixed_interval(spark, sf001):
+    from clickrelay.session import new_run_dir
+    from clickrelay.streaming.messages import table_stream
+    from clickrelay.streaming.runner import RunFolders
+    folders = RunFolders(new_run_dir(spark, "indexer-interval"))
+    q = indexers.start_json_log_indexer(table_stream(spark, sf001, "log_messages"), folders,
+                                        "1 second")
+    q.processAllAvailable()
+    q.stop()
+    docs = indexers.indexed_documents(spark, folders)
+    assert same(docs, indexers.json_log_indexer(spark, sf001))
