@@ -81,3 +81,15 @@ def run_for_batches(stream: DataFrame, name: str, checkpoint: str, handler: Batc
     q.stop()
     q.awaitTermination(timeout_s)
     return q
+
+
+def console_preview(stream: DataFrame, n: int = 10, show_schema: bool = False,
+                    interval: str | None = None, name: str = "preview") -> StreamingQuery:
+    """Print the first ``n`` rows of each micro-batch (and the schema once, if asked)."""
+    if show_schema:
+        stream.printSchema()
+    writer = (stream.writeStream.queryName(name).format("console")
+              .option("numRows", n).option("truncate", "false"))
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()

@@ -175,3 +175,14 @@ def test_json_indexer_on_a_fixed_interval(spark, sf001):
     q.stop()
     docs = indexers.indexed_documents(spark, folders)
     assert same(docs, indexers.json_log_indexer(spark, sf001))
+
+
+def test_console_preview_prints_batches(spark, sf001, capfd):
+    from clickrelay.streaming.messages import table_stream
+    from clickrelay.streaming.runner import console_preview
+    q = console_preview(table_stream(spark, sf001, "text_messages").select("offset", "value"),
+                        n=3, show_schema=True)
+    q.processAllAvailable()
+    q.stop()
+    out = capfd.readouterr().out
+    assert "root" in out and "offset" in out
