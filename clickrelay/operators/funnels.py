@@ -76,8 +76,8 @@ def _goals_matching(url: Column, steps: Sequence[tuple[str, str]]) -> Column:
     return F.filter(F.array(*hits), lambda g: g.isNotNull())
 
 
-def goal_progress(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
-    """``sessionid, goal_id, k``: the number of steps the greedy walk reaches (k >= 1).
+def _walk(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> list[DataFrame]:
+    """Per round ``k`` (from 1), the ``sessionid, goal_id, pos`` of step ``k``'s page.
 
     Round ``k`` finds, per (session, goal), the first page after the page of
     step ``k - 1`` that starts with step ``k``: candidate pages are tagged with
@@ -86,30 +86,63 @@ def goal_progress(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]])
     with ``min``.  No session's pages are ever gathered in one place, so a
     session of any size is spread over tasks; the number of rounds is the
     longest flow.  Copies of a view have the same position and do not change
-    a minimum.
+    a minimum.  ``pos`` is ``struct(timestamp, view_id)``.
     """
     url = F.col("pageurl")
     usable = views.where(url.isNotNull() & F.col("timestamp").isNotNull()).select(
         "sessionid", F.struct("timestamp", "view_id").alias("pos"), "pageurl")
     longest = max((len(f) for _, f in goals), default=0)
-    reached, previous = None, None
+    rounds: list[DataFrame] = []
     for k in range(1, longest + 1):
         steps = [(g, f[k - 1]) for g, f in goals if len(f) >= k]
         tagged = usable.select("sessionid", "pos",
                                F.explode(_goals_matching(url, steps)).alias("goal_id"))
-        if previous is not None:
-            tagged = (tagged.join(previous.withColumnRenamed("pos", "_after"),
+        if rounds:
+            tagged = (tagged.join(rounds[-1].withColumnRenamed("pos", "_after"),
                                   ["sessionid", "goal_id"])
                       .where(F.col("pos") > F.col("_after")).drop("_after"))
-        current = tagged.groupBy("sessionid", "goal_id").agg(F.min("pos").alias("pos"))
-        step_rows = current.select("sessionid", "goal_id", F.lit(k).alias("k"))
-        reached = step_rows if reached is None else reached.unionByName(step_rows)
-        previous = current
-    if reached is None:
+        rounds.append(tagged.groupBy("sessionid", "goal_id").agg(F.min("pos").alias("pos")))
+    return rounds
+
+
+def goal_progress(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """``sessionid, goal_id, k``: the number of steps the greedy walk reaches (k >= 1)."""
+    rounds = _walk(views, goals)
+    if not rounds:
         return views.sparkSession.createDataFrame([], "sessionid string, goal_id string, k int")
+    reached = None
+    for k, r in enumerate(rounds, start=1):
+        rows = r.select("sessionid", "goal_id", F.lit(k).alias("k"))
+        reached = rows if reached is None else reached.unionByName(rows)
     return reached.groupBy("sessionid", "goal_id").agg(F.max("k").alias("k"))
 
 
+def completion_times(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]
+                     ) -> DataFrame:
+    """Per completed (session, goal): time of the entering and completing pages, in ms.
+
+    The entering page is the walk's first step and the completing page its
+    last, so ``duration_ms`` is how long the visitor took through the funnel.
+    """
+    rounds = _walk(views, goals)
+    out = None
+    lengths = sorted({len(f) for _, f in goals if f})
+    for n in lengths:
+        ids = [g for g, f in goals if len(f) == n]
+        first = rounds[0].where(F.col("goal_id").isin(ids)).select(
+            "sessionid", "goal_id", F.col("pos.timestamp").alias("entered_ms"))
+        last = rounds[n - 1].where(F.col("goal_id").isin(ids)).select(
+            "sessionid", "goal_id", F.col("pos.timestamp").alias("completed_ms"))
+        part = first.join(last, ["sessionid", "goal_id"])
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return views.sparkSession.createDataFrame(
+            [], "sessionid string, goal_id string, entered_ms bigint, completed_ms bigint, "
+                "duration_ms bigint")
+    return out.select("sessionid", "goal_id", "entered_ms", "completed_ms",
+                      (F.col("completed_ms") - F.col("entered_ms")).alias("duration_ms"))
+
+
 def all_goal_statuses(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]
                       ) -> DataFrame:
     """``sessionid, goal_id, status`` for every session and goal, zeros included.

@@ -62,6 +62,13 @@ def funnel_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.conversion_summary(funnel_all_goals(spark, tables_dir))
 
 
+def funnel_completion_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every session that completed a catalog goal: entering and completing time."""
+    goals = load_goals(goal_catalog(spark, tables_dir))
+    views = page_views(spark, tables_dir).select(*VIEW_COLUMNS)
+    return ops.completion_times(views, goals)
+
+
 # The page-view spec plus a derived number of seconds on the page.
 VISIT_SECONDS = FieldSpec("visit_seconds", "visittime", "Long")
 

@@ -109,3 +109,27 @@ def test_distributed_walk_matches_python(spark, sessions, flows):
     want = {(f"s{sid}", g): python_status(f, pages)
             for sid, pages in enumerate(sessions) for g, f in goals}
     assert got == want
+
+
+def test_completion_times_match_python(spark, sf001):
+    import pyarrow.parquet as pq
+    goals = dict((r["goal_id"], list(r["flow"]))
+                 for r in funnels.goal_catalog(spark, sf001).collect())
+    views = {}
+    for r in pq.read_table(f"{sf001}/page_views.parquet").to_pylist():
+        if r["pageurl"] is not None and r["timestamp"] is not None:
+            views.setdefault(r["sessionid"], {})[r["view_id"]] = (r["timestamp"], r["pageurl"])
+    want = {}
+    for sid, vs in views.items():
+        pages = sorted((ts, vid, url) for vid, (ts, url) in vs.items())
+        for g, flow in goals.items():
+            k, hits = 0, []
+            for ts, _, url in pages:
+                if k < len(flow) and url.startswith(flow[k]):
+                    k += 1
+                    hits.append(ts)
+            if flow and k == len(flow):
+                want[(sid, g)] = (hits[0], hits[-1], hits[-1] - hits[0])
+    got = {(r["sessionid"], r["goal_id"]): (r["entered_ms"], r["completed_ms"], r["duration_ms"])
+           for r in funnels.funnel_completion_times(spark, sf001).collect()}
+    assert got == want and len(got) > 0
