@@ -162,6 +162,30 @@ def all_goal_statuses(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]
     return joined.select("sessionid", "goal_id", status.cast("int").alias("status"))
 
 
+def drop_off(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Per goal and step: sessions that reached the step, and those that went no further.
+
+    ``reached`` counts sessions whose walk got to step ``step`` (1-based);
+    ``dropped`` those among them that did not reach the next step (for the
+    last step, none drop).  Counts come from the walk's reach per session, a
+    keyed aggregate with a map-side partial step.
+    """
+    progress = goal_progress(views, goals)
+    steps = F.array(*[F.struct(F.lit(g).alias("goal_id"), F.lit(i + 1).alias("step"),
+                               F.lit(step).alias("prefix"), F.lit(len(f)).alias("n"))
+                      for g, f in goals for i, step in enumerate(f)]) if any(
+        f for _, f in goals) else F.array().cast(
+        "array<struct<goal_id:string,step:int,prefix:string,n:int>>")
+    per_reach = progress.groupBy("goal_id", "k").agg(F.count(F.lit(1)).alias("sessions"))
+    grid = views.sparkSession.range(1).select(F.inline(steps))
+    joined = grid.join(per_reach, "goal_id", "left")
+    reached = F.sum(F.when(F.col("k") >= F.col("step"), F.col("sessions")).otherwise(0))
+    stayed = F.sum(F.when((F.col("k") == F.col("step")) & (F.col("step") < F.col("n")),
+                          F.col("sessions")).otherwise(0))
+    return (joined.groupBy("goal_id", "step", "prefix")
+            .agg(reached.cast("long").alias("reached"), stayed.cast("long").alias("dropped")))
+
+
 def conversion_summary(statuses: DataFrame) -> DataFrame:
     """Per goal: sessions not entered, entered and completed."""
     def n(status: int) -> Column:

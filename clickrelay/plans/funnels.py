@@ -69,6 +69,13 @@ def funnel_completion_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.completion_times(views, goals)
 
 
+def funnel_drop_off(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog goal and step: sessions reaching the step and leaving after it."""
+    goals = load_goals(goal_catalog(spark, tables_dir))
+    views = page_views(spark, tables_dir).select(*VIEW_COLUMNS)
+    return ops.drop_off(views, goals)
+
+
 # The page-view spec plus a derived number of seconds on the page.
 VISIT_SECONDS = FieldSpec("visit_seconds", "visittime", "Long")
 

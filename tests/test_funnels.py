@@ -133,3 +133,32 @@ def test_completion_times_match_python(spark, sf001):
     got = {(r["sessionid"], r["goal_id"]): (r["entered_ms"], r["completed_ms"], r["duration_ms"])
            for r in funnels.funnel_completion_times(spark, sf001).collect()}
     assert got == want and len(got) > 0
+
+
+def test_drop_off_matches_python(spark, sf001):
+    import pyarrow.parquet as pq
+    goals = dict((r["goal_id"], list(r["flow"]))
+                 for r in funnels.goal_catalog(spark, sf001).collect())
+    views = {}
+    for r in pq.read_table(f"{sf001}/page_views.parquet").to_pylist():
+        if r["pageurl"] is not None and r["timestamp"] is not None:
+            views.setdefault(r["sessionid"], {})[r["view_id"]] = (r["timestamp"], r["pageurl"])
+    reach = {}
+    for sid, vs in views.items():
+        pages = [u for _, _, u in sorted((ts, vid, url) for vid, (ts, url) in vs.items())]
+        for g, flow in goals.items():
+            k = 0
+            for url in pages:
+                if k < len(flow) and url.startswith(flow[k]):
+                    k += 1
+            reach[(sid, g)] = k
+    want = {}
+    for g, flow in goals.items():
+        for i, prefix in enumerate(flow, start=1):
+            reached = sum(1 for (s, gg), k in reach.items() if gg == g and k >= i)
+            dropped = sum(1 for (s, gg), k in reach.items() if gg == g and k == i) \
+                if i < len(flow) else 0
+            want[(g, i)] = (prefix, reached, dropped)
+    got = {(r["goal_id"], r["step"]): (r["prefix"], r["reached"], r["dropped"])
+           for r in funnels.funnel_drop_off(spark, sf001).collect()}
+    assert got == want
