@@ -52,3 +52,64 @@ def latest_by_key(log: DataFrame, keys: list[str], order: str = BATCH_COLUMN) ->
 def compact(df: DataFrame, path: str) -> None:
     """Write a resolved table to a new folder (overwrite of that folder only)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def _rollup_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the roll-ups written under ``root`` (folders ``upto=<id>``)."""
+    if not hadoop_path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[len("upto="):]))
+    return sorted(versions)
+
+
+def summed(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str],
+           sums: list[str], schema: T.StructType | str, upto: int | None = None) -> DataFrame:
+    """Per key, the sums over every batch: the latest roll-up plus newer batches.
+
+    Only batches after the roll-up's horizon (and at most ``upto``) are read,
+    by partition pruning on ``batch_id``, so the cost follows the data since
+    the last roll-up, not the whole history.
+    """
+    versions = [v for v in _rollup_versions(spark, rollup_root) if upto is None or v <= upto]
+    log = read_log(spark, log_path, schema)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    parts = []
+    if versions:
+        horizon = versions[-1]
+        parts.append(spark.read.parquet(f"{rollup_root}/upto={horizon}").select(*keys, *sums))
+        log = log.where(F.col(BATCH_COLUMN) > horizon)
+    parts.append(log.select(*keys, *sums))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def roll_up(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str],
+            sums: list[str], schema: T.StructType | str) -> int | None:
+    """Write the sums of all batches logged so far to a new ``upto=<last>`` folder.
+
+    Batches written while the roll-up runs are beyond ``last`` and wait for
+    the next one.  Earlier roll-ups and the log stay as they are; readers take
+    the newest complete roll-up.  Returns the horizon, or None for an empty log.
+    """
+    if not hadoop_path_exists(spark, log_path):
+        return None
+    last = spark.read.parquet(log_path).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    versions = _rollup_versions(spark, rollup_root)
+    if versions and versions[-1] >= last:
+        return versions[-1]
+    compact(summed(spark, log_path, rollup_root, keys, sums, schema, upto=last),
+            f"{rollup_root}/upto={last}")
+    return int(last)

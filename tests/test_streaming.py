@@ -186,3 +186,30 @@ def test_console_preview_prints_batches(spark, sf001, capfd):
     q.stop()
     out = capfd.readouterr().out
     assert "root" in out and "offset" in out
+
+
+def test_rolled_up_totals_equal_the_full_log(spark, sf001):
+    from clickrelay.session import new_run_dir
+    from clickrelay.sinks import batch_log
+    from clickrelay.streaming.runner import RunFolders, run_for_batches, run_until_drained
+    folders = RunFolders(new_run_dir(spark, "rollup-check"))
+    staged = stream_clicks.stage_by_day(spark, sf001, "click_messages", folders.table("input"))
+    schema = spark.read.parquet(staged).drop("day").schema
+
+    def stream():
+        from clickrelay.sources.envelopes import stream_table
+        return stream_clicks.classified_click_stream(
+            stream_table(spark, staged, schema, max_files_per_trigger=1).drop("day"))
+
+    handler = stream_clicks.window_partials_handler(folders)
+    run_for_batches(stream(), "rollup_check", folders.checkpoint("t"), handler, batches=2)
+    first = stream_clicks.roll_up_windows(spark, folders)
+    assert first is not None
+    run_until_drained(stream(), "rollup_check", folders.checkpoint("t"), handler)
+    assert same(stream_clicks.window_totals(spark, folders), clicks.clicks_per_user(spark, sf001))
+    second = stream_clicks.roll_up_windows(spark, folders)
+    assert second > first
+    assert same(stream_clicks.window_totals(spark, folders), clicks.clicks_per_user(spark, sf001))
+    assert stream_clicks.roll_up_windows(spark, folders) == second
+    assert batch_log.hadoop_path_exists(spark, folders.table("window_partials_rollups") +
+                                        f"/upto={first}")
