@@ -42,9 +42,10 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return spark.read.parquet(path)
 
 
-def latest_by_key(log: DataFrame, keys: list[str], order: str = BATCH_COLUMN) -> DataFrame:
+def latest_by_key(log: DataFrame, keys: list[str], order: str = BATCH_COLUMN,
+                  keep_order: bool = False) -> DataFrame:
     """Per key, the row with the greatest ``order`` (the last write wins)."""
-    others = [c for c in log.columns if c not in keys and c != order]
+    others = [c for c in log.columns if c not in keys and (keep_order or c != order)]
     latest = F.max_by(F.struct(*others), F.col(order))
     return log.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.*")
 
@@ -113,3 +114,37 @@ def roll_up(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str
     compact(summed(spark, log_path, rollup_root, keys, sums, schema, upto=last),
             f"{rollup_root}/upto={last}")
     return int(last)
+
+
+def latest_rolled(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str],
+                  schema: T.StructType | str, upto: int | None = None) -> DataFrame:
+    """Per key, the last written row: the newest roll-up plus the batches after it.
+
+    The result keeps ``batch_id``, the order that decides which write is last.
+    """
+    versions = [v for v in _rollup_versions(spark, rollup_root) if upto is None or v <= upto]
+    log = read_log(spark, log_path, schema)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    union = log
+    if versions:
+        horizon = versions[-1]
+        rolled = spark.read.parquet(f"{rollup_root}/upto={horizon}")
+        union = rolled.unionByName(log.where(F.col(BATCH_COLUMN) > horizon))
+    return latest_by_key(union, keys, keep_order=True)
+
+
+def roll_up_latest(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str],
+                   schema: T.StructType | str) -> int | None:
+    """Write each key's last row over the batches logged so far to ``upto=<last>``."""
+    if not hadoop_path_exists(spark, log_path):
+        return None
+    last = spark.read.parquet(log_path).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    versions = _rollup_versions(spark, rollup_root)
+    if versions and versions[-1] >= last:
+        return versions[-1]
+    compact(latest_rolled(spark, log_path, rollup_root, keys, schema, upto=last),
+            f"{rollup_root}/upto={last}")
+    return int(last)

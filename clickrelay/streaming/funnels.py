@@ -21,6 +21,9 @@ from clickrelay.streaming.messages import table_stream
 from clickrelay.streaming.runner import RunFolders, run_until_drained
 
 
+STATUS_SCHEMA = "sessionid string, goal_id string, status int"
+
+
 def status_handler(folders: RunFolders, goals):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -38,12 +41,19 @@ def run_funnel_stream(spark: SparkSession, views: DataFrame, goals, folders: Run
                       name: str = "streaming_funnel_status") -> DataFrame:
     """Drain a page-view stream and return the resolved statuses."""
     run_until_drained(views, name, folders.checkpoint("views"), status_handler(folders, goals))
-    updates = batch_log.read_log(spark, folders.table("status_updates"),
-                                 "sessionid string, goal_id string, status int")
-    latest = batch_log.latest_by_key(updates, ["sessionid", "goal_id"])
+    latest = batch_log.latest_rolled(spark, folders.table("status_updates"),
+                                     folders.table("status_updates_rollups"),
+                                     ["sessionid", "goal_id"], STATUS_SCHEMA)
     return latest.select("sessionid", "goal_id", F.col("status").cast("int"))
 
 
+def roll_up_statuses(spark: SparkSession, folders: RunFolders) -> int | None:
+    """Fold the status updates logged so far into a new roll-up."""
+    return batch_log.roll_up_latest(spark, folders.table("status_updates"),
+                                    folders.table("status_updates_rollups"),
+                                    ["sessionid", "goal_id"], STATUS_SCHEMA)
+
+
 def streaming_funnel_status(spark: SparkSession, tables_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Statuses of every session for every goal after the page-view stream is drained."""

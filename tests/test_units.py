@@ -252,3 +252,21 @@ def test_hot_keys_and_many_copies_keep_exact_totals(spark):
         want[key] = want.get(key, 0) + int(float(m["click_count"]))
     assert got == want
     assert got[("hot", 0)] == 2 and got[("busy", 0)] == 400
+
+
+def test_latest_rollups_keep_the_last_write(spark, tmp_path):
+    from clickrelay.sinks import batch_log
+    log, root = str(tmp_path / "log"), str(tmp_path / "rollups")
+    schema = "k string, v int"
+    batch_log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 0)
+    batch_log.write_batch(spark.createDataFrame([("a", 2)], schema), log, 1)
+    assert batch_log.roll_up_latest(spark, log, root, ["k"], schema) == 1
+    batch_log.write_batch(spark.createDataFrame([("b", 3)], schema), log, 2)
+    batch_log.write_batch(spark.createDataFrame([("b", 4)], schema), log, 2)  # a replay
+    got = {r["k"]: r["v"] for r in batch_log.latest_rolled(spark, log, root, ["k"], schema)
+           .collect()}
+    assert got == {"a": 2, "b": 4}
+    assert batch_log.roll_up(spark, log, str(tmp_path / "sums"), ["k"], ["v"], schema) == 2
+    sums = {r["k"]: r["v"] for r in batch_log.summed(spark, log, str(tmp_path / "sums"), ["k"],
+                                                      ["v"], schema).collect()}
+    assert sums == {"a": 3, "b": 5}
