@@ -50,9 +50,21 @@ def latest_by_key(log: DataFrame, keys: list[str], order: str = BATCH_COLUMN,
     return log.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.*")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
+    return hadoop_path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def compact(df: DataFrame, path: str) -> None:
-    """Write a resolved table to a new folder (overwrite of that folder only)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a resolved table to a new folder; never replaces an existing one.
+
+    A folder that is already complete was written from the same inputs (the
+    names carry the batch horizon), so it is left as it is; anything else at
+    the path is an error rather than something to delete.
+    """
+    if is_complete(df.sparkSession, path):
+        return
+    df.write.mode("errorifexists").parquet(path)
 
 
 def _rollup_versions(spark: SparkSession, root: str) -> list[int]:

@@ -20,13 +20,15 @@ def publish_to_topic(messages: DataFrame, brokers: str) -> None:
 
 
 def publish_to_files(messages: DataFrame, path: str, partitions: int = 8,
-                     order: tuple[str, ...] = ("src_partition", "src_offset")) -> None:
+                     order: tuple[str, ...] = ("src_partition", "src_offset"),
+                     mode: str = "errorifexists") -> None:
     """Write messages as envelope files partitioned by topic.
 
     Messages are hash-partitioned into ``partitions`` topic partitions (by key,
     or by ``order`` for keyless messages) and sorted by ``order`` within each;
     the offset is the row's position in its partition.  Each task numbers only
     its own partition, so no step sees more than one partition's messages.
+    An existing folder is an error unless the caller passes another ``mode``.
     """
     spread = F.coalesce(F.col("key"), F.concat_ws("|", *[F.col(c).cast("string") for c in order]))
     placed = messages.repartition(partitions, spread).sortWithinPartitions(*order)
@@ -34,4 +36,4 @@ def publish_to_files(messages: DataFrame, path: str, partitions: int = 8,
     envelopes = placed.select("topic", F.spark_partition_id().alias("partition"),
                               row_in_task.alias("offset"),
                               F.current_timestamp().alias("timestamp"), "key", "value")
-    envelopes.write.mode("overwrite").partitionBy("topic").parquet(path)
+    envelopes.write.mode(mode).partitionBy("topic").parquet(path)
