@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,6 +35,11 @@ class RunFolders:
         return f"{self.root}/tables/{name}"
 
 
+def query_name(name: str, checkpoint: str) -> str:
+    """A query name tied to its checkpoint: restarts share it, separate runs do not."""
+    return f"{name}_{zlib.crc32(checkpoint.encode('utf-8')):08x}"
+
+
 def stop_active(spark: SparkSession, name: str, timeout_s: float = 60.0) -> bool:
     """Stop a running query of this name, so that a new run can take its checkpoint."""
     for q in spark.streams.active:
@@ -49,6 +55,7 @@ def start_foreach_batch(stream: DataFrame, name: str, checkpoint: str, handler:
                         trigger: dict | None = None, output_mode: str = "append"
                         ) -> StreamingQuery:
     """Start ``stream`` into ``handler(batch_df, batch_id)`` with a checkpoint."""
+    name = query_name(name, checkpoint)
     stop_active(stream.sparkSession, name)
     writer = (stream.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(handler))

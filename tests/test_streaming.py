@@ -213,3 +213,14 @@ def test_rolled_up_totals_equal_the_full_log(spark, sf001):
     assert stream_clicks.roll_up_windows(spark, folders) == second
     assert batch_log.hadoop_path_exists(spark, folders.table("window_partials_rollups") +
                                         f"/upto={first}")
+
+
+def test_two_runs_of_one_job_at_once(spark, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(lambda: stream_messages.topic_source(spark, sf0001).count())
+                for _ in range(2)]
+        counts = [r.result(timeout=300) for r in runs]
+    want = read_table(spark, sf0001, "click_messages").where(F.col("topic") == "user_events") \
+        .select("partition", "offset").distinct().count()
+    assert counts == [want, want]
