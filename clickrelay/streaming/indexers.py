@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrelay.operators.documents import JSON_OPTIONS, coordinate_id
-from clickrelay.operators.json_logs import inferred_schema, is_json_object
 from clickrelay.session import new_run_dir
 from clickrelay.sinks import batch_log
 from clickrelay.sources.envelopes import stream_distinct_envelopes
@@ -75,28 +74,37 @@ def transform_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_log_handler(folders: RunFolders, index: str = "logs", doc_type: str = "logs"):
-    """foreachBatch handler: infer the batch schema, index objects, reject the rest."""
+    """foreachBatch handler: infer the batch schema, index objects, reject the rest.
+
+    Each message is parsed once; the parsed form passes through a one-row
+    ``inline`` so the object filters below cannot pull the parse into
+    themselves (see ``clickrelay.operators.clicks.classify_clicks``).
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        j = F.try_parse_json("value")
+        parsed = batch.select("topic", "partition", "offset", F.inline(F.array(F.struct(
+            F.col("value"), j.alias("_j"),
+            F.coalesce(F.col("value").rlike(r"^[ \t\r\n]*\{") & j.isNotNull(),
+                       F.lit(False)).alias("_object")))))
+        parsed.persist()
         try:
-            objects = batch.where(F.coalesce(is_json_object(F.col("value")), F.lit(False)))
-            schema = inferred_schema(objects)
+            objects = parsed.where(F.col("_object"))
+            schema = objects.select(F.schema_of_variant_agg("_j")).first()[0] or "OBJECT<>"
             log.info("batch %d inferred schema %s", batch_id, schema)
             schemas = batch.sparkSession.createDataFrame([(schema,)], "schema string")
             batch_log.write_batch(schemas, folders.table("schemas"), batch_id)
-            j = F.parse_json("value")
             docs = objects.select(
                 F.lit(index).alias("index"), F.lit(doc_type).alias("doc_type"),
                 coordinate_id().alias("id"),
-                F.try_variant_get(j, "$.level", "string").alias("level"),
-                F.try_variant_get(j, "$.service", "string").alias("service"),
+                F.try_variant_get("_j", "$.level", "string").alias("level"),
+                F.try_variant_get("_j", "$.service", "string").alias("service"),
                 F.col("value").alias("source"))
             batch_log.write_batch(docs, folders.table("documents"), batch_id)
-            rejects = batch.where(~F.coalesce(is_json_object(F.col("value")), F.lit(False)))
+            rejects = parsed.where(~F.col("_object"))
             batch_log.write_batch(rejects.select("topic", "partition", "offset", "value"),
                                   folders.table("rejects"), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
     return handle
 
 
