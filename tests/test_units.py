@@ -270,3 +270,15 @@ def test_latest_rollups_keep_the_last_write(spark, tmp_path):
     sums = {r["k"]: r["v"] for r in batch_log.summed(spark, log, str(tmp_path / "sums"), ["k"],
                                                       ["v"], schema).collect()}
     assert sums == {"a": 3, "b": 5}
+
+
+def test_preview_with_crowded_copies(spark):
+    # Made-up envelopes: the earliest one delivered 30 times, then distinct ones.
+    rows = [("t", 0, 1, dt.datetime(2024, 1, 1, 0, 0, 0), None, "first")] * 30
+    rows += [("t", 0, i, dt.datetime(2024, 1, 1, 0, 0, i), None, f"m{i}") for i in range(2, 12)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, "
+                                     "timestamp timestamp, key string, value string")
+    got = [(r["rank"], r["offset"]) for r in env_ops.preview(df, 5).collect()]
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    copies_only = df.where(F.col("offset") == 1)
+    assert [r["offset"] for r in env_ops.preview(copies_only, 5).collect()] == [1]
