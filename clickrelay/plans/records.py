@@ -27,9 +27,9 @@ def records(spark: SparkSession, tables_dir: str, table: str,
     """Sink records of ``table``, optionally of some topics and with a payload.
 
     ``dedup=False`` keeps repeated deliveries.  Jobs where the latest value
-    wins pass it: copies carry the same order and the same values, so they
-    cannot change a latest value, and skipping the dedup saves a full shuffle
-    of the raw records.
+    wins pass it, as copies carry the same order and values and cannot change
+    a latest value; jobs whose output rows carry the coordinates pass it and
+    deduplicate their narrower output instead, since copies give equal rows.
     """
     df = read_table(spark, tables_dir, table)
     if topics:
@@ -52,29 +52,29 @@ V2_ALIASES = {"battery_pct": "battery", "signal_dbm": "signal"}
 
 def select_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """devices_v2 payload fields, in schema order, two of them renamed."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices_v2",))
-    return rt.select_fields(recs, V2_FIELDS, V2_ALIASES)
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices_v2",), dedup=False)
+    return rt.select_fields(recs, V2_FIELDS, V2_ALIASES).distinct()
 
 
 def ignore_fields(spark: SparkSession, tables_dir: str, ignored: tuple[str, ...] = ("blob",)
                   ) -> DataFrame:
     """devices payloads without the ignored fields."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",))
-    return rt.ignore_fields(recs, ignored)
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
+    return rt.ignore_fields(recs, ignored).distinct()
 
 
 def drop_empty_records(spark: SparkSession, tables_dir: str,
                        fields: tuple[str, ...] = ("owner_uid", "active", "firmware")
                        ) -> DataFrame:
     """devices_v2 records with at least one selected field set."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices_v2",))
-    return rt.drop_empty_records(recs, fields).select("partition", "offset")
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices_v2",), dedup=False)
+    return rt.drop_empty_records(recs, fields).select("partition", "offset").distinct()
 
 
 def validate_records(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Every distinct device envelope with its reject reason (null when valid)."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False)
-    return rt.validate_records(recs, ("device_id",), ("device_id",), strict=strict)
+    recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False, dedup=False)
+    return rt.validate_records(recs, ("device_id",), ("device_id",), strict=strict).distinct()
 
 
 def route_topics(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -84,10 +84,10 @@ def route_topics(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     presence an error (see ``unrouted_topics`` for the report).
     """
     rts = routes(spark, tables_dir)
-    recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False)
+    recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False, dedup=False)
     if strict:
         rt.require_unrouted_empty(rt.unrouted_topics(recs.select("topic"), rts))
-    paired = rt.attach_routes(recs.select("topic", "partition", "offset"), rts)
+    paired = rt.attach_routes(recs.select("topic", "partition", "offset").distinct(), rts)
     rid = F.col("route_id")
     return paired.select("route_id", rt.route_info(rts, rid, "sink").alias("sink"),
                          rt.route_info(rts, rid, "target").alias("target"),
@@ -113,19 +113,19 @@ def unrouted_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_key_coordinates(spark: SparkSession, tables_dir: str, delimiter: str = "|"
                         ) -> DataFrame:
     """devices_v2 records keyed by ``topic|partition|offset``."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices_v2",))
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices_v2",), dedup=False)
     key = enc.row_key_coordinates(F.col("topic"), F.col("partition"), F.col("offset"), delimiter)
-    return recs.select("partition", "offset", key.alias("row_key"))
+    return recs.select("partition", "offset", key.alias("row_key")).distinct()
 
 
 def row_key_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile records keyed by their encoded message key; null keys are rejected."""
-    recs = records(spark, tables_dir, PROFILE_TABLE, non_null_payload=False)
+    recs = records(spark, tables_dir, PROFILE_TABLE, non_null_payload=False, dedup=False)
     key_field = recs.schema["key"]
     enc.check_key_types(recs.select("key").schema, ["key"])
     keyed = recs.select("partition", "offset",
                         enc.encode_value(F.col("key"), key_field).alias("row_key"))
-    return keyed.where(F.col("row_key").isNotNull())
+    return keyed.where(F.col("row_key").isNotNull()).distinct()
 
 
 KEY_FIELDS = ("os_type", "device_id")
@@ -133,19 +133,19 @@ KEY_FIELDS = ("os_type", "device_id")
 
 def row_key_fields(spark: SparkSession, tables_dir: str, delimiter: str = "\n") -> DataFrame:
     """devices and devices_v2 records keyed by os_type and device_id; null parts reject."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices", "devices_v2"))
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices", "devices_v2"), dedup=False)
     schema = rt.payload_schema(recs)
     enc.check_key_types(schema, KEY_FIELDS)
     parts = [(F.col(f"value.{k}"), schema[k]) for k in KEY_FIELDS]
     keyed = recs.select("topic", "partition", "offset",
                         enc.row_key_from_parts(parts, delimiter).alias("row_key"))
-    return keyed.where(F.col("row_key").isNotNull())
+    return keyed.where(F.col("row_key").isNotNull()).distinct()
 
 
 def encode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One byte-encoded cell per non-null payload field of devices records."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",))
-    return cell_ops.encode_cells(recs)
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
+    return cell_ops.encode_cells(recs).distinct()
 
 
 def device_cells(recs: DataFrame, table: str, family: str) -> DataFrame:
@@ -174,8 +174,8 @@ def _payload_columns(recs: DataFrame) -> list:
 
 def index_append(spark: SparkSession, tables_dir: str, index: str = "devices") -> DataFrame:
     """devices records appended as documents with coordinate ids."""
-    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",))
-    return doc_ops.append_documents(recs, index, index, _payload_columns(recs))
+    recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
+    return doc_ops.append_documents(recs, index, index, _payload_columns(recs)).distinct()
 
 
 def index_upsert(spark: SparkSession, tables_dir: str, key_fields: tuple[str, ...] = ("user_id",),
@@ -197,9 +197,9 @@ def map_documents(spark: SparkSession, tables_dir: str, index: str = "demo",
     """Device and profile payloads, which share no field, as one document dataset."""
     parts = []
     for table in (DEVICE_TABLE, PROFILE_TABLE):
-        recs = records(spark, tables_dir, table)
+        recs = records(spark, tables_dir, table, dedup=False)
         parts.append(doc_ops.append_documents(recs, index, doc_type, _payload_columns(recs)))
-    return parts[0].unionByName(parts[1])
+    return parts[0].unionByName(parts[1]).distinct()
 
 
 # DuckDB statements over views named after the tables.  Binary values are
