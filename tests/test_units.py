@@ -282,3 +282,43 @@ def test_preview_with_crowded_copies(spark):
     assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
     copies_only = df.where(F.col("offset") == 1)
     assert [r["offset"] for r in env_ops.preview(copies_only, 5).collect()] == [1]
+
+
+def test_strict_validation_and_missing_spec_sources(spark, sf001):
+    from clickrelay.plans import records
+    from clickrelay.sources.field_spec import FieldSpec, apply_field_spec
+    with pytest.raises(Exception, match="invalid record"):
+        records.validate_records(spark, sf001, strict=True).collect()
+    views = spark.createDataFrame([("s", 1)], "sessionid string, timestamp long")
+    with pytest.raises(ValueError, match="missing"):
+        apply_field_spec(views, [FieldSpec("pageurl", "pageurl", "String")])
+    recs = spark.createDataFrame([(0, 1, (None,))], "partition int, offset long, "
+                                                    "value struct<other:long>")
+    with pytest.raises(rt.SchemaError):
+        rt.validate_records(recs, ("device_id",), ("device_id",))
+
+
+def test_a_running_stream_stops_on_request_and_resumes(spark, sf0001, tmp_path):
+    from clickrelay.sinks import batch_log
+    from clickrelay.streaming.messages import table_stream
+    from clickrelay.streaming.runner import (RunFolders, query_name, run_until_drained,
+                                             start_foreach_batch, stop_active)
+    folders = RunFolders(str(tmp_path / "run"))
+    checkpoint = folders.checkpoint("s")
+
+    def handle(batch, batch_id):
+        batch_log.write_batch(batch.select("offset"), folders.table("out"), batch_id)
+
+    stream = table_stream(spark, sf0001, "text_messages")
+    q = start_foreach_batch(stream, "stoppable", checkpoint, handle, {"processingTime": "1 second"})
+    q.processAllAvailable()
+    assert stop_active(spark, query_name("stoppable", checkpoint))
+    assert not q.isActive
+    run_until_drained(stream, "stoppable", checkpoint, handle)
+    landed = spark.read.parquet(folders.table("out"))
+    assert landed.count() == read_rows(spark, sf0001)
+
+
+def read_rows(spark, tables_dir):
+    from clickrelay.sources.envelopes import read_table
+    return read_table(spark, tables_dir, "text_messages").count()
