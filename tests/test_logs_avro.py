@@ -146,3 +146,19 @@ def test_avro_json_completeness(spark, text, complete):
     assert (row["error"] is None) == complete
     if complete:
         assert row["reading_id"] == 1 and row["device_key"] == "d"
+
+
+def test_typed_table_keeps_drifting_values(spark):
+    # Made-up log lines whose latency drifts between integer, text and fraction.
+    values = ['{"level": "INFO", "latency_ms": 12}', '{"level": "warn", "latency_ms": "13"}',
+              '{"latency_ms": 1.5, "user": {"id": 1}}', "[1]", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
+    table = json_logs.typed_table(df, keep=("offset",))
+    assert table.columns == ["offset", "latency_ms", "level", "user"]
+    got = {r["offset"]: r for r in table.select(
+        "offset", F.to_json("latency_ms").alias("l"), F.col("level").cast("string").alias("lv"))
+        .collect()}
+    assert set(got) == {0, 1, 2}
+    assert (got[0]["l"], got[1]["l"], got[2]["l"]) == ("12", '"13"', "1.5")
+    assert got[2]["lv"] is None
+    assert json_logs.inferred_schema(df).startswith("OBJECT<")
