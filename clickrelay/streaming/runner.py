@@ -85,11 +85,25 @@ def run_for_batches(stream: DataFrame, name: str, checkpoint: str, handler: Batc
         if done >= batches:
             break
         q.awaitTermination(0.5)
-    q.stop()
+    stop_between_batches(q, deadline)
     q.awaitTermination(timeout_s)
     return q
 
 
+def stop_between_batches(q: StreamingQuery, deadline: float) -> None:
+    """Stop ``q`` while no trigger runs, so no batch is cut off mid-way.
+
+    A batch interrupted by a stop is replayed on restart anyway; waiting for
+    an idle moment just avoids the cancelled job.  After the deadline the
+    query is stopped regardless.
+    """
+    while q.isActive and time.monotonic() < deadline:
+        if not q.status.get("isTriggerActive", False):
+            break
+        time.sleep(0.05)
+    q.stop()
+
+
 def console_preview(stream: DataFrame, n: int = 10, show_schema: bool = False,
                     interval: str | None = None, name: str = "preview") -> StreamingQuery:
     """Print the first ``n`` rows of each micro-batch (and the schema once, if asked)."""
