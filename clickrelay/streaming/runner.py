@@ -74,8 +74,11 @@ def run_until_drained(stream: DataFrame, name: str, checkpoint: str, handler: Ba
 
 def run_for_batches(stream: DataFrame, name: str, checkpoint: str, handler: BatchHandler,
                     interval: str = "1 second", batches: int = 2, timeout_s: float = 120.0,
-                    output_mode: str = "append") -> StreamingQuery:
-    """Run on a fixed interval until ``batches`` batches completed or the timeout, then stop."""
+                    output_mode: str = "append", grace_s: float = 3.0) -> StreamingQuery:
+    """Run on a fixed interval until ``batches`` batches completed or the timeout, then stop.
+
+    The stop waits up to ``grace_s`` for a moment between triggers.
+    """
     q = start_foreach_batch(stream, name, checkpoint, handler,
                             {"processingTime": interval}, output_mode)
     deadline = time.monotonic() + timeout_s
@@ -85,7 +88,7 @@ def run_for_batches(stream: DataFrame, name: str, checkpoint: str, handler: Batc
         if done >= batches:
             break
         q.awaitTermination(0.5)
-    stop_between_batches(q, deadline)
+    stop_between_batches(q, min(deadline, time.monotonic() + grace_s))
     q.awaitTermination(timeout_s)
     return q
 

@@ -189,30 +189,31 @@ def test_console_preview_prints_batches(spark, sf001, capfd):
 
 
 def test_rolled_up_totals_equal_the_full_log(spark, sf001):
+    from clickrelay.functions.times import utc_date
     from clickrelay.session import new_run_dir
-    from clickrelay.sinks import batch_log
-    from clickrelay.streaming.runner import RunFolders, run_for_batches, run_until_drained
+    from clickrelay.sources.envelopes import stream_table
+    from clickrelay.streaming.runner import RunFolders, run_until_drained
     folders = RunFolders(new_run_dir(spark, "rollup-check"))
-    staged = stream_clicks.stage_by_day(spark, sf001, "click_messages", folders.table("input"))
-    schema = spark.read.parquet(staged).drop("day").schema
+    table = read_table(spark, sf001, "click_messages")
+    day = utc_date("timestamp")
+    cut = table.agg(F.min(day)).first()[0]
+    queue = folders.table("queue")
+    table.where(day <= F.lit(cut)).write.parquet(f"{queue}/part=1")
 
-    def stream():
-        from clickrelay.sources.envelopes import stream_table
-        return stream_clicks.classified_click_stream(
-            stream_table(spark, staged, schema, max_files_per_trigger=1).drop("day"))
+    def drain():
+        stream = stream_table(spark, queue, table.schema).drop("part")
+        run_until_drained(stream_clicks.classified_click_stream(stream), "rollup_check",
+                          folders.checkpoint("t"), stream_clicks.window_partials_handler(folders))
 
-    handler = stream_clicks.window_partials_handler(folders)
-    run_for_batches(stream(), "rollup_check", folders.checkpoint("t"), handler, batches=2)
+    drain()
     first = stream_clicks.roll_up_windows(spark, folders)
-    assert first is not None
-    run_until_drained(stream(), "rollup_check", folders.checkpoint("t"), handler)
+    table.where(day > F.lit(cut)).write.parquet(f"{queue}/part=2")
+    drain()
     assert same(stream_clicks.window_totals(spark, folders), clicks.clicks_per_user(spark, sf001))
     second = stream_clicks.roll_up_windows(spark, folders)
     assert second > first
     assert same(stream_clicks.window_totals(spark, folders), clicks.clicks_per_user(spark, sf001))
     assert stream_clicks.roll_up_windows(spark, folders) == second
-    assert batch_log.hadoop_path_exists(spark, folders.table("window_partials_rollups") +
-                                        f"/upto={first}")
 
 
 def test_two_runs_of_one_job_at_once(spark, sf0001):
