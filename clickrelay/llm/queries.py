@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
 from clickrelay.llm.secret_scan import find_secrets
+from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +41,27 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
         F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokenized(_table(spark, tables_dir, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+@F.arrow_udf(LongType())
+def _crc32_of_ids(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list's ids as little-endian unsigned 32-bit numbers."""
+    flat = ids.flatten().to_numpy().astype("<u4")
+    ends = np.cumsum(ids.value_lengths().to_numpy())
+    return pa.array([crc32(part.tobytes()) for part in np.split(flat, ends[:-1])], pa.int64())
+
+
+def document_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = token_pieces(_table(spark, tables_dir, "documents"), path)
+    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", _crc32_of_ids("ids").alias("ids_crc32")))
