@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType
 
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
+from clickrelay.llm.outliers import quality_outliers
 from clickrelay.llm.secret_scan import find_secrets
 from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
 
@@ -65,3 +66,9 @@ def document_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(_table(spark, tables_dir, "documents"), path)
     return pack_sequences(pieces.select("doc_id", "piece", "start", "length", _crc32_of_ids("ids").alias("ids_crc32")))
+
+
+def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents to keep by the base rule and by their distance from their language and source."""
+    return quality_outliers(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")

@@ -9,7 +9,6 @@ mixed at the end; they are the same on every machine and in every run.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -58,13 +57,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chu
         first = last
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    powers = np.full(size, _BASE, np.uint64)
-    inverse = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    powers[0] = inverse[0] = 1
-    return np.cumprod(powers, dtype=np.uint64), np.cumprod(inverse, dtype=np.uint64)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first powers of an odd number modulo 2**64."""
+    powers = np.full(size, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -79,10 +76,9 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes give equal hashes."""
-    size = 1 << max(len(data), CHUNK_BYTES).bit_length()
-    powers, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers[:len(data)], out=sums[1:])
+    np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    inverse = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
     return mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
