@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
 from clickrelay.llm.outliers import quality_outliers
+from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.secret_scan import find_secrets
 from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
 
@@ -72,3 +74,25 @@ def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents to keep by the base rule and by their distance from their language and source."""
     return quality_outliers(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def _share(doc_id: str, parts: int) -> Column:
+    """A number from 0 to ``parts - 1`` that depends on the document's id alone."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
+
+
+def fitted_quality_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """The quality score learned from the labels of three quarters of the ids."""
+    return quality_score(*fit_quality(docs, labels.filter(_share("doc_id", 4) != 2)))
+
+
+#: Documents that score less are rejected.
+LEAST_QUALITY = 0.7
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; the labels of a quarter of the ids are held out."""
+    docs = _table(spark, tables_dir, "documents")
+    score = fitted_quality_score(docs, _table(spark, tables_dir, "labels"))
+    return docs.select("doc_id", (_share("doc_id", 4) == 2).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
