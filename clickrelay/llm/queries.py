@@ -18,6 +18,7 @@ from clickrelay.llm.outliers import quality_outliers
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.secret_scan import find_secrets
 from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
+from clickrelay.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +97,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = fitted_quality_score(docs, _table(spark, tables_dir, "labels"))
     return docs.select("doc_id", (_share("doc_id", 4) == 2).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document; the labels of a fifth of the ids are held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _share("doc_id", 5) == 0
+    score = toxicity_score(fit_toxicity(docs, _table(spark, tables_dir, "labels").filter(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
