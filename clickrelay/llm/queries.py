@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
 from clickrelay.llm.outliers import quality_outliers
+from clickrelay.llm.page_text import extract_text
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.secret_scan import find_secrets
 from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
@@ -106,3 +107,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity_score(fit_toxicity(docs, _table(spark, tables_dir, "labels").filter(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
