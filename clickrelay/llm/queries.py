@@ -19,6 +19,7 @@ from clickrelay.llm.page_text import extract_text
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.secret_scan import find_secrets
 from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
+from clickrelay.llm.similar_sets import similar_documents
 from clickrelay.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -112,3 +113,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
+    return similar_documents(_table(spark, tables_dir, "documents"), words=3, percent=90)
