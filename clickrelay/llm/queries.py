@@ -17,6 +17,7 @@ from clickrelay.llm.exact_dedup import exact_duplicates
 from clickrelay.llm.outliers import quality_outliers
 from clickrelay.llm.page_text import extract_text
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
+from clickrelay.llm.repeated_passages import remove_repeated
 from clickrelay.llm.secret_scan import find_secrets
 from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
 from clickrelay.llm.similar_sets import similar_documents
@@ -118,3 +119,10 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one holds already, and the digest of what remains."""
+    return remove_repeated(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
