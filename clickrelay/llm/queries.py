@@ -67,13 +67,17 @@ def _crc32_of_ids(ids: pa.Array) -> pa.Array:
     return pa.array([crc32(part.tobytes()) for part in np.split(flat, ends[:-1])], pa.int64())
 
 
-def document_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of every document in training sequences of 2048 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(_table(spark, tables_dir, "documents"), path)
+def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens, with a digest of its ids."""
+    pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pack_sequences(pieces.select("doc_id", "piece", "start", "length", _crc32_of_ids("ids").alias("ids_crc32")))
 
 
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed_documents(_table(spark, tables_dir, "documents"))
+
+
 def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents to keep by the base rule and by their distance from their language and source."""
     return quality_outliers(_table(spark, tables_dir, "documents")).select(

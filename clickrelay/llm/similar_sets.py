@@ -210,3 +210,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     components = connected_components(links)
     return (signed.join(groups, "hash", "left").join(components, F.col("id") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id")))
+
+
+def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document of smallest id of every group of similar ones, with all its columns; rows without an id stay."""
+    dropped = similar_documents(docs, words, percent, id_col, text_col).filter("component_id < doc_id").select(F.col("doc_id").alias("dropped_id"))
+    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
