@@ -9,7 +9,7 @@ strings that are equal stand next to each other, and their common prefix shows i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from clickrelay.llm.text_arrays import Chunk, mixed, span_hashes, text_chunks
 #: Bytes of the shortest passage.
 LENGTH = 50
 ANCHOR = 16
-#: Anchors with more cuttings than this are compared string by string, which no task has to do for a whole anchor.
-COMMON = 20_000
+#: An anchor with more different cuttings than this is compared string by string, by all tasks.
+COMMON = 60_000
 #: Text whose suffixes are sorted together; an anchor's cuttings are never parted.
 SORTED_BYTES = 1 << 21
 
@@ -66,30 +66,37 @@ def chunk_anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
-    """``anchor``, ``doc_id``, ``start`` and ``stop`` of every run of strings."""
+    """``anchor``, ``doc_id`` and ``start`` of every run of strings."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for chunk in text_chunks(batch["text"]):
-                anchor, row, start, stop = chunk_anchors(chunk)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(ids[chunk.first + row]), pa.array(start, pa.int32()), pa.array(stop, pa.int32())],
-                    ["anchor", "doc_id", "start", "stop"])
+                anchor, row, start, _ = chunk_anchors(chunk)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids[chunk.first + row]), pa.array(start, pa.int32())],
+                                                 ["anchor", "doc_id", "start"])
 
-    return docs.mapInArrow(find, "anchor bigint, doc_id bigint, start int, stop int")
+    return docs.mapInArrow(find, "anchor bigint, doc_id bigint, start int")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run with the text that its strings cover."""
+    """One row per run that begins at one of a document's ``starts``, with the text that its strings cover."""
     for batch in batches:
-        for n, text in enumerate(batch["text"]):
-            runs, text = batch["runs"][n].values, text.as_py()
-            starts, stops = runs.field("start"), runs.field("stop")
-            cuttings = [text[a:b + LENGTH] for a, b in zip(starts.to_pylist(), stops.to_pylist(), strict=True)]
-            ids = pa.array(np.full(len(runs), batch["doc_id"][n].as_py()), pa.int64())
-            yield pa.RecordBatch.from_arrays([runs.field("anchor"), ids, starts, pa.array(cuttings, pa.binary()), runs.field("common")],
-                                             ["anchor", "doc_id", "start", "cutting", "common"])
+        ids, wanted = batch["doc_id"].to_numpy(), batch["starts"].flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(batch["starts"].value_lengths().to_numpy())])
+        for chunk in text_chunks(batch["text"]):
+            rows = ends[chunk.first:chunk.first + len(chunk.starts)]
+            own = wanted[rows[0]:rows[-1]] + np.repeat(chunk.starts[:-1], np.diff(rows))
+            anchors, row, starts, stops = chunk_anchors(chunk)         # cheaper to find again than to carry along
+            shared = np.isin(chunk.starts[row] + starts, own)
+            anchors, row, starts = anchors[shared], row[shared], starts[shared]
+            sizes = stops[shared] - starts + LENGTH
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            cuttings = chunk.data[np.repeat(chunk.starts[row] + starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors), pa.array(ids[chunk.first + row]), pa.array(starts, pa.int32()), pa.Array.from_buffers(
+                    pa.binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(cuttings)])],
+                ["anchor", "doc_id", "start", "cutting"])
 
 
 def first_holders(cuttings: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -122,71 +129,110 @@ def first_holders(cuttings: np.ndarray, starts: np.ndarray, docs: np.ndarray) ->
     return out
 
 
-def _earlier(table: pa.Table) -> pa.RecordBatch:
+def _spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.nulls(len(docs), pa.binary())],
+                                      ["doc_id", "start", "stop", "string"])
+
+
+def _without_copies(table: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    """Spans of the cuttings that a smaller document holds as a whole, and the other cuttings (rows in order of document)."""
+    docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
+    chunk = next(text_chunks(table["cutting"], 1 << 62))
+    keys = span_hashes(chunk.data, chunk.starts[:-1], chunk.starts[1:]) ^ table["anchor"].to_numpy().view(np.uint64)
+    _, firsts, kind = np.unique(keys, return_index=True, return_inverse=True)
+    copy = docs > docs[firsts[kind]]
+    return _spans(docs[copy], starts[copy], (starts + np.diff(chunk.starts))[copy]), table.filter(pa.array(~copy))
+
+
+def _earlier(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """Byte ranges of the cuttings (in order of anchor and document) that a smaller document holds, too."""
+    spans, table = _without_copies(table)
+    yield spans
+    anchors = table["anchor"].to_numpy()
+    same = anchors[1:] == anchors[:-1]
+    table = table.filter(pa.array(np.append(same, False) | np.append(False, same)))       # a lone cutting has no equal
+    if not len(table):
+        return
     docs, begins = table["doc_id"].to_numpy(), table["start"].to_numpy()
     chunk = next(text_chunks(table["cutting"], 1 << 62))
     sizes = np.diff(chunk.starts)
-    keys = span_hashes(chunk.data, chunk.starts[:-1], chunk.starts[1:]) ^ table["anchor"].to_numpy().view(np.uint64)
-    _, firsts, kind = np.unique(keys, return_index=True, return_inverse=True)    # equal cuttings are sorted once
-    own = np.repeat(np.isin(np.arange(len(sizes)), firsts), sizes)
-    order = np.sort(firsts)
-    holders = first_holders(chunk.data[own], np.concatenate([[0], np.cumsum(sizes[order])]), docs[order])
-    place = np.concatenate([[0], np.cumsum(sizes[order])])[np.searchsorted(order, firsts[kind])]
-    strings = sizes - LENGTH + 1
-    before = np.cumsum(strings) - strings
-    row = np.repeat(np.arange(len(sizes)), strings)
-    offset = np.arange(strings.sum()) - before[row]
-    removed = holders[place[row] + offset] < docs[row]
-    at = np.flatnonzero(removed)
-    starts = np.append(True, (at[1:] != at[:-1] + 1) | (row[at[1:]] != row[at[:-1]]))[:len(at)]
-    first = at[starts]
-    last = at[np.append(np.flatnonzero(starts)[1:], len(at)) - 1] if len(at) else at
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[row[first]]), pa.array(begins[row[first]] + offset[first], pa.int32()),
-         pa.array(begins[row[first]] + offset[last] + LENGTH, pa.int32())], ["doc_id", "start", "stop"])
-
-
-def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_earlier`` over rows in order of anchor, some whole anchors at a time."""
-    held, size = pa.table({}), 0
-    for batch in batches:
-        held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if len(held) else pa.Table.from_batches([batch])
-        size += batch["cutting"].nbytes
-        if size >= SORTED_BYTES:
+    removed = np.flatnonzero(first_holders(chunk.data, chunk.starts, docs) < np.repeat(docs, sizes))
+    row = np.searchsorted(chunk.starts, removed, "right") - 1
+    new = np.append(True, (removed[1:] != removed[:-1] + 1) | (row[1:] != row[:-1]))[:len(removed)]
+    first, last = removed[new], removed[np.append(new[1:], True)[:len(removed)]]
+    row = row[new]
+    yield _spans(docs[row], begins[row] + first - chunk.starts[row], begins[row] + last - chunk.starts[row] + LENGTH)
+
+
+def _strings(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each string of each cutting by itself."""
+    for batch in table.to_batches(max_chunksize=1000):
+        found = [(doc, start + i, cutting[i:i + LENGTH]) for doc, start, cutting in
+                 zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "cutting")), strict=True) for i in range(len(cutting) - LENGTH + 1)]
+        docs, starts, strings = zip(*found, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(starts, pa.int32()),
+                                          pa.nulls(len(docs), pa.int32()), pa.array(strings, pa.binary())], ["doc_id", "start", "stop", "string"])
+
+
+def _sort_suffixes(common: int) -> Callable:
+    """``_earlier`` over rows in order of anchor and document, some whole anchors at a time.
+
+    Of an anchor with over ``common`` different cuttings the single strings are returned instead.
+    """
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, parted = None, 0, None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if parted is not None:                            # the rest of an anchor that is compared by strings
+                count = int(np.searchsorted(table["anchor"].to_numpy(), parted, "right"))
+                yield from _strings(table.slice(0, count))
+                table = table.slice(count)
+                if not len(table):
+                    continue
+                parted = None
+            held = pa.concat_tables([held, table]) if held else table
+            size += table.nbytes
+            if size < SORTED_BYTES:
+                continue
             anchors = held["anchor"].to_numpy()
             whole = int(np.searchsorted(anchors, anchors[-1]))
             if whole:
-                yield _earlier(held.slice(0, whole))
+                yield from _earlier(held.slice(0, whole))
                 held = held.slice(whole)
-                size = held["cutting"].nbytes
-    if len(held):
-        yield _earlier(held)
+            else:
+                spans, held = _without_copies(held)
+                yield spans
+                if len(held) > common:
+                    yield from _strings(held)
+                    held, parted = None, anchors[-1]
+            size = 0
+        if held:
+            yield from _earlier(held)
 
-
-def _common_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string of each cutting by itself."""
-    for batch in batches:
-        for doc, start, cutting in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "cutting")), strict=True):
-            count = len(cutting) - LENGTH + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([doc] * count, pa.int64()), pa.array(range(start, start + count), pa.int32()),
-                 pa.array([cutting[i:i + LENGTH] for i in range(count)], pa.binary())], ["doc_id", "start", "string"])
+    return sort
 
 
 def repeated_spans(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``stop``) covered by strings that a smaller document holds; they may overlap."""
-    anchor = Window.partitionBy("anchor")
-    shared = (_anchors(docs).withColumns({"least": F.min("doc_id").over(anchor), "most": F.max("doc_id").over(anchor), "found": F.count("doc_id").over(anchor)})
-              .filter("least < most").groupBy(F.col("doc_id").alias("id"))
-              .agg(F.collect_list(F.struct("anchor", "start", "stop", (F.col("found") > common).alias("common"))).alias("runs")))
-    cuttings = written(docs.join(written(shared, "shared-anchors"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs")
-                       .mapInArrow(_cut, "anchor bigint, doc_id bigint, start int, cutting binary, common boolean"), "cuttings")
-    spans = (cuttings.filter("not common").drop("common").repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-             .mapInArrow(_sort_suffixes, "doc_id bigint, start int, stop int"))
-    strings = cuttings.filter("common").mapInArrow(_common_strings, "doc_id bigint, start int, string binary")
-    firsts = strings.groupBy("string").agg(F.min("doc_id").alias("first"))
-    return spans.union(strings.join(firsts, "string").filter("first < doc_id").select("doc_id", "start", F.col("start") + LENGTH))
+    anchor, string = Window.partitionBy("anchor"), Window.partitionBy("string")
+    shared = (_anchors(docs).withColumns({"least": F.min("doc_id").over(anchor), "most": F.max("doc_id").over(anchor)})
+              .filter("least < most").groupBy(F.col("doc_id").alias("id")).agg(F.sort_array(F.collect_list("start")).alias("starts")))
+    cuttings = (docs.join(written(shared, "shared-anchors", release=True), F.col("doc_id") == F.col("id")).select("doc_id", "text", "starts")
+                .mapInArrow(_cut, "anchor bigint, doc_id bigint, start int, cutting binary"))
+    found = written(cuttings.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+                    .mapInArrow(_sort_suffixes(common), "doc_id bigint, start int, stop int, string binary"), "repeated-spans", release=True)
+    strings = found.filter("string is not null").withColumn("first", F.min("doc_id").over(string)).filter("first < doc_id")
+    return found.filter("string is null").select("doc_id", "start", "stop").union(strings.select("doc_id", "start", F.col("start") + LENGTH))
+
+
+def _merged(starts: np.ndarray, stops: np.ndarray) -> tuple[list[int], list[int]]:
+    """Ranges in order of start, with those that overlap or touch joined."""
+    if not len(starts):
+        return [], []
+    reach = np.maximum.accumulate(stops)
+    new = np.flatnonzero(starts[1:] > reach[:-1])
+    return starts[np.append(0, new + 1)].tolist(), reach[np.append(new, len(reach) - 1)].tolist()
 
 
 def remove_repeated(docs: DataFrame, common: int = COMMON, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,22 +251,18 @@ def remove_repeated(docs: DataFrame, common: int = COMMON, id_col: str = "doc_id
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, kept, spans = [], [], []
-            for text, found in zip(batch["text"], batch["found"], strict=True):
-                text, parts, end, merged = text.as_py(), [], 0, []
-                for span in found.as_py() or ():
-                    if merged and span["start"] <= end:
-                        end = merged[-1]["stop"] = max(end, span["stop"])
-                    else:
-                        parts.append(text[end:span["start"]])
-                        merged.append(span)
-                        end = span["stop"]
-                parts.append(text[end:])
+            found = batch["found"].flatten()
+            starts, stops = found.field("start").to_numpy(), found.field("stop").to_numpy()
+            ends = np.cumsum(batch["found"].value_lengths().fill_null(0).to_numpy())
+            for text, first, last in zip(batch["text"], np.append(0, ends[:-1]), ends, strict=True):
+                text = text.as_py()
+                start, stop = _merged(starts[first:last], stops[first:last])
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *stop], [*start, len(text)], strict=True)))
                 sizes.append(len(text))
-                kept.append(b"".join(parts))
-                spans.append(merged)
+                spans.append([{"start": a, "stop": b} for a, b in zip(start, stop, strict=True)])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))], ["doc_id", "n_bytes", "kept", "spans"])
 
-    return (docs.join(written(spans, "repeated-spans"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "text", "found")
+    return (docs.join(written(spans, "repeated-spans", release=True), F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "text", "found")
             .mapInArrow(remove, "doc_id bigint, n_bytes bigint, kept binary, spans array<struct<start:int,stop:int>>"))

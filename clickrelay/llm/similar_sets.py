@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -32,7 +32,7 @@ from clickrelay.llm.text_arrays import find_words, list_array, mixed, ngram_hash
 FREQUENCY_SLOTS = 1 << 20
 #: Subsets leave out at most this many shingles.
 MOST_LEFT_OUT = 2
-#: Bits of the parity sketch that proves most pairs of sets different.
+#: Least bits of the parity sketch that proves most pairs of sets different; a larger set has up to two bits a shingle.
 SKETCH_BITS = 1024
 
 
@@ -91,7 +91,8 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(shingles))
                 hashes.append(shingles.sum(dtype=np.uint64).tobytes() + mixed(shingles + np.uint64(1)).sum(dtype=np.uint64).tobytes())
                 rare.append(shingles[order[:len(shingles) if len(shingles) < smallest_heavy else prefix]].view(np.int64))
-                bits = np.bincount((mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                width = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+                bits = np.bincount((mixed(shingles) % np.uint64(width)).astype(np.int64), minlength=width) & 1
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 scans.append(int(count[order[:prefix]].sum(dtype=np.int64)) + prefix)
             yield pa.RecordBatch.from_arrays(
@@ -153,15 +154,30 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return sizes & F.coalesce((100 + percent) * most >= percent * (n + m), i.isNull() & j.isNull())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are alike."""
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that their sketches do not prove different, with the sum of their sizes (``total``)."""
     first, second = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    def folded(sketch: str, other: str) -> Column:
+        """A sketch at the width of the other one, if that is half as wide: bits that fall together are added."""
+        half = F.size(other)
+        return F.when(F.size(sketch) > half, F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+                      ).otherwise(F.col(sketch))
+
     # Sets that differ in d shingles have sketches that differ in d bits at most.
-    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    bits = F.zip_with(folded("sketch_a", "sketch_b"), folded("sketch_b", "sketch_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda t, x: t + F.coalesce(x, F.lit(0)))
     total = F.col("n_a") + F.col("n_b")
-    near = written(pairs.join(first, "a").join(second, "b").filter((100 + percent) * differ <= (100 - percent) * total)
-                   .select("a", "b", total.alias("total")), "similar-candidates")
-    ids = written(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "similar-ids")
+    return written(pairs.join(first, "a").join(second, "b").filter((100 + percent) * differ <= (100 - percent) * total)
+                   .select("a", "b", total.alias("total")), "similar-candidates", release=True)
+
+
+def _with_links(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``links`` and those of ``pairs`` that join further components by sets that are alike.
+
+    A set is compared with one of its candidates first, then with sixteen, and so on;
+    candidates that have come into its own component meanwhile are left out.
+    """
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "similar-ids")
 
     @F.arrow_udf(ArrayType(LongType()))
     def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -169,10 +185,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
             yield list_array([s.view(np.int64) for s in shingle_sets(texts, words)], pa.int64())
 
     whole = written(docs.join(ids, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-                    .select("doc_id", shingled("text").alias("shingles")), "similar-sets")
-    first, second = (whole.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return near.join(first, "a").join(second, "b").filter(100 * shared >= percent * (F.col("total") - shared)).select("a", "b")
+                    .select("doc_id", shingled("text").alias("shingles")), "similar-sets", release=True)
+    shared, most = F.size(F.array_intersect("set_a", "set_b")), 1
+    while not pairs.isEmpty():
+        ranked = written(pairs.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("b"))), "ranked-candidates")
+        now = written(ranked.filter(F.col("rank") <= most).drop("rank"), "compared-candidates")   # often small enough to broadcast
+        first, second = (now.join(whole, F.col(x) == F.col("doc_id")).select("a", "b", "total", F.col("shingles").alias(f"set_{x}")) for x in "ab")
+        alike = first.join(second.drop("total"), ["a", "b"]).filter(100 * shared >= percent * (F.col("total") - shared)).select("a", "b")
+        links = written(links.union(alike) if links else alike, "similar-links", release=True)
+        left = ranked.filter(F.col("rank") > most).drop("rank")
+        pairs, most = written(_across(left, connected_components(links)), "similar-candidates"), 16 * most
+    return links if links else pairs.select("a", "b")
+
+
+def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose sets are in different components."""
+    for x in "ab":
+        own = components.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}"))
+        pairs = pairs.join(own, x, "left").withColumn(f"component_{x}", F.coalesce(f"component_{x}", x))
+    return pairs.filter("component_a != component_b").select("a", "b", "total")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,15 +219,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     signed = signatures(docs, words, percent)
     groups = written(signed.filter("n > 0").groupBy("hash").agg(F.min("doc_id").alias("id")), "equal-sets")
     sets = written(signed.join(groups.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-                   .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "distinct-sets")
+                   .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "distinct-sets", release=True)
     keys = _keys(sets, percent)
     repeated = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    keys = written(keys.join(repeated, "key").select("key", "id", "n", "place", "pivot"), "shared-keys")
+    keys = written(keys.join(repeated, "key").select("key", "id", "n", "place", "pivot"), "shared-keys", release=True)
 
     pivots = keys.filter("id = pivot")
     stars = (keys.alias("x").join(pivots.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id")) & _may_link("x", "y", percent))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = written(_verified(stars, sets, docs, words, percent), "similar-links")
+    links = _with_links(None, _near(stars, sets, percent), docs, words, percent)
 
     joined = connected_components(links)
     placed = (keys.join(joined, F.col("id") == F.col("node"), "left")
@@ -205,7 +236,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     placed = written(placed.join(apart, "key", "left_semi"), "unsettled-keys")
     across = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
     others = placed.alias("x").join(placed.alias("y"), across & _may_link("x", "y", percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    links = links.union(_verified(others.distinct(), sets, docs, words, percent))
+    links = _with_links(links, _near(others.distinct(), sets, percent), docs, words, percent)
 
     components = connected_components(links)
     return (signed.join(groups, "hash", "left").join(components, F.col("id") == F.col("node"), "left")
