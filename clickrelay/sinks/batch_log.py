@@ -9,10 +9,14 @@ writes that resolution to a new folder, never the one being read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickrelay.sources.envelopes import COORDINATES, distinct_envelopes
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -24,11 +28,11 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one batch under ``batch_id``, replacing an earlier write of the same id."""
     (df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+     .partitionBy(BATCH_COLUMN, *partition_by).parquet(path))
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType | str | None = None
@@ -39,7 +43,33 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str | None =
             raise FileNotFoundError(path)
         empty = spark.createDataFrame([], schema)
         return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
-    return spark.read.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    # A log whose batches were all empty has no file to infer a schema from.
+    fields = spark.createDataFrame([], schema).schema
+    return spark.read.schema(T.StructType([*fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(path)
+
+
+#: Offsets whose coordinates are kept in one partition of a log of deliveries.
+OFFSETS_PER_BLOCK = 1_000_000
+
+
+def first_deliveries(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The rows of ``batch`` that no earlier batch delivered, each once, however late a copy comes.
+
+    The coordinates of every batch are logged at ``seen_path``.  A batch reads only
+    the blocks of offsets that it touches, and only those of earlier batches, so a
+    replayed batch gives the same rows.
+    """
+    rows = distinct_envelopes(batch)
+    block = F.floor(F.col("offset") / OFFSETS_PER_BLOCK)
+    write_batch(rows.select(*COORDINATES, block.alias("offset_block")), seen_path, batch_id, ("offset_block",))
+    seen = read_log(batch.sparkSession, seen_path, "topic string, partition int, offset bigint, offset_block bigint")
+    low, high = seen.where(F.col(BATCH_COLUMN) == batch_id).agg(F.min("offset_block"), F.max("offset_block")).first()
+    if low is None:
+        return rows
+    earlier = seen.where((F.col(BATCH_COLUMN) < batch_id) & F.col("offset_block").between(low, high))
+    return rows.join(earlier.select(*COORDINATES), list(COORDINATES), "left_anti")
 
 
 def latest_by_key(log: DataFrame, keys: list[str], order: str = BATCH_COLUMN,
@@ -67,20 +97,28 @@ def compact(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _rollup_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the roll-ups written under ``root`` (folders ``upto=<id>``)."""
+def _rollup_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Paths of the complete roll-ups under ``root`` by the last batch they hold, in order of batch.
+
+    Every attempt has a folder of its own (``upto=<id>.<attempt>``), so what a
+    crash left half-written is neither read nor in the way.
+    """
     if not hadoop_path_exists(spark, root):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
+    versions = {}
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("upto=") and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[len("upto="):]))
-    return sorted(versions)
+            versions[int(name[len("upto="):].split(".")[0])] = f"{root}/{name}"
+    return dict(sorted(versions.items()))
+
+
+def _new_rollup(root: str, last: int) -> str:
+    return f"{root}/upto={last}.{uuid.uuid4().hex[:12]}"
 
 
 def summed(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str],
@@ -91,14 +129,14 @@ def summed(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str]
     by partition pruning on ``batch_id``, so the cost follows the data since
     the last roll-up, not the whole history.
     """
-    versions = [v for v in _rollup_versions(spark, rollup_root) if upto is None or v <= upto]
+    versions = {v: p for v, p in _rollup_versions(spark, rollup_root).items() if upto is None or v <= upto}
     log = read_log(spark, log_path, schema)
     if upto is not None:
         log = log.where(F.col(BATCH_COLUMN) <= upto)
     parts = []
     if versions:
-        horizon = versions[-1]
-        parts.append(spark.read.parquet(f"{rollup_root}/upto={horizon}").select(*keys, *sums))
+        horizon = max(versions)
+        parts.append(spark.read.parquet(versions[horizon]).select(*keys, *sums))
         log = log.where(F.col(BATCH_COLUMN) > horizon)
     parts.append(log.select(*keys, *sums))
     union = parts[0]
@@ -121,10 +159,10 @@ def roll_up(spark: SparkSession, log_path: str, rollup_root: str, keys: list[str
     if last is None:
         return None
     versions = _rollup_versions(spark, rollup_root)
-    if versions and versions[-1] >= last:
-        return versions[-1]
+    if versions and max(versions) >= last:
+        return max(versions)
     compact(summed(spark, log_path, rollup_root, keys, sums, schema, upto=last),
-            f"{rollup_root}/upto={last}")
+            _new_rollup(rollup_root, last))
     return int(last)
 
 
@@ -134,14 +172,14 @@ def latest_rolled(spark: SparkSession, log_path: str, rollup_root: str, keys: li
 
     The result keeps ``batch_id``, the order that decides which write is last.
     """
-    versions = [v for v in _rollup_versions(spark, rollup_root) if upto is None or v <= upto]
+    versions = {v: p for v, p in _rollup_versions(spark, rollup_root).items() if upto is None or v <= upto}
     log = read_log(spark, log_path, schema)
     if upto is not None:
         log = log.where(F.col(BATCH_COLUMN) <= upto)
     union = log
     if versions:
-        horizon = versions[-1]
-        rolled = spark.read.parquet(f"{rollup_root}/upto={horizon}")
+        horizon = max(versions)
+        rolled = spark.read.parquet(versions[horizon])
         union = rolled.unionByName(log.where(F.col(BATCH_COLUMN) > horizon))
     return latest_by_key(union, keys, keep_order=True)
 
@@ -155,8 +193,8 @@ def roll_up_latest(spark: SparkSession, log_path: str, rollup_root: str, keys: l
     if last is None:
         return None
     versions = _rollup_versions(spark, rollup_root)
-    if versions and versions[-1] >= last:
-        return versions[-1]
+    if versions and max(versions) >= last:
+        return max(versions)
     compact(latest_rolled(spark, log_path, rollup_root, keys, schema, upto=last),
-            f"{rollup_root}/upto={last}")
+            _new_rollup(rollup_root, last))
     return int(last)

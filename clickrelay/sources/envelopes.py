@@ -28,9 +28,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """Read a Parquet file or folder of envelope files as a stream.
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """Read a Parquet file or folder of envelope files as a stream, some files per micro-batch.
 
     A single file is addressed through a one-character glob, because the file
     stream source wants folders for plain paths.
@@ -38,6 +38,8 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if path.endswith(".parquet"):
         path = path[:-1] + "[t]"
     return reader.parquet(path)
@@ -83,16 +85,6 @@ def distinct_envelopes(df: DataFrame, keys: Sequence[str] = COORDINATES) -> Data
     return df.distinct()
 
 
-def stream_distinct_envelopes(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries on a stream, keeping dedup state for ``delay``.
-
-    Copies carry the same broker timestamp, so a watermark on it bounds the
-    state: a coordinate is forgotten once the watermark passes its timestamp.
-    """
-    return (df.withWatermark("timestamp", delay)
-            .dropDuplicates([*COORDINATES, "timestamp"]))
-
-
 def topic_messages(df: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Envelopes whose topic is in ``topics`` (exact match)."""
     return df.where(F.col("topic").isin(list(topics)))

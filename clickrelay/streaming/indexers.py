@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clickrelay.operators.documents import JSON_OPTIONS, coordinate_id
 from clickrelay.session import new_run_dir
 from clickrelay.sinks import batch_log
-from clickrelay.sources.envelopes import stream_distinct_envelopes
 from clickrelay.streaming.messages import table_stream
 from clickrelay.streaming.runner import RunFolders, run_until_drained, start_foreach_batch
 
@@ -49,14 +48,17 @@ def message_documents(messages: DataFrame, index: str = "aaa", doc_type: str = "
 
 def index_topic(spark: SparkSession, stream: DataFrame, folders: RunFolders,
                 transform: Transform = identity, **names) -> DataFrame:
-    """Run the indexer over ``stream`` and return the indexed documents."""
-    docs = message_documents(transform(stream_distinct_envelopes(stream)), **names)
+    """Run the indexer over ``stream`` and return the indexed documents.
+
+    Every delivery is written; copies have the same id and body and are one document on read.
+    """
+    docs = message_documents(transform(stream), **names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_log.write_batch(batch, folders.table("documents"), batch_id)
 
     run_until_drained(docs, "topic_to_index", folders.checkpoint("index"), handle)
-    return spark.read.parquet(folders.table("documents")).drop("batch_id")
+    return batch_log.read_log(spark, folders.table("documents"), docs.schema).drop("batch_id").distinct()
 
 
 def topic_to_index(spark: SparkSession, tables_dir: str, transform: Transform = identity,
@@ -110,14 +112,15 @@ def json_log_handler(folders: RunFolders, index: str = "logs", doc_type: str = "
 
 def start_json_log_indexer(stream: DataFrame, folders: RunFolders, interval: str = "10 seconds"):
     """Start the indexer as a continuous query on a fixed trigger interval."""
-    return start_foreach_batch(stream_distinct_envelopes(stream), "json_log_indexer",
+    return start_foreach_batch(stream, "json_log_indexer",
                                folders.checkpoint("index"), json_log_handler(folders),
                                {"processingTime": interval})
 
 
 def indexed_documents(spark: SparkSession, folders: RunFolders) -> DataFrame:
-    return spark.read.parquet(folders.table("documents")).select(
-        "index", "doc_type", "id", "level", "service", "source")
+    fields = ("index", "doc_type", "id", "level", "service", "source")
+    log = batch_log.read_log(spark, folders.table("documents"), ", ".join(f"{f} string" for f in fields))
+    return log.select(*fields).distinct()          # copies of a message are one document
 
 
 def json_log_indexer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +130,7 @@ def json_log_indexer(spark: SparkSession, tables_dir: str) -> DataFrame:
     the same query continuously on a 10-second trigger.  Returns the documents.
     """
     folders = RunFolders(new_run_dir(spark, "json_log_indexer"))
-    stream = stream_distinct_envelopes(table_stream(spark, tables_dir, "log_messages"))
+    stream = table_stream(spark, tables_dir, "log_messages")
     run_until_drained(stream, "json_log_indexer", folders.checkpoint("index"),
                       json_log_handler(folders))
     return indexed_documents(spark, folders)

@@ -154,7 +154,7 @@ def test_click_job_over_two_topics(spark, sf001):
     from clickrelay.streaming.runner import RunFolders, run_until_drained
     folders = RunFolders(new_run_dir(spark, "two-topic-check"))
     source = stream_clicks._click_source(spark, sf001)
-    stream = stream_clicks.multi_topic_click_stream(source, ["user_events", "user_events_mobile"])
+    stream = stream_clicks.classified_click_stream(source, ["user_events", "user_events_mobile"])
     run_until_drained(stream, "two_topics", folders.checkpoint("totals"),
                       stream_clicks.window_partials_handler(folders))
     got = stream_clicks.window_totals(spark, folders)
