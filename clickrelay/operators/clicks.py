@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrelay.functions.cells import encode_int
+from clickrelay.functions.json_text import parse_json
 from clickrelay.functions.times import epoch_millis, floor_time
 
 CLICK_TOPIC = "user_events"
@@ -21,6 +22,9 @@ CLICK_TOPIC = "user_events"
 REASONS = ("null_value", "bad_json", "not_object", "missing_uid", "bad_event_time",
            "bad_click_count")
 
+# Text that holds a number and nothing else.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 PARSED_COLUMNS = ("uid", "event_time", "os_type", "click_count")
 
 
@@ -37,7 +41,7 @@ def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     stacked so that Catalyst keeps one parse rather than inlining it per field.
     """
     j = F.col("_j")
-    parsed = messages.select(*keep, "value", F.try_parse_json("value").alias("_j"))
+    parsed = messages.select(*keep, "value", parse_json(F.col("value")).alias("_j"))
     texts = parsed.select(
         *keep, "value", "_j",
         _json_text(j, "$.uid").alias("_uid_text"),
@@ -53,10 +57,10 @@ def classify_clicks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     et_text, et_str = F.col("_et_text"), F.col("_et_str")
     # Digit text, or a JSON integer literal: the variant keeps ``5.0`` as a
     # decimal even though its text prints as ``5``, so the type decides.
-    et_whole = F.when(et_text.startswith('"'), et_str.rlike("^[0-9]+$")).otherwise(
+    et_whole = F.when(et_text.startswith('"'), et_str.rlike(r"^[0-9]+\z")).otherwise(
         F.col("_et_type") == "BIGINT")
     cc_text = F.col("_cc_text")
-    cc_number = (F.when(cc_text.startswith('"'), F.col("_cc_str").try_cast("double"))
+    cc_number = (F.when(cc_text.startswith('"') & F.col("_cc_str").rlike(NUMBER_TEXT), F.col("_cc_str").try_cast("double"))
                  .when(cc_text.rlike("^-?[0-9]"), F.col("_cc_num")))
     typed = texts.select(
         *keep, "value", "_j", "_uid_text", "_et_text", "_cc_text", "uid", "os_type",

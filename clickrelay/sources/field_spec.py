@@ -38,7 +38,7 @@ def _as_long(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("long")
     text = c.cast("string")
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
 def _as_string(c: Column, dtype: T.DataType) -> Column:

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrelay.functions.json_text import parse_json
 from clickrelay.operators.documents import JSON_OPTIONS, coordinate_id
 from clickrelay.session import new_run_dir
 from clickrelay.sinks import batch_log
@@ -83,7 +84,7 @@ def json_log_handler(folders: RunFolders, index: str = "logs", doc_type: str = "
     themselves (see ``clickrelay.operators.clicks.classify_clicks``).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        j = F.try_parse_json("value")
+        j = parse_json(F.col("value"))
         parsed = batch.select("topic", "partition", "offset", F.inline(F.array(F.struct(
             F.col("value"), j.alias("_j"),
             F.coalesce(F.col("value").rlike(r"^[ \t\r\n]*\{") & j.isNotNull(),
