@@ -7,10 +7,8 @@ from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
@@ -59,18 +57,15 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-@F.arrow_udf(LongType())
-def _crc32_of_ids(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each list's ids as little-endian unsigned 32-bit numbers."""
-    flat = ids.flatten().to_numpy().astype("<u4")
-    ends = np.cumsum(ids.value_lengths().to_numpy())
-    return pa.array([crc32(part.tobytes()) for part in np.split(flat, ends[:-1])], pa.int64())
+def _crc32_of_ids(ids: np.ndarray) -> int:
+    """CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
+    return crc32(ids.astype("<u4").tobytes())
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens, with a digest of its ids."""
-    pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", _crc32_of_ids("ids").alias("ids_crc32")))
+    pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), digest=_crc32_of_ids)
+    return pack_sequences(pieces.withColumnRenamed("digest", "ids_crc32"))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

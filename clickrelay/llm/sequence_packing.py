@@ -18,10 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrelay.llm.byte_bpe import SPLIT_PATTERN
 from clickrelay.llm.tables import written
 
 SEQUENCE_TOKENS = 2048
+#: Splits texts exactly as ``byte_bpe.SPLIT_PATTERN`` does, with less going back.
+FAST_SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Token ids that a task holds before it passes them on.
+CHUNK_TOKENS = 1 << 20
 #: A sequence with fewer free tokens than this counts as nearly full.
 NEARLY_FULL = 4
 #: Items that one task packs at once.
@@ -46,49 +49,46 @@ def read_tokenizer(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}, special
 
 
-def piece_udf(ranks: dict[bytes, int], special: dict[str, int], end_id: int, length: int) -> Callable:
-    """A column function from text to its pieces of at most ``length`` token ids, ``end_id`` last."""
-
-    @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids:array<int>>>")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        for texts in batches:
-            flat, starts, numbers, rows = [], [], [], [0]
-            for text in texts:
-                ids = tokens.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                flat.append(np.append(ids, np.uint32(end_id)))
-                count = -(-len(flat[-1]) // length)
-                cuts = len(flat[-1]) - length * np.arange(count - 1, -1, -1)
-                starts.append(np.concatenate([[0], cuts[:-1]]))
-                numbers.append(np.arange(count))
-                rows.append(rows[-1] + count)
-            if not len(texts):
-                yield pa.array([], pieces_type)
-                continue
-            start, sizes = np.concatenate(starts), np.array([len(ids) for ids in flat])
-            base = np.repeat(np.cumsum(sizes) - sizes, np.diff(rows))
-            ends = np.append((base + start)[1:], sizes.sum())
-            ids = pa.ListArray.from_arrays(pa.array(np.append(base + start, sizes.sum()), pa.int32()),
-                                           pa.array(np.concatenate(flat).astype(np.int32)))
-            yield pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(numbers), pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(ends - base - start, pa.int64()), ids], ["piece", "start", "length", "ids"]))
-
-    pieces_type = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.list_(pa.int32()))]))
-    return pieces
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = SEQUENCE_TOKENS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 digest: Callable[[np.ndarray], int] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's token ids and ``end_id``, in pieces of at most ``length``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before the piece),
-    ``length`` and ``ids``.  Only documents of more than ``length`` ids are cut;
-    their first piece may be shorter.  A null or empty text is ``end_id`` alone.
+    ``length`` and ``ids``, or instead of these ``digest``, a number made from them
+    where they are: the ids then never leave the task.  Only documents of more than
+    ``length`` ids are cut; their first piece may be shorter.  A null or empty text
+    is ``end_id`` alone.
     """
-    pieces = piece_udf(*read_tokenizer(tokenizer_path), end_id, length)
-    return (docs.select(F.col(id_col).alias("doc_id"), pieces(F.col(text_col)).alias("pieces"))
-            .select("doc_id", F.inline("pieces")))
+    ranks, special = read_tokenizer(tokenizer_path)
+    last, kind = ("digest", pa.int64()) if digest else ("ids", pa.list_(pa.int32()))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tiktoken.Encoding("documents", pat_str=FAST_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        for batch in batches:
+            rows, held = [], 0
+            for row, text in enumerate(batch["text"]):
+                ids = np.append(tokens.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(end_id))
+                ends = range((len(ids) - 1) % length + 1, len(ids) + 1, length)
+                for piece, end in enumerate(ends):
+                    start = max(0, end - length) if piece else 0
+                    own = ids[start:end]
+                    rows.append((row, piece, start, end - start, digest(own) if digest else own))
+                held += len(ids)
+                if held > CHUNK_TOKENS:
+                    yield table(batch["doc_id"], rows)
+                    rows, held = [], 0
+            if rows:
+                yield table(batch["doc_id"], rows)
+
+    def table(doc_ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+        row, piece, start, size, values = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [doc_ids.take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(values, kind)],
+            ["doc_id", "piece", "start", "length", last])
+
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return docs.mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, "
+                                f"{last} {'bigint' if digest else 'array<int>'}")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -172,6 +172,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     """
     clash = {"sequence_id", "offset"} & {c.lower() for c in pieces.columns}
     pieces = pieces.drop(*clash)
+    pieces = written(pieces, "token-pieces")                # a task that packs does not tokenise as well: half the memory
     items = pieces.select(F.col("length").cast("long").alias("size"), F.array(F.struct(*pieces.columns)).alias("members"))
     packed = written(_pack_tasks(items, capacity), "packed")
     done, tasks = [], packed.rdd.getNumPartitions()
