@@ -52,7 +52,7 @@ def index_autocreate(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row per created index with its document count, which is 0.
     """
     routes = load_routes(read_table(spark, tables_dir, "routes"), sink="documents")
-    store = DocumentStore(spark, new_run_dir(spark, "index_autocreate") + "/store")
+    store = DocumentStore(spark, new_run_dir(spark, "index_autocreate") + "/store", create_on_write=False)
     made = store.create_at_startup(routes)
     rows = [(r.route_id, r.target, name, r.document_type(), store.count(name))
             for r, name in made]

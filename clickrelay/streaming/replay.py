@@ -75,8 +75,7 @@ def replay_source(spark: SparkSession, tables_dir: str, origin: str = "2025-06-0
     source.withColumn(LABEL, day_index(F.col("timestamp"), origin)).write \
         .partitionBy(LABEL).parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
-    days = [r[LABEL] for r in staged.select(LABEL).distinct().orderBy(LABEL)
-            .limit(100_000).collect()]
+    days = [r[LABEL] for r in staged.select(LABEL).distinct().orderBy(LABEL).collect()]
     queue = ReplayQueue(spark, folders, staged.schema)
     out = folders.table("batches")
 

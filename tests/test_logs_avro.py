@@ -150,15 +150,15 @@ def test_avro_json_completeness(spark, text, complete):
 
 def test_typed_table_keeps_drifting_values(spark):
     # Made-up log lines whose latency drifts between integer, text and fraction.
-    values = ['{"level": "INFO", "latency_ms": 12}', '{"level": "warn", "latency_ms": "13"}',
-              '{"latency_ms": 1.5, "user": {"id": 1}}', "[1]", None]
+    values = ['{"level": "INFO", "latency_ms": 12, "it\'s": 7}', '{"level": "warn", "latency_ms": "13", "share": 2}',
+              '{"latency_ms": 1.5, "user": {"id": 1}, "share": 0.5}', "[1]", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
     table = json_logs.typed_table(df, keep=("offset",))
-    assert table.columns == ["offset", "latency_ms", "level", "user"]
-    got = {r["offset"]: r for r in table.select(
-        "offset", F.to_json("latency_ms").alias("l"), F.col("level").cast("string").alias("lv"))
-        .collect()}
+    assert table.dtypes == [("offset", "bigint"), ("it's", "bigint"), ("latency_ms", "string"),
+                            ("level", "string"), ("share", "double"), ("user", "variant")]
+    got = {r["offset"]: r for r in table.withColumn("user", F.to_json("user")).collect()}
     assert set(got) == {0, 1, 2}
-    assert (got[0]["l"], got[1]["l"], got[2]["l"]) == ("12", '"13"', "1.5")
-    assert got[2]["lv"] is None
+    assert [got[i]["latency_ms"] for i in range(3)] == ["12", "13", "1.5"]
+    assert [got[i]["share"] for i in range(3)] == [None, 2.0, 0.5]
+    assert (got[0]["it's"], got[2]["level"], got[2]["user"]) == (7, None, '{"id":1}')
     assert json_logs.inferred_schema(df).startswith("OBJECT<")
