@@ -105,6 +105,8 @@ def test_packing(docs, nothing):
     for r in docs.collect():
         assert sum((ids for _, ids in sorted(texts[r.doc_id])), []) == [*known.encode(r.text or "", add_special_tokens=False).ids, 0]
     assert len(sequences) <= -(-sum(r.length for r in rows) // 64) + 2
+    digests = {(r.doc_id, r.piece, r.start, r.length): r.digest for r in token_pieces(docs, path, length=64, digest=lambda ids: int(ids.sum())).collect()}
+    assert digests == {(r.doc_id, r.piece, r.start, r.length): sum(r.ids) for r in pieces.collect()}
     assert pack_sequences(token_pieces(nothing, path)).count() == 0
 
 
