@@ -8,6 +8,8 @@ stem is recognised by its parts.
 
 A document's raw value is the difference of its two log-likelihoods over its
 length.  Each different n-gram counts once, so a repeated word does not decide.
+Only n-grams with enough evidence have a weight.  How much is enough depends on
+the number of labels, so labelled documents that were not counted decide it.
 """
 
 from __future__ import annotations
@@ -19,22 +21,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
-from clickrelay.llm.calibration import logistic_fit
+from clickrelay.llm.calibration import logistic_fit, probability
 from clickrelay.llm.tables import written
 from clickrelay.llm.text_arrays import LOWER, Chunk, text_chunks
 
 #: Bytes in the longest n-gram; an n-gram is kept as one number.
 ORDER = 6
 DISCOUNT = 0.75
-#: Least log-likelihood ratio statistic by which an n-gram's two counts must differ from chance to have a weight.
-LEAST_EVIDENCE = 30.0
+#: Log-likelihood ratio statistics by which an n-gram's two counts may have to differ from chance to have a weight.
+EVIDENCE_CHOICES = (45.0, 30.0, 20.0, 15.0, 10.0, 7.0, 5.0, 3.0)
 #: Least difference of an n-gram's two log-probabilities; smaller ones tell topics and languages apart, not tone.
 LEAST_WEIGHT = 1.0
 #: The model keeps at most this many n-grams, those with the most evidence; others count as telling nothing.
 MODEL_NGRAMS = 1_000_000
-#: One in so many labelled documents, and at most ``CALIBRATION_SAMPLE``, turn values into probabilities; they are not counted.
+#: One in so many labelled documents, and at most ``CALIBRATION_SAMPLE``, choose the evidence and turn values into probabilities; they are not counted.
 CALIBRATION_PART = 6
 CALIBRATION_SAMPLE = 4_000
 
@@ -138,27 +140,37 @@ class ToxicityModel:
     intercept: float
 
 
-def raw_value(grams: np.ndarray, weights: np.ndarray) -> Callable[[Column], Column]:
-    """A column function from text to the length-normalised difference of its log-likelihoods; 0 for texts without letters."""
+def raw_values(grams: np.ndarray, weights: np.ndarray) -> Callable[[Column], Column]:
+    """A column function from text to the length-normalised differences of its log-likelihoods; 0 for texts without letters.
 
-    @F.arrow_udf(DoubleType())
+    There is one value for each row of ``weights``, which has a column per n-gram.
+    """
+
+    @F.arrow_udf(ArrayType(DoubleType()))
     def value(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            out = [np.zeros(0)]
+            out = [np.zeros((0, len(weights)))]
             for chunk in text_chunks(texts):
                 found, row = chunk_ngrams(chunk)
                 size = len(chunk.starts) - 1
                 if len(grams):
                     at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                    known = np.where(grams[at] == found, weights[at], 0)
-                    out.append(np.bincount(row, known, size) / np.maximum(np.bincount(row, minlength=size), 1))
+                    known = grams[at] == found
+                    sums = [np.bincount(row[known], own[at[known]], size) for own in weights]
+                    out.append(np.stack(sums, 1) / np.maximum(np.bincount(row, minlength=size), 1)[:, None])
                 else:
-                    out.append(np.zeros(size))
-            yield pa.array(np.concatenate(out), pa.float64())
+                    out.append(np.zeros((size, len(weights))))
+            values = np.concatenate(out)
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * len(weights), pa.int32()), pa.array(values.ravel(), pa.float64()))
 
     return value
 
 
+def _surprise(chances: np.ndarray, labels: np.ndarray) -> float:
+    """The negative log-likelihood of labels of 0 and 1 under the probabilities of a 1."""
+    return -float(np.log(np.maximum(np.where(labels == 1, chances, 1 - chances), 1e-12)).sum())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> ToxicityModel:
     """Fit both language models on all labelled documents but the calibration sample.
@@ -173,20 +185,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counted = known.join(F.broadcast(sample.select("labelled_id")), "labelled_id", "left_anti")
     counts = written(ngram_counts(texts.join(counted, F.col("id") == F.col("labelled_id")).select("text", "label")), "toxicity-counts")
-    model = (class_ratios(counts).filter((F.col("evidence") >= LEAST_EVIDENCE) & (F.abs("weight") >= LEAST_WEIGHT))
+    model = (class_ratios(counts).filter((F.col("evidence") >= min(EVIDENCE_CHOICES)) & (F.abs("weight") >= LEAST_WEIGHT))
              .orderBy(F.desc("evidence"), "gram").limit(MODEL_NGRAMS)
-             .select("gram", F.col("weight").cast("float")).toArrow().sort_by("gram"))
-    grams, weights = model["gram"].to_numpy(), model["weight"].to_numpy()
+             .select("gram", F.col("weight").cast("float"), "evidence").toArrow().sort_by("gram"))
+    grams, weights, evidence = (model[c].to_numpy() for c in ("gram", "weight", "evidence"))
+    choices = np.stack([np.where(evidence >= least, weights, 0) for least in EVIDENCE_CHOICES])
     held = (texts.join(F.broadcast(sample), F.col("id") == F.col("labelled_id"))
-            .select("label", raw_value(grams, weights)("text").alias("value")).toPandas())
-    return ToxicityModel(grams, weights, *logistic_fit(held["value"].to_numpy(float), held["label"].to_numpy(int)))
+            .select("label", raw_values(grams, choices)("text").alias("values")).toPandas())
+    labels, values = held["label"].to_numpy(int), np.array(held["values"].tolist(), float).reshape(len(held), len(choices))
+    fits = [logistic_fit(own, labels) for own in values.T]
+    best = int(np.argmin([_surprise(probability(own, *fit), labels) for own, fit in zip(values.T, fits, strict=True)]))
+    kept = evidence >= EVIDENCE_CHOICES[best]
+    return ToxicityModel(grams[kept], weights[kept], *fits[best])
 
 
 def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function from text to the probability that it is toxic; null counts as empty."""
-    value, slope, intercept = raw_value(model.grams, model.weights), model.slope, model.intercept
+    values, slope, intercept = raw_values(model.grams, model.weights[None]), model.slope, model.intercept
 
     def score(text: Column) -> Column:
-        return 1 / (1 + F.exp(-(value(text) * slope + intercept)))
+        return 1 / (1 + F.exp(-(values(text)[0] * slope + intercept)))
 
     return score

@@ -180,6 +180,16 @@ def test_classifiers_on_held_out_rows(labelled, docs):
     assert {r.s for r in docs.select(quality_score(*fit_quality(docs, none))(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_toxic_words_of_few_labelled_texts(spark):
+    # Made-up words: 27 pairs of a known word and a toxic one, each pair in about seven labelled texts.
+    pairs = [f"{before} {first}zzz" for before in ("alpha", "delta", "gamma") for first in "cfhjquvwy"]
+    rows = [(i, f"{prose(i, 30)} {pairs[i // 3 % 27]} {prose(i + 5000, 30)}" if i % 3 == 0 else prose(i, 62), int(i % 3 == 0)) for i in range(900)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity_score(fit_toxicity(texts, texts.filter("doc_id < 700")))
+    found = texts.filter("doc_id >= 700").select("toxic", (score(F.col("text")) >= 0.5).alias("found")).collect()
+    assert sum(r.found for r in found if r.toxic) >= 60 and sum(r.found for r in found if not r.toxic) <= 5
+
+
 def test_outliers(labelled, docs, nothing):
     found = labelled.select("doc_id", "quality").join(quality_outliers(labelled), "doc_id")
     assert found.filter("kept and not base_failed").count() == found.filter("quality = 1 and not base_failed").count()
