@@ -8,7 +8,8 @@ pages.  Branches of low importance are removed from each page.
 
 Where the markup itself names a part's role (``nav``, ``footer``, a class such as
 ``sidebar``), that role decides.  So pages of small sites, for which a tree
-proves little, lose their menus as well.
+proves little, lose their menus as well.  A name does not decide for a part that
+holds the article, or all of the page, and inside an article only plain names do.
 """
 
 from __future__ import annotations
@@ -37,16 +38,23 @@ _TOKEN = re.compile(
     r"""|<(script|style|noscript|template|textarea|select|svg|iframe|head|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"""|<[!?/][^>]*>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CONTAINERS = frozenset("article main section div nav aside header footer form ul ol dl table figure menu dialog details blockquote".split())
 _BLOCKS = _CONTAINERS | frozenset("body p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre hr address summary button option label".split())
 _ARTICLE = frozenset(("article", "main"))
-_NOT_CONTENT = frozenset(("nav", "aside", "footer", "form", "menu", "dialog"))
+_NOT_CONTENT = frozenset(("nav", "aside", "footer", "menu", "dialog"))
 #: Words in a class, id or role that name a part beside the article.
 _PART_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+_COMMENTS = frozenset(("comment", "comments"))
+#: Whole classes and roles that name a part beside the text inside an article too; ids there often repeat a heading.
+_PLAIN_NAMES = _COMMENTS | frozenset(
+    "ad ads advert adverts advertisement advertisements breadcrumb breadcrumbs nav navbar navigation newsletter pagination promo "
+    "share sharing sidebar social sponsored subscribe".split())
+#: Classes that tell what a container has, not what it is.
+_HAS = re.compile("(?:has|with|no|without)[-_]")
 
 
 class Block(NamedTuple):
@@ -62,14 +70,37 @@ class _Container(NamedTuple):
     tag: str
     path: tuple[str, ...]
     in_article: bool
-    named_part: bool
-
-
-def _opened(tag: str, attributes: str, parent: _Container) -> _Container:
-    names = sorted({w for value in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(value).lower())})
-    part = tag in _NOT_CONTENT or tag == "header" and not parent.in_article or tag not in _ARTICLE and not _PART_NAMES.isdisjoint(names)
-    part = part or tag == "article" and not {"comment", "comments"}.isdisjoint(names)
-    return _Container(tag, (*parent.path, ".".join([tag, *names])), parent.in_article or tag in _ARTICLE, parent.named_part or part)
+    #: Its tag, or that of a container around it, is for parts beside the article.
+    beside: bool
+    #: Places in the page of the containers, from the outermost to itself, whose names say so.
+    named: tuple[int, ...]
+
+
+def _opened(tag: str, attributes: str, parent: _Container, place: int) -> _Container:
+    words = [(kind.lower(), word) for kind, *value in _NAMES.findall(attributes) for word in "".join(value).lower().split()]
+    names = sorted({w for _, word in words for w in re.findall("[a-z]+", word)})
+    beside = tag in _NOT_CONTENT or tag == "header" and not parent.in_article or tag == "article" and not _COMMENTS.isdisjoint(names)
+    if tag in _ARTICLE:
+        named = False
+    elif parent.in_article:
+        named = any(word in (_COMMENTS if kind == "id" else _PLAIN_NAMES) for kind, word in words)
+    else:
+        named = tag == "form" or any(not _PART_NAMES.isdisjoint(re.findall("[a-z]+", word)) for _, word in words if not _HAS.match(word))
+    return _Container(tag, (*parent.path, ".".join([tag, *names])), parent.in_article or tag in _ARTICLE, parent.beside or beside,
+                      (*parent.named, place) if named else parent.named)
+
+
+def _judged(found: list[tuple[_Container, str]]) -> list[Block]:
+    """Blocks from texts and their containers.
+
+    If all of the article, or of a page without one, stands in containers with the
+    name of a part, those around its least enclosed blocks are no such parts.
+    """
+    content = [c for c, _ in found if not c.beside]
+    content = [c for c in content if c.in_article] or content
+    least = min((len(c.named) for c in content), default=0)
+    around = {place for c in content if len(c.named) == least for place in c.named}
+    return [Block(c.path, c.in_article, c.beside or not around.issuperset(c.named), text) for c, text in found]
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -77,15 +108,15 @@ def page_blocks(html: str) -> list[Block]:
 
     Tags that are never closed end with their container, and stray end tags are ignored.
     """
-    stack = [_Container("", (), False, False)]
-    blocks: list[Block] = []
+    stack = [_Container("", (), False, False, ())]
+    found: list[tuple[_Container, str]] = []
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(Block(*stack[-1][1:], text))
+            found.append((stack[-1], text))
 
     last = 0
     for token in _TOKEN.finditer(html):
@@ -101,13 +132,13 @@ def page_blocks(html: str) -> list[Block]:
         if tag in _CONTAINERS:
             if not closing:
                 if not attributes.endswith("/"):
-                    stack.append(_opened(tag, attributes, stack[-1]))
+                    stack.append(_opened(tag, attributes, stack[-1], token.start()))
             elif any(c.tag == tag for c in stack):
                 while stack.pop().tag != tag:
                     pass
     parts.append(html[last:])
     end_block()
-    return blocks
+    return _judged(found)
 
 
 def _nodes(pages: DataFrame) -> DataFrame:

@@ -205,3 +205,14 @@ def test_page_text(spark):
     assert found[3] == "T3 & more\nOwn text 3 here\nSecond 3"
     assert found[98] == "" and found[99] == "ab <c"
     assert main_text("<article>Kept<section class='comments'>Not</section></article><div>Beside</div>", frozenset()) == "Kept"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div class='site has-sidebar'><article>Kept</article><div class='sidebar'><article>Teaser</article></div></div>", "Kept"),
+    ("<div class='page-menu'><nav>Home</nav><main>Kept</main></div>", "Kept"),
+    ("<form><nav>Home</nav><p>Kept</p></form>", "Kept"),
+    ("<article><div class='post-header'><h1>Title</h1></div><section id='related-work'>Kept</section><div class='ad'>Buy</div></article>", "Title\nKept"),
+    ("<div class='sidebar'>Beside</div><form>Search</form><p>Kept</p>", "Kept"),
+])
+def test_names_of_parts_do_not_hide_the_article(html, text):
+    assert main_text(html, frozenset()) == text
