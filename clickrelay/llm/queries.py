@@ -7,8 +7,10 @@ from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
@@ -57,20 +59,23 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def _crc32_of_ids(ids: np.ndarray) -> int:
-    """CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
-    return crc32(ids.astype("<u4").tobytes())
+@F.arrow_udf(LongType())
+def _crc32_of_ids(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each row's token ids as little-endian unsigned 32-bit numbers."""
+    data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+    ends = np.cumsum(ids.value_lengths().to_numpy(), dtype=np.int64) * 4
+    return pa.array([crc32(data[start:end]) for start, end in zip([0, *ends[:-1]], ends, strict=True)] if len(ids) else [], pa.int64())
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of every document in training sequences of 2048 tokens, with a digest of its ids."""
-    pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), digest=_crc32_of_ids)
-    return pack_sequences(pieces.withColumnRenamed("digest", "ids_crc32"))
+    """The token ids of every piece of every document and its place in training sequences of 2048 tokens."""
+    return pack_sequences(token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packed_documents(_table(spark, tables_dir, "documents"))
+    """All documents packed into training sequences, with a digest of each piece's ids."""
+    return packed_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", _crc32_of_ids("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

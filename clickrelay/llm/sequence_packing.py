@@ -165,15 +165,18 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     """``pieces`` with the ``sequence_id`` and ``offset`` of each, in few sequences of at most ``capacity`` tokens.
 
     ``pieces`` needs a column ``length`` (1 to ``capacity``); all other columns
-    are kept.  A sequence's pieces follow each other without gaps from offset 0.
+    are kept, and only keys and lengths are packed.  A sequence's pieces follow each
+    other without gaps from offset 0.
 
     Rounds end when one task has seen all leftovers, or when several tasks can
     no longer merge any: then the leftovers do not fit together.
     """
     clash = {"sequence_id", "offset"} & {c.lower() for c in pieces.columns}
     pieces = pieces.drop(*clash)
-    pieces = written(pieces, "token-pieces")                # a task that packs does not tokenise as well: half the memory
-    items = pieces.select(F.col("length").cast("long").alias("size"), F.array(F.struct(*pieces.columns)).alias("members"))
+    # Written once, so that the keys stay and a task that packs does not tokenise as well.
+    pieces = written(pieces.select(F.monotonically_increasing_id().alias("key"), F.struct(*pieces.columns).alias("piece")), "token-pieces")
+    length = F.col("piece.length").cast("long")
+    items = pieces.select(length.alias("size"), F.array(F.struct("key", length.alias("length"))).alias("members"))
     packed = written(_pack_tasks(items, capacity), "packed")
     done, tasks = [], packed.rdd.getNumPartitions()
     while True:
@@ -187,5 +190,5 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
         packed = written(_pack_tasks(left.coalesce(fewer), capacity), "packed")
         tasks = 0 if fewer == 1 or fewer >= tasks and packed.count() > 0.99 * count else fewer
     bins = reduce(DataFrame.union, done)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema), "sequence_id bigint", "offset bigint"])
-    return bins.select("members").mapInArrow(_numbered("members"), schema)
+    places = bins.select("members").mapInArrow(_numbered("members"), "key bigint, length bigint, sequence_id bigint, offset bigint")
+    return pieces.join(places.drop("length"), "key").select("piece.*", "sequence_id", "offset")

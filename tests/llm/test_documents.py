@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from clickrelay.llm.components import connected_components
 from clickrelay.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from clickrelay.llm.outliers import quality_outliers
 from clickrelay.llm.page_text import extract_text, main_text
+from clickrelay.llm.queries import document_sequences, packed_documents
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.repeated_passages import remove_repeated
 from clickrelay.llm.secret_scan import SecretRule, find_secrets, redact_secrets, trigram_query
@@ -110,6 +112,20 @@ def test_packing(docs, nothing):
     assert pack_sequences(token_pieces(nothing, path)).count() == 0
 
 
+def test_packed_documents_hold_their_tokens(docs):
+    twice = docs.union(docs.filter("doc_id = 10"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = packed_documents(twice).collect()
+    assert all(len(r.ids) == r.length for r in rows)
+    assert sorted((r.doc_id, r.piece, r.ids) for r in rows) == sorted((r.doc_id, r.piece, r.ids) for r in token_pieces(twice, path).collect())
+
+
+def test_digests_of_packed_documents(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {(r.doc_id, r.piece): r.ids_crc32 for r in document_sequences(docs.sparkSession, str(tmp_path)).collect()}
+    assert found == {(r.doc_id, r.piece): crc32(np.array(r.ids, "<u4").tobytes()) for r in packed_documents(docs).collect()}
+
+
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_best_fit_never_overfills(sizes):
     assert max(Counter(np.repeat(best_fit(np.array(sizes, int), 20), sizes).tolist()).values(), default=0) <= 20
