@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
+from clickrelay.llm.lexical_search import ranked_documents
 from clickrelay.llm.outliers import quality_outliers
 from clickrelay.llm.page_text import extract_text
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
@@ -130,3 +131,8 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
