@@ -17,6 +17,7 @@ from clickrelay.llm.exact_dedup import exact_duplicates
 from clickrelay.llm.lexical_search import ranked_documents
 from clickrelay.llm.outliers import quality_outliers
 from clickrelay.llm.page_text import extract_text
+from clickrelay.llm.pitman_yor import fit_language_model, score_texts
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.repeated_passages import remove_repeated
 from clickrelay.llm.secret_scan import find_secrets
@@ -136,3 +137,13 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a language model of six sevenths of the ids."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _share("doc_id", 7) == 2
+    model = fit_language_model(docs.filter(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
