@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickrelay.functions.index_names import index_name, parse_suffix
 from clickrelay.operators import json_logs as ops
+from clickrelay.operators.documents import coordinate_id
 from clickrelay.operators.routing import load_routes
 from clickrelay.session import new_run_dir
 from clickrelay.sinks.documents import DocumentStore
@@ -34,16 +35,13 @@ def json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dated_index(spark: SparkSession, tables_dir: str, target: str = "logs",
                 suffix: str | None = "_{yyyy-MM-dd}") -> DataFrame:
-    """Each distinct log envelope with the dated index it is sent to."""
+    """Log messages written to dated indexes: each distinct envelope with the index that holds it."""
     parse_suffix(suffix)
-    envelopes = log_messages(spark, tables_dir, (*COORDINATES, "timestamp"))
-    return envelopes.select(*COORDINATES,
-                            index_name(target, suffix, F.col("timestamp")).alias("index"))
-
-
-def write_dated(df: DataFrame, path: str) -> None:
-    """Write records into one folder per index name."""
-    df.write.mode("append").partitionBy("index").parquet(path)
+    messages = read_table(spark, tables_dir, LOG_TABLE)
+    store = DocumentStore(spark, new_run_dir(spark, "dated_index") + "/store",
+                          columns="id string, topic string, partition int, offset bigint, value string")
+    store.write(messages.select(index_name(target, suffix, F.col("timestamp")).alias("index"), coordinate_id().alias("id"), *COORDINATES, "value"))
+    return store.read().select(*COORDINATES, "index")
 
 
 def index_autocreate(spark: SparkSession, tables_dir: str) -> DataFrame:

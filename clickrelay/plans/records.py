@@ -14,6 +14,8 @@ from clickrelay.functions import cells as enc
 from clickrelay.operators import cells as cell_ops
 from clickrelay.operators import documents as doc_ops
 from clickrelay.operators import routing as rt
+from clickrelay.session import new_run_dir
+from clickrelay.sinks.documents import DocumentStore
 from clickrelay.sources.envelopes import ENVELOPE_COLUMNS, distinct_envelopes, read_table
 
 DEVICE_TABLE = "device_records"
@@ -172,10 +174,17 @@ def _payload_columns(recs: DataFrame) -> list:
     return [F.col(f"value.{f.name}").alias(f.name) for f in schema.fields]
 
 
+def _stored(spark: SparkSession, job: str, docs: DataFrame) -> DataFrame:
+    """Documents after a round trip through a new document store."""
+    store = DocumentStore(spark, new_run_dir(spark, job) + "/store")
+    store.write(docs)
+    return store.read()
+
+
 def index_append(spark: SparkSession, tables_dir: str, index: str = "devices") -> DataFrame:
-    """devices records appended as documents with coordinate ids."""
+    """devices records appended to an index, with coordinate ids; returns what the index holds."""
     recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
-    return doc_ops.append_documents(recs, index, index, _payload_columns(recs)).distinct()
+    return _stored(spark, "index_append", doc_ops.append_documents(recs, index, index, _payload_columns(recs)))
 
 
 def index_upsert(spark: SparkSession, tables_dir: str, key_fields: tuple[str, ...] = ("user_id",),
@@ -194,12 +203,12 @@ def index_upsert(spark: SparkSession, tables_dir: str, key_fields: tuple[str, ..
 
 def map_documents(spark: SparkSession, tables_dir: str, index: str = "demo",
                   doc_type: str = "docs") -> DataFrame:
-    """Device and profile payloads, which share no field, as one document dataset."""
+    """Device and profile payloads, which share no field, in one index; returns what the index holds."""
     parts = []
     for table in (DEVICE_TABLE, PROFILE_TABLE):
         recs = records(spark, tables_dir, table, dedup=False)
         parts.append(doc_ops.append_documents(recs, index, doc_type, _payload_columns(recs)))
-    return parts[0].unionByName(parts[1]).distinct()
+    return _stored(spark, "map_documents", parts[0].unionByName(parts[1]))
 
 
 # DuckDB statements over views named after the tables.  Binary values are

@@ -119,10 +119,14 @@ def test_index_creation_rules(spark, tmp_path):
     docs = spark.createDataFrame([("other", "other", "1", "{}")],
                                  "index string, doc_type string, id string, source string")
     with pytest.raises(MissingIndexError):
-        store.append(docs, plain)
+        store.write(docs)
     store.create("other")
-    store.append(docs, plain)
-    assert store.count("other") == 1
+    for _ in range(2):                                      # a replayed batch replaces itself
+        store.write(docs, 3, "job")
+    assert store.documents.read().count() == store.count("other") == 1
+    open_store = DocumentStore(spark, str(tmp_path / "open"), file_format="json")
+    open_store.write(docs)
+    assert same(open_store.read(), docs)
 
 
 def test_strict_routing_fails_on_unrouted_topics(spark, sf001):
