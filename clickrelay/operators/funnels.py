@@ -11,7 +11,7 @@ order, if ``k`` is below the number of steps and the page starts with step
 entered) when ``k`` is 0, 2 (completed) when ``k`` equals the number of steps,
 and 1 (entered) otherwise.  An empty flow gives 0.
 
-Statuses are computed by a distributed greedy walk (``goal_progress``) that
+Statuses are computed by a distributed greedy walk (``goal_walk``) that
 never gathers a session's pages into one array.  ``funnel_status`` states the
 same rule over an already ordered page array, for callers that hold one.
 """
@@ -23,6 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrelay.operators.ordered import carried
+from clickrelay.session import new_run_dir
+
 NOT_ENTERED, ENTERED, COMPLETED = 0, 1, 2
 
 
@@ -70,51 +73,50 @@ def session_statuses(views: DataFrame, flow: Sequence[str]) -> DataFrame:
     return all_goal_statuses(views, [("flow", list(flow))]).select("sessionid", "status")
 
 
-def _goals_matching(url: Column, steps: Sequence[tuple[str, str]]) -> Column:
-    """Array of the goal ids whose step (given per goal) ``url`` starts with."""
-    hits = [F.when(url.startswith(step), F.lit(goal_id)) for goal_id, step in steps]
-    return F.filter(F.array(*hits), lambda g: g.isNotNull())
-
-
-def _walk(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> list[DataFrame]:
-    """Per round ``k`` (from 1), the ``sessionid, goal_id, pos`` of step ``k``'s page.
+def _matched_steps(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Each view with every ``(goal_id, step)`` whose prefix its page starts with; ``pos`` is its place in the session.
 
-    Round ``k`` finds, per (session, goal), the first page after the page of
-    step ``k - 1`` that starts with step ``k``: candidate pages are tagged with
-    the goals whose ``k``-th step they match (literal expressions, no join),
-    joined with the previous round's positions on (session, goal) and reduced
-    with ``min``.  No session's pages are ever gathered in one place, so a
-    session of any size is spread over tasks; the number of rounds is the
-    longest flow.  Copies of a view have the same position and do not change
-    a minimum.  ``pos`` is ``struct(timestamp, view_id)``.
+    The table is written once, so the views are read once however long the flows are.
     """
     url = F.col("pageurl")
-    usable = views.where(url.isNotNull() & F.col("timestamp").isNotNull()).select(
-        "sessionid", F.struct("timestamp", "view_id").alias("pos"), "pageurl")
-    longest = max((len(f) for _, f in goals), default=0)
-    rounds: list[DataFrame] = []
-    for k in range(1, longest + 1):
-        steps = [(g, f[k - 1]) for g, f in goals if len(f) >= k]
-        tagged = usable.select("sessionid", "pos",
-                               F.explode(_goals_matching(url, steps)).alias("goal_id"))
-        if rounds:
-            tagged = (tagged.join(rounds[-1].withColumnRenamed("pos", "_after"),
-                                  ["sessionid", "goal_id"])
-                      .where(F.col("pos") > F.col("_after")).drop("_after"))
-        rounds.append(tagged.groupBy("sessionid", "goal_id").agg(F.min("pos").alias("pos")))
-    return rounds
+    steps = F.array(*[F.when(url.startswith(step), F.struct(F.lit(g).alias("goal_id"), F.lit(i).alias("step")))
+                      for g, flow in goals for i, step in enumerate(flow, 1)])
+    matched = views.where(url.isNotNull() & F.col("timestamp").isNotNull()).select(
+        "sessionid", F.struct("timestamp", "view_id").alias("pos"), F.inline(F.filter(steps, lambda s: s.isNotNull())))
+    path = new_run_dir(views.sparkSession, "funnel_steps")
+    matched.write.parquet(path)
+    return views.sparkSession.read.schema(matched.schema).parquet(path)
+
+
+def goal_walk(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """How far each session gets in each goal that it enters: ``sessionid, goal_id, k, entered, pos``.
+
+    Step ``k`` is the last one reached, ``entered`` and ``pos`` are the places of the
+    first and the last step's page.  Each round looks for the first page after
+    ``pos`` that starts with the next step, so no session's pages are ever gathered
+    in one place; the number of rounds is the longest flow.  Copies of a view have the
+    same place and do not change a minimum.
+    """
+    longest = max((len(flow) for _, flow in goals), default=0)
+    if not longest:
+        place = "struct<timestamp: bigint, view_id: bigint>"
+        return views.sparkSession.createDataFrame([], f"sessionid string, goal_id string, k int, entered {place}, pos {place}")
+    matched = _matched_steps(views, goals)
+    walk = (matched.where("step = 1").groupBy("sessionid", "goal_id").agg(F.min("pos").alias("pos"))
+            .select("sessionid", "goal_id", F.lit(1).alias("k"), F.col("pos").alias("entered"), "pos"))
+    for k in range(2, longest + 1):
+        pages = matched.where(F.col("step") == k).select(F.col("sessionid").alias("_session"), F.col("goal_id").alias("_goal"), F.col("pos").alias("_next"))
+        later = ((F.col("sessionid") == F.col("_session")) & (F.col("goal_id") == F.col("_goal")) & (F.col("k") == k - 1) & (F.col("_next") > F.col("pos")))
+        found = F.min("_next")
+        walk = (walk.join(pages, later, "left").groupBy("sessionid", "goal_id", "k", "entered", "pos").agg(found.alias("_next"))
+                .select("sessionid", "goal_id", F.when(F.col("_next").isNull(), F.col("k")).otherwise(k).alias("k"), "entered",
+                        F.coalesce("_next", "pos").alias("pos")))
+    return walk
 
 
 def goal_progress(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """``sessionid, goal_id, k``: the number of steps the greedy walk reaches (k >= 1)."""
-    rounds = _walk(views, goals)
-    if not rounds:
-        return views.sparkSession.createDataFrame([], "sessionid string, goal_id string, k int")
-    reached = None
-    for k, r in enumerate(rounds, start=1):
-        rows = r.select("sessionid", "goal_id", F.lit(k).alias("k"))
-        reached = rows if reached is None else reached.unionByName(rows)
-    return reached.groupBy("sessionid", "goal_id").agg(F.max("k").alias("k"))
+    return goal_walk(views, goals).select("sessionid", "goal_id", "k")
 
 
 def completion_times(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]
@@ -124,23 +126,48 @@ def completion_times(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]
     The entering page is the walk's first step and the completing page its
     last, so ``duration_ms`` is how long the visitor took through the funnel.
     """
-    rounds = _walk(views, goals)
-    out = None
-    lengths = sorted({len(f) for _, f in goals if f})
-    for n in lengths:
-        ids = [g for g, f in goals if len(f) == n]
-        first = rounds[0].where(F.col("goal_id").isin(ids)).select(
-            "sessionid", "goal_id", F.col("pos.timestamp").alias("entered_ms"))
-        last = rounds[n - 1].where(F.col("goal_id").isin(ids)).select(
-            "sessionid", "goal_id", F.col("pos.timestamp").alias("completed_ms"))
-        part = first.join(last, ["sessionid", "goal_id"])
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return views.sparkSession.createDataFrame(
-            [], "sessionid string, goal_id string, entered_ms bigint, completed_ms bigint, "
-                "duration_ms bigint")
-    return out.select("sessionid", "goal_id", "entered_ms", "completed_ms",
-                      (F.col("completed_ms") - F.col("entered_ms")).alias("duration_ms"))
+    lengths = _goal_lengths(goals)
+    entered, completed = F.col("entered.timestamp"), F.col("pos.timestamp")
+    return goal_walk(views, goals).where(F.element_at(lengths, F.col("goal_id")) == F.col("k")).select(
+        "sessionid", "goal_id", entered.alias("entered_ms"), completed.alias("completed_ms"), (completed - entered).alias("duration_ms"))
+
+
+def _goal_lengths(goals: Sequence[tuple[str, Sequence[str]]]) -> Column:
+    """Literal map from goal id to its number of steps."""
+    return F.create_map(*[F.lit(x) for g, flow in goals for x in (g, len(flow))]).cast("map<string,int>")
+
+
+def funnels_by_group(walk: DataFrame, groups: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Sessions not entered, entered and completed, per goal and ``group``.
+
+    ``groups`` has a row for each ``group`` of each session; a session may have
+    several.  Only sessions that enter a goal are joined; the others follow from each
+    group's number of sessions.
+    """
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("sessions"))
+    done = F.col("k") == F.element_at(_goal_lengths(goals), F.col("goal_id"))
+    reached = (walk.join(groups, "sessionid").groupBy("goal_id", "group")
+               .agg(F.count_if(~done).alias("entered"), F.count_if(done).alias("completed"))
+               .select(F.col("goal_id").alias("_goal"), F.col("group").alias("_group"), "entered", "completed"))
+    every = sizes.select("group", "sessions", F.explode(F.array(*[F.lit(g) for g, _ in goals]).cast("array<string>")).alias("goal_id"))
+    joined = every.join(reached, (F.col("goal_id") == F.col("_goal")) & F.col("group").eqNullSafe(F.col("_group")), "left")
+    entered, completed = (F.coalesce(c, F.lit(0).cast("long")) for c in ("entered", "completed"))
+    return joined.select("goal_id", "group", (F.col("sessions") - entered - completed).alias("not_entered"), entered.alias("entered"),
+                         completed.alias("completed"))
+
+
+def page_transitions(views: DataFrame) -> DataFrame:
+    """How often one page follows another within a session, and in how many sessions.
+
+    A page is its url without the query.  The previous page is carried along the
+    order of views (see ``carried``), so a session may have any number of views.
+    """
+    usable = views.where(F.col("pageurl").isNotNull() & F.col("timestamp").isNotNull())
+    page = F.substring_index("pageurl", "?", 1)
+    ordered = usable.select("sessionid", "timestamp", "view_id", page.alias("to_page"), page.alias("from_page")).distinct()
+    steps = carried(ordered, ("sessionid",), ("timestamp", "view_id"), ("from_page",), current=False).where("from_page IS NOT NULL")
+    return (steps.groupBy("from_page", "to_page", "sessionid").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("sessions")))
 
 
 def all_goal_statuses(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]

@@ -8,10 +8,13 @@ columns instead of the raw JSON text (which may hold multi-KB extra fields).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrelay.operators import clicks as ops
+from clickrelay.operators import visits
 from clickrelay.functions.times import floor_time, utc_date
 from clickrelay.sources.envelopes import distinct_envelopes, read_table
 
@@ -75,6 +78,25 @@ def click_stat_upsert(spark: SparkSession, tables_dir: str, seconds: int = 5) ->
                         F.col("window_start").alias("batch_start"))
 
 
+def click_visits(spark: SparkSession, tables_dir: str, pause_s: int = 30 * 60) -> DataFrame:
+    """Each user's visits, parted by pauses of more than 30 minutes, with their length and clicks."""
+    return visits.click_visits(valid_clicks(spark, tables_dir), pause_s)
+
+
+def click_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that come back, by the day of their first click and the days since."""
+    return visits.click_retention(parsed_clicks(spark, tables_dir, keep=()))
+
+
+#: Watermark delays to compare, in seconds.
+DELAYS_S = (0, 60, 600, 3600, 10800)
+
+
+def watermark_delay_report(spark: SparkSession, tables_dir: str, delays_s: Sequence[int] = DELAYS_S) -> DataFrame:
+    """Clicks and users that a stream would lose at each watermark delay."""
+    return visits.watermark_delays(valid_clicks(spark, tables_dir, ("partition", "offset", "timestamp")), delays_s)
+
+
 def topic_publish(spark: SparkSession, tables_dir: str, topic: str = ops.CLICK_TOPIC
                   ) -> DataFrame:
     """Valid click events serialised back as keyless click messages."""
@@ -214,3 +236,28 @@ JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM click_messages
 WHERE c.reason IS NOT NULL
 GROUP BY 1, 2
 """
+
+CLICK_VISITS_SQL = f"""
+WITH v AS (SELECT uid, et, click_count FROM ({CLASSIFIED_CLICKS_SQL}) WHERE reason IS NULL),
+b AS (SELECT *, coalesce(et - lag(et) OVER (PARTITION BY uid ORDER BY et) > 1800000, true) AS begins FROM v),
+n AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY uid ORDER BY et) AS visit FROM b)
+SELECT uid, min(et) AS visit_start, max(et) AS visit_end, count(*) AS events, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM n GROUP BY uid, visit
+"""
+
+CLICK_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT uid, et // 86400000 AS day FROM ({CLASSIFIED_CLICKS_SQL}) WHERE reason IS NULL),
+c AS (SELECT *, min(day) OVER (PARTITION BY uid) AS first FROM d)
+SELECT DATE '1970-01-01' + CAST(first AS INTEGER) AS cohort_day, CAST(day - first AS INTEGER) AS day_number, count(*) AS users
+FROM c GROUP BY first, day
+"""
+
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH v AS (SELECT c.*, m."timestamp" FROM ({CLASSIFIED_CLICKS_SQL}) c
+           JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM click_messages WHERE topic = 'user_events') m USING ("partition", "offset")
+           WHERE reason IS NULL),
+o AS (SELECT *, max(et) OVER (ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - et AS behind FROM v)
+SELECT delay, (SELECT count(*) FROM v) AS events, count(behind) AS late_events, CAST(coalesce(sum(click_count) FILTER (WHERE behind IS NOT NULL), 0) AS BIGINT) AS late_clicks,
+       count(DISTINCT uid) FILTER (WHERE behind IS NOT NULL) AS late_users
+FROM (SELECT unnest([0, 60, 600, 3600, 10800]) AS delay) LEFT JOIN o ON behind > delay * 1000 GROUP BY delay
+"""

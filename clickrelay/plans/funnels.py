@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrelay.functions.json_text import parse_json
 from clickrelay.operators import funnels as ops
+from clickrelay.operators.clicks import parse_clicks
+from clickrelay.plans.clicks import CLASSIFIED_CLICKS_SQL
 from clickrelay.sources.envelopes import read_table
 from clickrelay.sources.field_spec import PAGE_VIEW_SPEC, FieldSpec, apply_field_spec
 from clickrelay.sources.goals import goal_catalog as build_catalog
@@ -76,6 +79,33 @@ def funnel_drop_off(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.drop_off(views, goals)
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors go from one page to the next within a session."""
+    return ops.page_transitions(page_views(spark, tables_dir).select(*VIEW_COLUMNS))
+
+
+SESSION_CLICK_TOPIC = "user_events_web"
+
+
+def session_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page-view session with each platform (``group``) that its valid clicks name, or null if none does."""
+    messages = read_table(spark, tables_dir, "session_clicks").where(F.col("topic") == SESSION_CLICK_TOPIC)
+    named = F.variant_get(parse_json(F.col("value")), "$.sessionid", "variant")
+    messages = messages.select(F.when(F.schema_of_variant(named) == "STRING", F.try_variant_get(named, "$", "string")).alias("_session"), "value")
+    platforms = (parse_clicks(messages, keep=("_session",), on_error="drop").where("_session IS NOT NULL AND os_type IS NOT NULL")
+                 .select("_session", F.col("os_type").alias("group")).distinct())
+    sessions = page_views(spark, tables_dir).select("sessionid").distinct()
+    return sessions.join(platforms, F.col("sessionid") == F.col("_session"), "left").select("sessionid", "group")
+
+
+def os_type_funnels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions not entered, entered and completed for every goal, by the platforms of the session's clicks."""
+    goals = load_goals(goal_catalog(spark, tables_dir))
+    walk = ops.goal_progress(page_views(spark, tables_dir).select(*VIEW_COLUMNS), goals)
+    counts = ops.funnels_by_group(walk, session_platforms(spark, tables_dir), goals)
+    return counts.select("goal_id", F.col("group").alias("os_type"), "not_entered", "entered", "completed")
+
+
 # The page-view spec plus a derived number of seconds on the page.
 VISIT_SECONDS = FieldSpec("visit_seconds", "visittime", "Long")
 
@@ -162,3 +192,20 @@ SELECT sessionid, "timestamp", userid, pageurl, visittime, referrer,
          AS visit_seconds
 FROM page_views
 """
+
+PAGE_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT view_id, sessionid, "timestamp", pageurl FROM page_views WHERE pageurl IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT sessionid, split_part(pageurl, '?', 1) AS to_page,
+             lag(split_part(pageurl, '?', 1)) OVER (PARTITION BY sessionid ORDER BY "timestamp", view_id) AS from_page FROM v)
+SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT sessionid) AS sessions
+FROM p WHERE from_page IS NOT NULL GROUP BY from_page, to_page
+"""
+
+_SESSION_CLICKS = CLASSIFIED_CLICKS_SQL.replace("click_messages WHERE topic = 'user_events'", f"session_clicks WHERE topic = '{SESSION_CLICK_TOPIC}'")
+OS_TYPE_FUNNELS_SQL = f"""
+WITH c AS (SELECT DISTINCT json_extract_string(TRY_CAST(value AS JSON), '$.sessionid') AS sessionid, os_type FROM ({_SESSION_CLICKS})
+           WHERE reason IS NULL AND os_type IS NOT NULL AND json_type(TRY_CAST(value AS JSON), '$.sessionid') = 'VARCHAR')
+SELECT goal_id, os_type, count(*) FILTER (WHERE status = 0) AS not_entered, count(*) FILTER (WHERE status = 1) AS entered,
+       count(*) FILTER (WHERE status = 2) AS completed
+FROM ({ALL_GOAL_STATUSES_SQL}) LEFT JOIN c USING (sessionid) GROUP BY goal_id, os_type
+"""

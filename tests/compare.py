@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("click_messages", "text_messages", "log_messages", "device_records",
-          "profile_updates", "avro_messages", "page_views", "goals", "routes")
+          "profile_updates", "avro_messages", "page_views", "session_clicks", "goals", "routes")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
