@@ -33,6 +33,13 @@ def json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.json_field_types(log_messages(spark, tables_dir).select("value"))
 
 
+def inferred_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logs as a typed table with a column per field, written to a new folder and returned value by value."""
+    path = new_run_dir(spark, "inferred_log_table") + "/logs"
+    ops.typed_table(log_messages(spark, tables_dir), COORDINATES).write.parquet(path)
+    return ops.field_values(spark.read.parquet(path), COORDINATES)
+
+
 def dated_index(spark: SparkSession, tables_dir: str, target: str = "logs",
                 suffix: str | None = "_{yyyy-MM-dd}") -> DataFrame:
     """Log messages written to dated indexes: each distinct envelope with the index that holds it."""

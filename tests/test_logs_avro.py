@@ -162,3 +162,40 @@ def test_typed_table_keeps_drifting_values(spark):
     assert [got[i]["share"] for i in range(3)] == [None, 2.0, 0.5]
     assert (got[0]["it's"], got[2]["level"], got[2]["user"]) == (7, None, '{"id":1}')
     assert json_logs.inferred_schema(df).startswith("OBJECT<")
+
+
+@pytest.mark.parametrize("number", ["1e5", "1.10", "-0", "-0.0", "0.12345678901234567890123456789", "12345678901234567890123", "257.0", "3", "1E-2"])
+def test_numbers_keep_their_text(spark, number):
+    value = f'{{"n": {number}, "s": "a \\"1.10\\" \\\\", "text": "{number}", "list": [1.5, "x"], "none": null, "{number}": true}}'
+    row = json_logs.json_to_map(spark.createDataFrame([(0, 0, value)], "partition int, offset long, value string")).first()
+    fields = dict(row.fields)
+    assert json.loads(fields.pop("list")) == [1.5, "x"]
+    assert fields == {"n": number, "s": 'a "1.10" \\', "text": number, "none": None, number: "true"}
+
+
+def test_inferred_log_table(spark, tables):
+    got = {(r.topic, r.partition, r.offset, r.field): (r.type, json.loads(r.value)) for r in logs.inferred_log_table(spark, tables).collect()}
+    types = {r.field: r.type for r in logs.json_infer(spark, tables).collect()}
+    want = {}
+    for r in logs.log_messages(spark, tables).collect():
+        try:
+            body = json.loads(r.value)
+        except (TypeError, ValueError):
+            continue
+        for field, value in (body.items() if isinstance(body, dict) else ()):
+            if value is not None:
+                text = types[field] == "string" and not isinstance(value, str)
+                want[r.topic, r.partition, r.offset, field] = (types[field], json.dumps(value) if text else value)
+    assert got == want
+
+
+def test_typed_table_takes_any_field(spark):
+    """Made-up messages with odd names and large numbers."""
+    rows = ['{"a": 1, "A": "x", "offset": 2.5, "": true, "b.c`d": [1, {"e": null}], "big": 123456789012345678901}',
+            '{"a": null, "big": -1, "huge": ' + "9" * 50 + ", \"wide\": {}}", "[1]", None, "{", "{}"]
+    messages = spark.createDataFrame(list(enumerate(rows)), "offset long, value string")
+    table = json_logs.typed_table(messages, ("offset",))
+    assert len({name.lower() for name in table.columns}) == len(table.columns) == 9
+    got = {(r.offset, r.field): json.loads(r.value) for r in json_logs.field_values(table, ("offset",)).collect()}
+    assert got == {(i, k): v for i in (0, 1) for k, v in json.loads(rows[i]).items() if v is not None}
+    assert json_logs.field_values(json_logs.typed_table(messages.limit(0), ("offset",)), ("offset",)).count() == 0
