@@ -29,7 +29,9 @@ from clickrelay.functions.times import ISO_MILLIS, utc_text
 TIME_OF_DAY_TEXT = "HH:mm:ss.SSS"
 
 _INT_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
-_MAX_DECIMAL_DIGITS = 18
+#: Scales up to here keep every digit while the unscaled value is made.
+_MAX_DECIMAL_SCALE = 18
+_HALF = 1 << 64
 
 # Types a row key part may have: the nine primitive kinds.
 KEY_TYPES = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
@@ -67,13 +69,52 @@ def _float_bits(c: Column, double: bool) -> Column:
     return F.when(c.isNotNull(), _fixed_width(bits.cast("long"), width))
 
 
+def _decimal(number: int) -> Column:
+    return F.lit(str(number)).cast("decimal(38,0)")
+
+
+def _two_halves(unscaled: Column) -> Column:
+    """32 hex digits of a whole decimal(38,0) in 128-bit two's complement."""
+    # A negative number has the inverted bits of the number below its absolute value.
+    size = F.when(unscaled < 0, _decimal(-1) - unscaled).otherwise(unscaled).cast("decimal(38,0)")
+    low = size % _decimal(_HALF)
+    high = ((size - low) / _decimal(_HALF)).cast("decimal(38,0)")
+    low = F.when(low >= _decimal(_HALF // 2), low - _decimal(_HALF)).otherwise(low)
+    digits = F.concat(*[F.lpad(F.hex(half.cast("long")), 16, "0") for half in (high, low)])
+    return F.when(unscaled < 0, _inverted(digits)).otherwise(digits)
+
+
+def _inverted(digits: Column) -> Column:
+    """Hex digits with all bits inverted."""
+    return F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")
+
+
+def decimal_of_bytes(c: Column, precision: int, scale: int) -> Column:
+    """The decimal of big-endian two's-complement unscaled bytes, up to 16 of them."""
+    digits = F.hex(c)
+    negative = F.substring(digits, 1, 1) >= "8"
+    digits = F.lpad(F.when(negative, _inverted(digits)).otherwise(digits), 32, "0")
+    high, low = (F.conv(F.substring(digits, at, 16), 16, 10).cast("decimal(38,0)") for at in (1, 17))
+    size = (high * _decimal(_HALF) + low).cast("decimal(38,0)")
+    size = F.when(negative, size + 1).otherwise(size).cast("decimal(38,0)").cast("string")
+    # The point is set in the text: a division would round the last digits away.
+    text = F.lpad(size, F.greatest(F.length(size), F.lit(scale + 1)), F.lit("0"))
+    cut = F.length(text) - scale
+    text = F.concat(F.when(negative, "-").otherwise(""), F.substring(text, F.lit(1), cut), F.lit("."), F.substring(text, cut + 1, F.lit(scale)))
+    return text.cast(f"decimal({precision},{scale})")
+
+
 def unscaled_bytes(c: Column, dtype: T.DecimalType) -> Column:
     """Shortest big-endian two's-complement bytes of a decimal's unscaled value."""
-    if dtype.precision > _MAX_DECIMAL_DIGITS:
-        raise UnsupportedTypeError(
-            f"decimal({dtype.precision},{dtype.scale}) has more than {_MAX_DECIMAL_DIGITS} digits")
-    unscaled = (c * F.lit(10 ** dtype.scale)).cast("long") if dtype.scale else c.cast("long")
-    digits = F.lpad(F.hex(unscaled), 16, "0")
+    if dtype.precision <= 18:
+        unscaled = (c * F.lit(10 ** dtype.scale)).cast("long") if dtype.scale else c.cast("long")
+        digits = F.lpad(F.hex(unscaled), 16, "0")
+    elif dtype.scale > _MAX_DECIMAL_SCALE:
+        raise UnsupportedTypeError(f"decimal({dtype.precision},{dtype.scale}) has more than {_MAX_DECIMAL_SCALE} decimal places")
+    else:
+        whole = F.when(c < 0, F.ceil(c)).otherwise(F.floor(c))
+        unscaled = (whole.cast("decimal(38,0)") * F.lit(10 ** dtype.scale) + ((c - whole) * F.lit(10 ** dtype.scale)).cast("decimal(38,0)")).cast("decimal(38,0)")
+        digits = _two_halves(unscaled)
     # Drop sign-only leading bytes but keep the sign bit.
     digits = F.regexp_replace(digits, "^(00)+(?=[0-7])", "")
     digits = F.regexp_replace(digits, "^(FF)+(?=[89A-F])", "")
@@ -200,8 +241,7 @@ def decode_value(b: Column, field: T.StructField | T.DataType) -> Column:
     if isinstance(dtype, T.BinaryType):
         return b
     if isinstance(dtype, T.DecimalType):
-        unscaled = _signed(F.substring(digits, 9, 16), 8).cast("decimal(38,0)")
-        return (unscaled / F.lit(10 ** dtype.scale)).cast(dtype)
+        return decimal_of_bytes(F.substring(b, F.lit(5), F.length(b)), dtype.precision, dtype.scale)
     if isinstance(dtype, T.DateType):
         return F.date_from_unix_date(_signed(digits, 4).cast("int"))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

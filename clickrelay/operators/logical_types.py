@@ -14,23 +14,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrelay.functions.cells import time_of_day_text
+from clickrelay.functions.cells import decimal_of_bytes, time_of_day_text
 
-_MAX_UNSCALED_BYTES = 8
+_MAX_UNSCALED_BYTES = 16
 
 
 def decimal_from_unscaled_bytes(c: Column, precision: int, scale: int) -> Column:
-    """Decimal of big-endian two's-complement unscaled bytes (up to 8 bytes)."""
-    if precision > 18:
-        raise ValueError("decoding supports decimals of up to 18 digits")
-    digits = F.hex(c)
-    negative = F.substring(digits, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    padded = F.when(negative, F.lpad(digits, 16, "F")).otherwise(F.lpad(digits, 16, "0"))
-    unscaled = F.conv(padded, 16, -10).cast("decimal(38,0)")
-    value = (unscaled / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+    """Decimal of big-endian two's-complement unscaled bytes (up to 16 bytes, which hold 38 digits)."""
     too_long = F.length(c) > _MAX_UNSCALED_BYTES
     return F.when(c.isNull(), F.lit(None)).when(
-        too_long, F.raise_error(F.lit("unscaled decimal longer than 8 bytes"))).otherwise(value)
+        too_long, F.raise_error(F.lit("unscaled decimal longer than 16 bytes"))).otherwise(decimal_of_bytes(c, precision, scale))
 
 
 def date_from_days(c: Column) -> Column:

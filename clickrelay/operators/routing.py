@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_ROUTES = 1_000
-
 
 @dataclass(frozen=True)
 class Route:
@@ -83,10 +81,7 @@ def load_routes(routes: DataFrame, sink: str | None = None) -> list[Route]:
     """Routes from a routes table, optionally only those of one sink kind."""
     if sink is not None:
         routes = routes.where(F.col("sink") == sink)
-    rows = routes.limit(MAX_ROUTES + 1).collect()
-    if len(rows) > MAX_ROUTES:
-        raise ValueError(f"more than {MAX_ROUTES} routes")
-    return sorted((route_from_row(r) for r in rows), key=lambda r: r.route_id)
+    return sorted((route_from_row(r) for r in routes.toLocalIterator()), key=lambda r: r.route_id)
 
 
 class SchemaError(ValueError):

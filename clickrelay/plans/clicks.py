@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from clickrelay.operators import clicks as ops
 from clickrelay.operators import visits
 from clickrelay.functions.times import floor_time, utc_date
+from clickrelay.session import new_run_dir
+from clickrelay.sinks.tables import CellStore, Quarantine
+from clickrelay.sinks.topics import publish_to_files
 from clickrelay.sources.envelopes import distinct_envelopes, read_table
 
 CLICK_TABLE = "click_messages"
@@ -38,12 +41,12 @@ def parse_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_clicks(spark, tables_dir)
 
 
-def click_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Click messages that do not parse, each with the first reason it fails."""
-    classified = ops.classify_clicks(click_messages(spark, tables_dir))
-    rejects = classified.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", "value")
-    return distinct_envelopes(rejects, keys=("partition", "offset"))
+def click_parse_rejects(spark: SparkSession, tables_dir: str, quarantine: Quarantine | None = None) -> DataFrame:
+    """Click messages that do not parse, quarantined with the first reason they fail; returns the quarantine."""
+    classified = ops.classify_clicks(click_messages(spark, tables_dir), keep=("topic", "partition", "offset"))
+    quarantine = quarantine or Quarantine(spark, new_run_dir(spark, "click_parse_rejects") + "/rejects")
+    quarantine.write(classified.where(F.col("reason").isNotNull()))
+    return quarantine.rejects().drop("topic")
 
 
 def parsed_clicks(spark: SparkSession, tables_dir: str,
@@ -63,7 +66,7 @@ def sliding_clicks(spark: SparkSession, tables_dir: str, length_s: int = 150,
     return ops.sliding_clicks(parsed_clicks(spark, tables_dir), length_s, slide_s)
 
 
-def click_stat_upsert(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
+def click_stat_upsert(spark: SparkSession, tables_dir: str, seconds: int = 5, store: CellStore | None = None) -> DataFrame:
     """Per uid, its total in the latest arrival batch, as a ``Stat:ClickStat`` cell.
 
     Arrival batches are the epoch-aligned intervals of ``seconds`` of the broker
@@ -73,9 +76,11 @@ def click_stat_upsert(spark: SparkSession, tables_dir: str, seconds: int = 5) ->
     valid = parsed_clicks(spark, tables_dir, keep=("partition", "offset", "timestamp"))
     batches = ops.distinct_window_totals(valid, seconds, time_col="timestamp")
     latest = ops.latest_window_totals(batches)
-    cells = ops.click_stat_cells(latest)
-    return cells.select("row_key", "family", "qualifier", "value", "uid",
-                        F.col("window_start").alias("batch_start"))
+    written = F.struct(F.col("window_start").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"))
+    store = store or CellStore(spark, new_run_dir(spark, "click_stat_upsert"))
+    store.write(ops.click_stat_cells(latest, table="click_stats").withColumn("seq", written))
+    return store.read(keep_seq=True).select("row_key", "family", "qualifier", "value", F.decode("row_key", "UTF-8").alias("uid"),
+                                            F.col("seq.timestamp").alias("batch_start"))
 
 
 def click_visits(spark: SparkSession, tables_dir: str, pause_s: int = 30 * 60) -> DataFrame:
@@ -99,12 +104,19 @@ def watermark_delay_report(spark: SparkSession, tables_dir: str, delays_s: Seque
 
 def topic_publish(spark: SparkSession, tables_dir: str, topic: str = ops.CLICK_TOPIC
                   ) -> DataFrame:
-    """Valid click events serialised back as keyless click messages."""
-    events = valid_clicks(spark, tables_dir)
-    return events.select(
+    """Valid click events serialised back as keyless click messages and published as envelope files.
+
+    Returns the messages with the coordinates of their events.
+    """
+    events, work = valid_clicks(spark, tables_dir), new_run_dir(spark, "topic_publish")
+    messages = events.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
         ops.click_message_json(events).alias("value"))
+    messages.write.parquet(f"{work}/messages")
+    messages = spark.read.parquet(f"{work}/messages")
+    publish_to_files(messages, f"{work}/topics")
+    return messages
 
 
 def clicks_by_os_type(spark: SparkSession, tables_dir: str, seconds: int = 3600) -> DataFrame:

@@ -16,6 +16,7 @@ from clickrelay.operators import documents as doc_ops
 from clickrelay.operators import routing as rt
 from clickrelay.session import new_run_dir
 from clickrelay.sinks.documents import DocumentStore
+from clickrelay.sinks.tables import CellStore, Quarantine
 from clickrelay.sources.envelopes import ENVELOPE_COLUMNS, distinct_envelopes, read_table
 
 DEVICE_TABLE = "device_records"
@@ -73,10 +74,20 @@ def drop_empty_records(spark: SparkSession, tables_dir: str,
     return rt.drop_empty_records(recs, fields).select("partition", "offset").distinct()
 
 
-def validate_records(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Every distinct device envelope with its reject reason (null when valid)."""
+def _quarantine(spark: SparkSession, job: str, quarantine: Quarantine | None, rejects: DataFrame) -> None:
+    """Write rejected messages with their reason, and the record as JSON text."""
+    quarantine = quarantine or Quarantine(spark, new_run_dir(spark, job) + "/rejects")
+    quarantine.write(rejects.select("topic", "partition", "offset", "reason", F.to_json(F.struct("key", "value")).alias("value")))
+
+
+def validate_records(spark: SparkSession, tables_dir: str, strict: bool = False, quarantine: Quarantine | None = None) -> DataFrame:
+    """Every distinct device envelope with its reject reason (null when valid); rejected ones are quarantined."""
     recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False, dedup=False)
-    return rt.validate_records(recs, ("device_id",), ("device_id",), strict=strict).distinct()
+    checked = rt.validate_records(recs, ("device_id",), ("device_id",), strict=strict).distinct()
+    if not strict:
+        reason = rt.validation_reason(recs, ("device_id",), ("device_id",))
+        _quarantine(spark, "validate_records", quarantine, recs.withColumn("reason", reason).where("reason IS NOT NULL"))
+    return checked
 
 
 def route_topics(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -85,15 +96,12 @@ def route_topics(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     Records of topics without a route give no row; ``strict`` makes their
     presence an error (see ``unrouted_topics`` for the report).
     """
-    rts = routes(spark, tables_dir)
     recs = records(spark, tables_dir, DEVICE_TABLE, non_null_payload=False, dedup=False)
     if strict:
-        rt.require_unrouted_empty(rt.unrouted_topics(recs.select("topic"), rts))
-    paired = rt.attach_routes(recs.select("topic", "partition", "offset").distinct(), rts)
-    rid = F.col("route_id")
-    return paired.select("route_id", rt.route_info(rts, rid, "sink").alias("sink"),
-                         rt.route_info(rts, rid, "target").alias("target"),
-                         "topic", "partition", "offset")
+        rt.require_unrouted_empty(rt.unrouted_topics(recs.select("topic"), routes(spark, tables_dir)))
+    table = read_table(spark, tables_dir, ROUTE_TABLE).select("route_id", "sink", "target", "source_topic")
+    messages = recs.select("topic", "partition", "offset").distinct()
+    return messages.join(table, F.col("topic") == F.col("source_topic")).select("route_id", "sink", "target", "topic", "partition", "offset")
 
 
 UNROUTED_SOURCES = ("device_records", "profile_updates", "log_messages", "avro_messages")
@@ -120,11 +128,12 @@ def row_key_coordinates(spark: SparkSession, tables_dir: str, delimiter: str = "
     return recs.select("partition", "offset", key.alias("row_key")).distinct()
 
 
-def row_key_message(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile records keyed by their encoded message key; null keys are rejected."""
+def row_key_message(spark: SparkSession, tables_dir: str, quarantine: Quarantine | None = None) -> DataFrame:
+    """Profile records keyed by their encoded message key; those with a null key are quarantined."""
     recs = records(spark, tables_dir, PROFILE_TABLE, non_null_payload=False, dedup=False)
     key_field = recs.schema["key"]
     enc.check_key_types(recs.select("key").schema, ["key"])
+    _quarantine(spark, "row_key_message", quarantine, recs.where(F.col("key").isNull()).withColumn("reason", F.lit("null_key")))
     keyed = recs.select("partition", "offset",
                         enc.encode_value(F.col("key"), key_field).alias("row_key"))
     return keyed.where(F.col("row_key").isNotNull()).distinct()
@@ -133,14 +142,15 @@ def row_key_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 KEY_FIELDS = ("os_type", "device_id")
 
 
-def row_key_fields(spark: SparkSession, tables_dir: str, delimiter: str = "\n") -> DataFrame:
-    """devices and devices_v2 records keyed by os_type and device_id; null parts reject."""
+def row_key_fields(spark: SparkSession, tables_dir: str, delimiter: str = "\n", quarantine: Quarantine | None = None) -> DataFrame:
+    """devices and devices_v2 records keyed by os_type and device_id; those with a null part are quarantined."""
     recs = records(spark, tables_dir, DEVICE_TABLE, ("devices", "devices_v2"), dedup=False)
     schema = rt.payload_schema(recs)
     enc.check_key_types(schema, KEY_FIELDS)
     parts = [(F.col(f"value.{k}"), schema[k]) for k in KEY_FIELDS]
-    keyed = recs.select("topic", "partition", "offset",
-                        enc.row_key_from_parts(parts, delimiter).alias("row_key"))
+    key = enc.row_key_from_parts(parts, delimiter)
+    _quarantine(spark, "row_key_fields", quarantine, recs.where(key.isNull()).withColumn("reason", F.lit("null_key")))
+    keyed = recs.select("topic", "partition", "offset", key.alias("row_key"))
     return keyed.where(F.col("row_key").isNotNull()).distinct()
 
 
@@ -163,10 +173,12 @@ def device_cells(recs: DataFrame, table: str, family: str) -> DataFrame:
 
 
 def cell_sink(spark: SparkSession, tables_dir: str, family: str = "d",
-              table: str = "device_state") -> DataFrame:
-    """Latest value per cell of devices records, a later null never removing a value."""
+              table: str = "device_state", store: CellStore | None = None) -> DataFrame:
+    """devices records written as cells; returns the latest value per cell, which a later null never removes."""
     recs = records(spark, tables_dir, DEVICE_TABLE, ("devices",), dedup=False)
-    return cell_ops.latest_cells(device_cells(recs, table, family))
+    store = store or CellStore(spark, new_run_dir(spark, "cell_sink"))
+    store.write(device_cells(recs, table, family))
+    return store.read()
 
 
 def _payload_columns(recs: DataFrame) -> list:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickrelay.sources.envelopes import COORDINATES, distinct_envelopes
+from clickrelay.sources.envelopes import distinct_envelopes
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,26 +50,50 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return spark.read.schema(T.StructType([*fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(path)
 
 
-#: Offsets whose coordinates are kept in one partition of a log of deliveries.
-OFFSETS_PER_BLOCK = 1_000_000
+#: Batches after which the log of deliveries is folded into one table.
+FOLDED_BATCHES = 50
+_DELIVERED = "topic string, partition int, bucket bigint, bits binary"
+_BUCKET = ("topic", "partition", "bucket")
+
+
+def _delivered_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame | None:
+    """The coordinates of all batches before ``batch_id``: the newest folded table and the few batches after it."""
+    folded = {last: path for last, path in _rollup_versions(spark, f"{seen_path}_rollups").items() if last < batch_id}
+    horizon = max(folded, default=-1)
+    paths = [path for n in range(horizon + 1, batch_id) if hadoop_path_exists(spark, path := f"{seen_path}/{BATCH_COLUMN}={n}")]
+    paths += [folded[horizon]] if folded else []
+    return spark.read.schema(_DELIVERED).parquet(*paths) if paths else None
 
 
 def first_deliveries(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """The rows of ``batch`` that no earlier batch delivered, each once, however late a copy comes.
 
-    The coordinates of every batch are logged at ``seen_path``.  A batch reads only
-    the blocks of offsets that it touches, and only those of earlier batches, so a
-    replayed batch gives the same rows.
+    The coordinates of every batch are logged at ``seen_path`` as bitmaps, one bit an
+    offset, and folded into one table from time to time, so a long run reads no more
+    folders than a short one.  Only earlier batches count, so a replayed batch gives
+    the same rows.  ``batch`` is read twice; persist it if it is costly.
     """
+    spark = batch.sparkSession
     rows = distinct_envelopes(batch)
-    block = F.floor(F.col("offset") / OFFSETS_PER_BLOCK)
-    write_batch(rows.select(*COORDINATES, block.alias("offset_block")), seen_path, batch_id, ("offset_block",))
-    seen = read_log(batch.sparkSession, seen_path, "topic string, partition int, offset bigint, offset_block bigint")
-    low, high = seen.where(F.col(BATCH_COLUMN) == batch_id).agg(F.min("offset_block"), F.max("offset_block")).first()
-    if low is None:
+    place = F.bitmap_bit_position("offset")
+    seen = (rows.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket"))
+            .agg(F.bitmap_construct_agg(place).alias("bits")))
+    write_batch(seen, seen_path, batch_id)
+    earlier = _delivered_before(spark, seen_path, batch_id)
+    if earlier is None:
+        return rows
+    merged = earlier.groupBy(*_BUCKET).agg(F.bitmap_or_agg("bits").alias("bits"))
+    if batch_id % FOLDED_BATCHES == 0:
+        compact(merged.orderBy(*_BUCKET), _new_rollup(f"{seen_path}_rollups", batch_id - 1))
+    own = f"{seen_path}/{BATCH_COLUMN}={batch_id}"
+    if not hadoop_path_exists(spark, own):                   # an empty batch leaves no folder
         return rows
-    earlier = seen.where((F.col(BATCH_COLUMN) < batch_id) & F.col("offset_block").between(low, high))
-    return rows.join(earlier.select(*COORDINATES), list(COORDINATES), "left_anti")
+    low, high = spark.read.schema(_DELIVERED).parquet(own).agg(F.min("bucket"), F.max("bucket")).first()
+    known = merged.where(F.col("bucket").between(low, high)).select(*[F.col(c).alias(f"_{c}") for c in (*_BUCKET, "bits")])
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    delivered = ((F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")) & (F.bitmap_bucket_number("offset") == F.col("_bucket"))
+                 & (F.getbit(byte, (place % 8).cast("int")) == 1))
+    return rows.join(known, delivered, "left_anti")
 
 
 def latest_by_key(log: DataFrame, keys: list[str], order: str = BATCH_COLUMN,

@@ -67,8 +67,9 @@ class CellStore:
         seq = F.struct(seq["timestamp"].alias("timestamp"), seq["partition"].alias("partition"), seq["offset"].alias("offset"), index.alias("record_index"))
         self.cells.write(latest_cells(cells.withColumn("seq", seq), keep_seq=True), batch_id, writer)
 
-    def read(self) -> DataFrame:
-        return latest_cells(self.cells.read()).select(*CELL_COLUMNS)
+    def read(self, keep_seq: bool = False) -> DataFrame:
+        """The latest cells, with their ``seq`` if asked."""
+        return latest_cells(self.cells.read(), keep_seq=keep_seq).select(*CELL_COLUMNS, *["seq"][:keep_seq])
 
 
 class Quarantine(BatchTable):

@@ -29,16 +29,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+                 max_bytes_per_trigger: int | None = 64 << 30) -> DataFrame:
     """Read a Parquet file or folder of envelope files as a stream, some files per micro-batch.
 
+    Without either limit a micro-batch takes all files that are there.
+
     A single file is addressed through a one-character glob, because the file
     stream source wants folders for plain paths.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
+    elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if path.endswith(".parquet"):
         path = path[:-1] + "[t]"

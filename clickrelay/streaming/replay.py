@@ -43,7 +43,7 @@ class ReplayQueue:
 
     def drain(self, handler: Callable[[DataFrame, int], None], name: str = "replay") -> None:
         """Run the stream over everything queued so far (one batch per new dataset)."""
-        stream = stream_table(self.spark, self.queue_dir, self.schema).drop("entry")
+        stream = stream_table(self.spark, self.queue_dir, self.schema, max_bytes_per_trigger=None).drop("entry")
         run_until_drained(stream, name, self.folders.checkpoint(name), handler)
 
     def replay(self, datasets: Iterable[DataFrame],

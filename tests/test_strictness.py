@@ -42,7 +42,7 @@ def test_copies_count_once_in_any_later_batch(spark, tmp_path):
     def first(df, n):
         return sorted(r.offset for r in batch_log.first_deliveries(df, f"{tmp_path}/seen", n).collect())
 
-    far = 5 * batch_log.OFFSETS_PER_BLOCK
+    far = 5_000_000
     assert first(batch(1, 1, 2, far), 0) == [1, 2, far]
     assert first(batch(2, 3), 1) == [3]
     assert first(batch(2, 3), 1) == [3]                       # the same batch again
