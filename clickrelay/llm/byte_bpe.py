@@ -5,14 +5,16 @@ neighbouring tokens whose bytes together are a token, the pair with the lowest
 rank is merged first, and of equal ranks the leftmost.  A segment tree over the
 piece's byte positions holds each token's rank with its right neighbour, so its
 root names the next merge, and a merge updates the merged token and the one
-before it on their way to the root.  Pieces of similar length are merged
-together, one tree per piece and one merge in every piece at a time.
+before it on their way to the root.  Short pieces of similar length are merged
+together, one tree per piece and one merge in every piece at a time; a long piece
+has a tree to itself.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,11 +23,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrelay.llm.text_arrays import list_array
+
 #: How texts are split before merging; the pattern that the public 50k byte-level vocabularies use.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a task remembers.
-CACHED_PIECES = 500_000
+#: About how much memory a task spends on remembering encoded pieces.
+CACHED_BYTES = 48 << 20
+#: Pieces of more bytes are merged one by one.
+LONG_PIECE = 1 << 10
 
 _NONE = np.iinfo(np.int64).max
 #: Bits of a tree's entries that hold the position; ranks stand above them.
@@ -107,25 +113,75 @@ def merge_pieces(pieces: np.ndarray, lengths: np.ndarray, pair: PairTable) -> np
     return tokens
 
 
+def merge_long_piece(raw: bytes, tokens: list[bytes], ids: dict[bytes, int]) -> list[int]:
+    """The token ids of one piece of any length, by one segment tree of whole numbers."""
+    size = len(raw)
+    width = 1 << (size - 1).bit_length()
+    token, after, before = [ids[raw[i:i + 1]] for i in range(size)], array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+    tree = array("q", [_NONE]) * (2 * width)
+    for i in range(size - 1):
+        made = ids.get(raw[i:i + 2])
+        if made is not None:
+            tree[width + i] = made << _PLACE | i
+    for node in range(width - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+    def update(at: int, value: int) -> None:
+        node = at + width
+        tree[node] = value
+        while node > 1:
+            other = tree[node ^ 1]
+            node >>= 1
+            if other < value:
+                value = other
+            if tree[node] == value:
+                return
+            tree[node] = value
+
+    def rank(at: int) -> int:
+        right = after[at]
+        made = ids.get(tokens[token[at]] + tokens[token[right]]) if right < size else None
+        return _NONE if made is None else made << _PLACE | at
+
+    while tree[1] != _NONE:
+        at = tree[1] & ((1 << _PLACE) - 1)
+        gone = after[at]
+        token[at], token[gone] = tree[1] >> _PLACE, -1
+        after[at] = beyond = after[gone]
+        if beyond < size:
+            before[beyond] = at
+        update(gone, _NONE)
+        update(at, rank(at))
+        if before[at] >= 0:
+            update(before[at], rank(before[at]))
+    return [t for t in token if t >= 0]
+
+
 class Encoder(dict):
     """Token ids of pieces, encoded on demand and remembered."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         super().__init__()
+        self.tokens = tokens
         self.ids = {token: i for i, token in enumerate(tokens)}
         self.single = np.array([self.ids[bytes([b])] for b in range(256)])
         self.pair = PairTable(tokens)
+        self.held = 0
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that are not known yet."""
-        if len(self) > CACHED_PIECES:
+        if self.held > CACHED_BYTES:
             self.clear()
+            self.held = 0
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces.difference(self):
             raw = piece.encode()
+            self.held += 200 + 10 * len(raw)                # about what the entry takes
             whole = self.ids.get(raw)
             if whole is not None:
                 self[piece] = (whole,)
+            elif len(raw) > LONG_PIECE:
+                self[piece] = merge_long_piece(raw, self.tokens, self.ids)
             else:
                 by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append((piece, raw))
         for width, group in by_width.items():
@@ -144,57 +200,29 @@ class Encoder(dict):
                     begin = end
 
 
-def _texts_in_parts(texts: pa.Array, characters: int = 1 << 20) -> Iterator[list[str]]:
-    """The rows as strings, some at a time; null counts as empty."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
-        size += len(part[-1])
-        if size > characters:
-            yield part
-            part, size = [], 0
-    yield part
-
-
-def encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable:
-    """A column function from text to its token ids (``array<int>``); null counts as empty."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, Encoder(tokens)
-        for texts in batches:
-            flat, offsets = [], [0]
-            for part in _texts_in_parts(texts):
-                pieces = [split(text) for text in part]
-                known.learn(set(chain.from_iterable(pieces)))
-                for row in pieces:
-                    ids = np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32)
-                    flat.append(ids)
-                    offsets.append(offsets[-1] + len(ids))
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *flat])))
-
-    return encode
+class Decoder:
+    """The bytes that token ids stand for."""
 
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
 
-def decoder(tokens: list[bytes]) -> Callable:
-    """A column function from token ids (``array<int>``) to the bytes they stand for."""
+    def __call__(self, ids: np.ndarray) -> bytes:
+        size = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(size) - size)
+        return self.joined[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sizes = np.array([len(t) for t in tokens])
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        joined = np.frombuffer(b"".join(tokens), np.uint8)
-        for lists in batches:
-            ids, ends = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-            out = []
-            for begin, end in zip(ends[:-1], ends[1:], strict=True):
-                row = ids[begin:end]
-                size = sizes[row]
-                shift = starts[row] - np.concatenate([[0], np.cumsum(size)[:-1]]) if len(row) else size
-                out.append(joined[np.repeat(shift, size) + np.arange(size.sum())].tobytes())
-            yield pa.array(out, pa.binary())
 
-    return decode
+def _text_parts(batch: pa.RecordBatch, characters: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a batch, some at a time, and the row of the first; null counts as empty."""
+    part, size, first = [], 0, 0
+    for row, text in enumerate(batch["text"], 1):
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size > characters or row == len(batch):
+            yield first, part
+            part, size, first = [], 0, row
 
 
 def tokenized(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id",
@@ -204,5 +232,17 @@ def tokenized(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id
     A null or empty text has no ids and decodes to no bytes.
     """
     tokens = read_ranks(ranks_path)
-    return (docs.select(F.col(id_col).alias("doc_id"), encoder(tokens, pattern)(F.col(text_col)).alias("ids"))
-            .select("doc_id", "ids", decoder(tokens)(F.col("ids")).alias("decoded")))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, known, decode = regex.compile(pattern).findall, Encoder(tokens), Decoder(tokens)
+        for batch in batches:
+            for first, texts in _text_parts(batch):
+                pieces = [split(text) for text in texts]
+                known.learn(set(chain.from_iterable(pieces)))
+                ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in pieces]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(first, len(texts)), list_array(ids, pa.int32()), pa.array(map(decode, ids), pa.binary())],
+                    ["doc_id", "ids", "decoded"])
+
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return docs.mapInArrow(code, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")

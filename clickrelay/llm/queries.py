@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from clickrelay.llm.byte_bpe import tokenized
 from clickrelay.llm.exact_dedup import exact_duplicates
@@ -21,7 +20,7 @@ from clickrelay.llm.pitman_yor import fit_language_model, score_texts
 from clickrelay.llm.quality_classifier import fit_quality, quality_score
 from clickrelay.llm.repeated_passages import remove_repeated
 from clickrelay.llm.secret_scan import find_secrets
-from clickrelay.llm.sequence_packing import pack_sequences, token_pieces
+from clickrelay.llm.sequence_packing import pack_texts
 from clickrelay.llm.similar_sets import similar_documents
 from clickrelay.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -61,7 +60,6 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-@F.arrow_udf(LongType())
 def _crc32_of_ids(ids: pa.Array) -> pa.Array:
     """CRC-32 of each row's token ids as little-endian unsigned 32-bit numbers."""
     data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
@@ -69,15 +67,15 @@ def _crc32_of_ids(ids: pa.Array) -> pa.Array:
     return pa.array([crc32(data[start:end]) for start, end in zip([0, *ends[:-1]], ends, strict=True)] if len(ids) else [], pa.int64())
 
 
-def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, **options) -> DataFrame:
     """The token ids of every piece of every document and its place in training sequences of 2048 tokens."""
-    return pack_sequences(token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    return pack_texts(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), **options)
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences, with a digest of each piece's ids."""
-    return packed_documents(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "piece", "start", "length", _crc32_of_ids("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed_documents(_table(spark, tables_dir, "documents"), digest=("ids_crc32", _crc32_of_ids)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

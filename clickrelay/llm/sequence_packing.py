@@ -3,13 +3,15 @@
 Packing is hierarchical.  Each task packs its own pieces by best fit and sets
 aside the sequences that are nearly full.  The others become items themselves:
 neighbouring tasks' leftovers are merged and packed again, in ever fewer tasks.
+Sequences hold their pieces' token ids from the first round on, so ids are written
+where they are made, and only leftovers move on.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,10 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from clickrelay.llm.tables import written
+from clickrelay.llm.text_arrays import list_array
 
 SEQUENCE_TOKENS = 2048
 #: Splits texts exactly as ``byte_bpe.SPLIT_PATTERN`` does, with less going back.
@@ -27,8 +31,11 @@ FAST_SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{
 CHUNK_TOKENS = 1 << 20
 #: A sequence with fewer free tokens than this counts as nearly full.
 NEARLY_FULL = 4
-#: Items that one task packs at once.
+#: Items and tokens that one task packs at once.
 TASK_ITEMS = 20_000
+TASK_TOKENS = 1 << 22
+#: Bins passed on at once.
+BATCH_BINS = 512
 #: Tasks whose leftovers one task of the next round takes.
 MERGED_TASKS = 8
 
@@ -49,16 +56,8 @@ def read_tokenizer(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}, special
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = SEQUENCE_TOKENS,
-                 digest: Callable[[np.ndarray], int] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's token ids and ``end_id``, in pieces of at most ``length``.
-
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before the piece),
-    ``length`` and ``ids``, or instead of these ``digest``, a number made from them
-    where they are: the ids then never leave the task.  Only documents of more than
-    ``length`` ids are cut; their first piece may be shorter.  A null or empty text
-    is ``end_id`` alone.
-    """
+def _cutter(tokenizer_path: str, end_id: int, length: int, digest: Callable[[np.ndarray], int] | None = None) -> Callable:
+    """The function behind ``token_pieces``, from batches of texts to batches of pieces."""
     ranks, special = read_tokenizer(tokenizer_path)
     last, kind = ("digest", pa.int64()) if digest else ("ids", pa.list_(pa.int32()))
 
@@ -82,13 +81,28 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length:
 
     def table(doc_ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
         row, piece, start, size, values = zip(*rows, strict=True)
+        ids = pa.array(values, kind) if digest else list_array(list(values), pa.int32())
         return pa.RecordBatch.from_arrays(
-            [doc_ids.take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(values, kind)],
+            [doc_ids.take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), ids],
             ["doc_id", "piece", "start", "length", last])
 
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = SEQUENCE_TOKENS,
+                 digest: Callable[[np.ndarray], int] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's token ids and ``end_id``, in pieces of at most ``length``.
+
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before the piece),
+    ``length`` and ``ids``, or instead of these ``digest``, a number made from them
+    where they are: the ids then never leave the task.  Only documents of more than
+    ``length`` ids are cut; their first piece may be shorter.  A null or empty text
+    is ``end_id`` alone.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, "
-                                f"{last} {'bigint' if digest else 'array<int>'}")
+    return docs.mapInArrow(_cutter(tokenizer_path, end_id, length, digest),
+                           f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, "
+                           f"{'digest bigint' if digest else 'ids array<int>'}")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -112,72 +126,73 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _packed(batch: pa.Table, capacity: int) -> pa.RecordBatch:
+def _as_items(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Every piece as a bin of its own."""
+    members = pa.StructArray.from_arrays(pieces.columns, pieces.schema.names)
+    return pa.RecordBatch.from_arrays(
+        [pieces["length"].cast(pa.int64()), pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1), pa.int32()), members)], ["size", "members"])
+
+
+def _packed(items: pa.Table, capacity: int) -> Iterator[pa.RecordBatch]:
     """One row per bin from rows of (``size``, ``members``): members of a bin are joined in one list."""
-    sizes, members = batch["size"].to_numpy(), batch["members"].combine_chunks()
+    sizes, members = items["size"].to_numpy(), items["members"].combine_chunks()
     bins = best_fit(sizes, capacity)
     order = np.argsort(bins, kind="stable")
-    members = members.take(pa.array(order))
-    ends = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())])
     firsts = np.flatnonzero(np.append(True, np.diff(bins[order]) > 0))
-    offsets = pa.array(ends[np.append(firsts, len(order))], pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.add.reduceat(sizes[order], firsts), pa.int64()), pa.ListArray.from_arrays(offsets, members.flatten())],
-        ["size", "members"])
+    full = np.add.reduceat(sizes[order], firsts)
+    lengths = members.value_lengths().to_numpy()[order]
+    for begin in range(0, len(firsts), BATCH_BINS):
+        end = min(begin + BATCH_BINS, len(firsts))
+        places = slice(firsts[begin], firsts[end] if end < len(firsts) else len(order))
+        own = members.take(pa.array(order[places]))
+        ends = np.append(0, np.cumsum(lengths[places]))
+        offsets = pa.array(ends[np.append(firsts[begin:end] - firsts[begin], len(own))], pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(full[begin:end], pa.int64()), pa.ListArray.from_arrays(offsets, own.flatten())], ["size", "members"])
 
 
-def _pack_tasks(items: DataFrame, capacity: int) -> DataFrame:
-    """Pack the rows of each task, ``TASK_ITEMS`` at a time."""
+def _pack(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the items of a task, some at a time."""
+    held, items, tokens = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        items, tokens = items + len(batch), tokens + batch["size"].to_numpy().sum()
+        if items >= TASK_ITEMS or tokens >= TASK_TOKENS:
+            yield from _packed(pa.Table.from_batches(held), capacity)
+            held, items, tokens = [], 0, 0
+    if items:
+        yield from _packed(pa.Table.from_batches(held), capacity)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= TASK_ITEMS:
-                yield _packed(pa.Table.from_batches(held), capacity)
-                held = []
-        if sum(map(len, held)):
-            yield _packed(pa.Table.from_batches(held), capacity)
 
-    return items.mapInArrow(pack, items.schema)
+def _bin_schema(pieces: StructType) -> StructType:
+    return StructType().add("size", LongType()).add("members", ArrayType(pieces))
 
 
-def _numbered(members: str) -> Callable:
-    """Rows of bins as rows of members, with ``sequence_id`` and the ``offset`` of each member."""
+def _numbered(digest: tuple[str, Callable[[pa.Array], pa.Array]] | None) -> Callable:
+    """Rows of bins as rows of members, with ``sequence_id`` and the ``offset`` of each member, and a digest in place of ``ids`` if asked."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            lists = batch[members]
-            counts, rows = lists.value_lengths().to_numpy(), lists.flatten()
-            lengths = rows.field("length").to_numpy()
-            before = np.cumsum(lengths) - lengths
-            firsts = np.repeat(np.cumsum(counts) - counts, counts)
-            ids = np.repeat(np.arange(sequence, sequence + len(counts)), counts)
-            sequence += len(counts)
-            yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(ids), pa.array(before - before[firsts] if len(rows) else before, pa.int64())],
-                                             [*(f.name for f in rows.type), "sequence_id", "offset"])
+        for whole in batches:
+            for first in range(0, len(whole), BATCH_BINS):
+                batch = whole.slice(first, BATCH_BINS)
+                counts, rows = batch["members"].value_lengths().to_numpy(), batch["members"].flatten()
+                lengths = rows.field("length").to_numpy()
+                before = np.cumsum(lengths) - lengths
+                firsts = np.repeat(np.cumsum(counts) - counts, counts)
+                columns = dict(zip([f.name for f in rows.type], rows.flatten(), strict=True))
+                if digest:
+                    columns[digest[0]] = digest[1](columns.pop("ids"))
+                columns["sequence_id"] = pa.array(np.repeat(np.arange(sequence, sequence + len(counts)), counts))
+                columns["offset"] = pa.array(before - before[firsts] if len(rows) else before, pa.int64())
+                sequence += len(counts)
+                yield pa.RecordBatch.from_pydict(columns)
 
     return number
 
 
-def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` and ``offset`` of each, in few sequences of at most ``capacity`` tokens.
-
-    ``pieces`` needs a column ``length`` (1 to ``capacity``); all other columns
-    are kept, and only keys and lengths are packed.  A sequence's pieces follow each
-    other without gaps from offset 0.
-
-    Rounds end when one task has seen all leftovers, or when several tasks can
-    no longer merge any: then the leftovers do not fit together.
-    """
-    clash = {"sequence_id", "offset"} & {c.lower() for c in pieces.columns}
-    pieces = pieces.drop(*clash)
-    # Written once, so that the keys stay and a task that packs does not tokenise as well.
-    pieces = written(pieces.select(F.monotonically_increasing_id().alias("key"), F.struct(*pieces.columns).alias("piece")), "token-pieces")
-    length = F.col("piece.length").cast("long")
-    items = pieces.select(length.alias("size"), F.array(F.struct("key", length.alias("length"))).alias("members"))
-    packed = written(_pack_tasks(items, capacity), "packed")
+def _merged(packed: DataFrame, capacity: int, digest: tuple[str, Callable[[pa.Array], pa.Array]] | None = None) -> DataFrame:
+    """Merge underfull bins until one task has seen all of them, or until several tasks can no longer merge any."""
+    packed = written(packed, "packed")
     done, tasks = [], packed.rdd.getNumPartitions()
     while True:
         left = packed.filter(F.col("size") <= capacity - NEARLY_FULL)
@@ -187,8 +202,40 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
             break
         done.append(packed.filter(F.col("size") > capacity - NEARLY_FULL))
         fewer = max(-(-tasks // MERGED_TASKS), -(-count // TASK_ITEMS))
-        packed = written(_pack_tasks(left.coalesce(fewer), capacity), "packed")
+        packed = written(left.coalesce(fewer).mapInArrow(partial(_pack, capacity), left.schema), "packed")
         tasks = 0 if fewer == 1 or fewer >= tasks and packed.count() > 0.99 * count else fewer
-    bins = reduce(DataFrame.union, done)
-    places = bins.select("members").mapInArrow(_numbered("members"), "key bigint, length bigint, sequence_id bigint, offset bigint")
-    return pieces.join(places.drop("length"), "key").select("piece.*", "sequence_id", "offset")
+    piece = packed.schema["members"].dataType.elementType
+    columns = [field for field in piece if not digest or field.name != "ids"]
+    added = [*([digest[0]] if digest else []), "sequence_id", "offset"]
+    placed = StructType([*columns, *[StructField(name, LongType()) for name in added]])
+    return reduce(DataFrame.union, done).select("members").mapInArrow(_numbered(digest), placed)
+
+
+def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` with the ``sequence_id`` and ``offset`` of each, in few sequences of at most ``capacity`` tokens.
+
+    ``pieces`` needs a column ``length`` (1 to ``capacity``); all other columns
+    are kept.  A sequence's pieces follow each other without gaps from offset 0.
+    """
+    pieces = pieces.drop(*({"sequence_id", "offset"} & {c.lower() for c in pieces.columns}))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(capacity, map(_as_items, batches))
+
+    return _merged(pieces.mapInArrow(pack, _bin_schema(pieces.schema)), capacity)
+
+
+def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS,
+               digest: tuple[str, Callable[[pa.Array], pa.Array]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The pieces of ``token_pieces`` packed as by ``pack_sequences``, in one go.
+
+    ``digest`` names a column and a function that makes it from the token ids; the
+    result has it in place of ``ids``.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    cut = _cutter(tokenizer_path, end_id, capacity)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(capacity, map(_as_items, cut(batches)))
+
+    return _merged(docs.mapInArrow(pack, _bin_schema(token_pieces(docs, tokenizer_path, end_id, capacity).schema)), capacity, digest)
