@@ -29,7 +29,7 @@ from clickrelay.llm.text_arrays import list_array
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: About how much memory a task spends on remembering encoded pieces.
-CACHED_BYTES = 48 << 20
+CACHED_BYTES = 160 << 20
 #: Pieces of more bytes are merged one by one.
 LONG_PIECE = 1 << 10
 

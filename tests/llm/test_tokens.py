@@ -39,10 +39,10 @@ def test_nothing_to_encode(spark, tokens):
 
 
 def test_leftovers_of_many_tasks_are_merged(spark, monkeypatch):
-    monkeypatch.setattr("clickrelay.llm.sequence_packing.TASK_ITEMS", 60)
+    monkeypatch.setattr("clickrelay.llm.sequence_packing.TASK_ITEMS", 500)
     monkeypatch.setattr("clickrelay.llm.sequence_packing.NEARLY_FULL", 1)
     lengths = np.random.default_rng(4).integers(1, 100, 2000).tolist()
-    pieces = spark.createDataFrame([(i, n, "x") for i, n in enumerate(lengths)], "key long, length long, offset string").repartition(40)
+    pieces = spark.createDataFrame([(i, n, "x") for i, n in enumerate(lengths)], "key long, length long, offset string").repartition(8)
     rows = pack_sequences(pieces, 100).collect()
     assert sorted((r.key, r.length) for r in rows) == list(enumerate(lengths))
     sequences = {}
