@@ -124,8 +124,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col
     """
     chosen = (labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(label_col).alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample))
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled_id"))
-            .select("labelled_id", "label", _slots(F.col(text_col)).alias("slots")).toArrow().sort_by("labelled_id"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = (texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
+            .select("labelled_id", "label", _slots("text").alias("slots")).toArrow().sort_by("labelled_id"))
     marks = rows["label"].to_numpy().astype(int)
     slots = [s.values.to_numpy() for s in rows["slots"]]
     fitted = int(len(slots) * (1 - CALIBRATION_SHARE))

@@ -183,8 +183,8 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_co
     found = find_secrets(docs, rules, id_col, text_col).filter(F.size("spans") > 0)
     masked = found.select(F.col("doc_id").alias("masked_id"), F.sha2("text", 256).alias("masked_sha256"),
                           redacted(F.col("text"), F.col("spans")).alias("masked_text")).dropDuplicates(["masked_id", "masked_sha256"])
-    same = docs[id_col].eqNullSafe(F.col("masked_id")) & (F.sha2(docs[text_col], 256) == F.col("masked_sha256"))
-    changed = {text_col: F.coalesce("masked_text", docs[text_col])}
+    same = docs[id_col].eqNullSafe(masked["masked_id"]) & (F.sha2(docs[text_col], 256) == masked["masked_sha256"])
+    changed = {text_col: F.coalesce(masked["masked_text"], docs[text_col])}
     if length_col in docs.columns:
-        changed[length_col] = F.when(F.col("masked_text").isNull(), docs[length_col]).otherwise(F.length("masked_text")).cast(docs.schema[length_col].dataType)
+        changed[length_col] = F.when(masked["masked_text"].isNull(), docs[length_col]).otherwise(F.length(masked["masked_text"])).cast(docs.schema[length_col].dataType)
     return docs.join(masked, same, "left").select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])

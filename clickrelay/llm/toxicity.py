@@ -34,9 +34,9 @@ DISCOUNT = 0.75
 EVIDENCE_CHOICES = (45.0, 30.0, 20.0, 15.0, 10.0, 7.0, 5.0, 3.0)
 #: Least difference of an n-gram's two log-probabilities; smaller ones tell topics and languages apart, not tone.
 LEAST_WEIGHT = 1.0
-#: The model keeps at most this many n-grams, those with the most evidence; others count as telling nothing.
-MODEL_NGRAMS = 1_000_000
-#: One in so many labelled documents, and at most ``CALIBRATION_SAMPLE``, choose the evidence and turn values into probabilities; they are not counted.
+#: At most so many labelled documents are learned from, which bounds the model; a fixed choice by id.
+SAMPLE = 40_000
+#: One in so many of these, and at most ``CALIBRATION_SAMPLE``, choose the evidence and turn values into probabilities; they are not counted.
 CALIBRATION_PART = 6
 CALIBRATION_SAMPLE = 4_000
 
@@ -172,25 +172,26 @@ def _surprise(chances: np.ndarray, labels: np.ndarray) -> float:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic") -> ToxicityModel:
-    """Fit both language models on all labelled documents but the calibration sample.
+                 label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+    """Fit both language models on at most ``sample`` labelled documents, some of which choose the evidence instead.
 
     Rows with a null label are left out.  Without labels of both classes every
     text gets the share of toxic ones.
     """
-    known = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
     order = F.xxhash64("labelled_id")
-    sample = written(known.filter(F.pmod(order, F.lit(CALIBRATION_PART)) == 0).orderBy(order, "labelled_id").limit(CALIBRATION_SAMPLE),
-                     "toxicity-calibration")
+    known = written(labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
+                    .orderBy(order, "labelled_id").limit(sample), "toxicity-labels")
+    # Another hash than the one that orders the sample.
+    chooses = F.pmod(F.xxhash64("labelled_id", F.lit("calibration")), F.lit(CALIBRATION_PART)) == 0
+    chosen = known.filter(chooses).orderBy(order, "labelled_id").limit(CALIBRATION_SAMPLE)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counted = known.join(F.broadcast(sample.select("labelled_id")), "labelled_id", "left_anti")
-    counts = written(ngram_counts(texts.join(counted, F.col("id") == F.col("labelled_id")).select("text", "label")), "toxicity-counts")
+    counts = written(ngram_counts(texts.join(F.broadcast(known.filter(~chooses)), F.col("id") == F.col("labelled_id")).select("text", "label")),
+                     "toxicity-counts")
     model = (class_ratios(counts).filter((F.col("evidence") >= min(EVIDENCE_CHOICES)) & (F.abs("weight") >= LEAST_WEIGHT))
-             .orderBy(F.desc("evidence"), "gram").limit(MODEL_NGRAMS)
              .select("gram", F.col("weight").cast("float"), "evidence").toArrow().sort_by("gram"))
     grams, weights, evidence = (model[c].to_numpy() for c in ("gram", "weight", "evidence"))
     choices = np.stack([np.where(evidence >= least, weights, 0) for least in EVIDENCE_CHOICES])
-    held = (texts.join(F.broadcast(sample), F.col("id") == F.col("labelled_id"))
+    held = (texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
             .select("label", raw_values(grams, choices)("text").alias("values")).toPandas())
     labels, values = held["label"].to_numpy(int), np.array(held["values"].tolist(), float).reshape(len(held), len(choices))
     fits = [logistic_fit(own, labels) for own in values.T]
