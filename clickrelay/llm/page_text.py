@@ -33,10 +33,14 @@ LEAST_PAGES = 10
 #: Weight that passes from a node's layouts to its text with each layout that it has.
 ATTENUATION = 0.9
 
+#: Containers nested deeper count as parts of the one at this depth; browsers have such a limit, too.
+MOST_DEPTH = 128
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(script|style|noscript|template|textarea|select|svg|iframe|head|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+    r"""|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    # A quote counts as one only where a value begins.
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>"""
     r"""|<[!?/][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CONTAINERS = frozenset("article main section div nav aside header footer form ul ol dl table figure menu dialog details blockquote".split())
@@ -77,6 +81,8 @@ class _Container(NamedTuple):
 
 
 def _opened(tag: str, attributes: str, parent: _Container, place: int) -> _Container:
+    if len(parent.path) == MOST_DEPTH:
+        return parent._replace(tag=tag)
     words = [(kind.lower(), word) for kind, *value in _NAMES.findall(attributes) for word in "".join(value).lower().split()]
     names = sorted({w for _, word in words for w in re.findall("[a-z]+", word)})
     beside = tag in _NOT_CONTENT or tag == "header" and not parent.in_article or tag == "article" and not _COMMENTS.isdisjoint(names)

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clickrelay.llm.exact_dedup import drop_exact_duplicates
+from clickrelay.llm.page_text import main_text
 from clickrelay.llm.quality_classifier import fit_quality
 from clickrelay.llm.secret_scan import redact_secrets
 from clickrelay.llm.similar_sets import drop_similar_documents
@@ -44,6 +45,15 @@ def test_columns_of_any_name_stay(spark, docs):
             assert "abcdef123456" not in rows[4].text and rows[4].n_chars == len(rows[4].text) and rows[0].text == prose(1)
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><style>p {}</style><body><p>One</p><p>Two</p>", "One\nTwo"),
+    ("<p>a <a href=x title=it's>link</a> b</p><p>It's all here</p>", "a link b\nIt's all here"),
+    ("<p title=5\">text</p>", "text"), ("<p title='a > b' class=\"x>y\">text</p>", "text"), ("<p data-a=\"unclosed>text</p>", "text"),
+    ("<div>" * 8000 + "<p>deep</p>" + "</div>" * 8000 + "<p>after</p>", "deep\nafter")])
+def test_ordinary_html(html, text):
+    assert main_text(html, frozenset()) == text
+
+
 def test_pipeline_result(spark, sf0001):
     """Every kept document's tokens are those of its text with masked secrets, and no two kept documents are equal."""
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
