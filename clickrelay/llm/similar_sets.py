@@ -7,14 +7,18 @@ Large ("heavy") sets are compared through inverted lists of their rarest shingle
 of which two alike sets share at least one.  The size at which the lists become
 cheaper is computed from the lengths of the lists.
 
-Links are found in two steps, so that a group of near copies does not turn into
-all of its pairs: first every member of a list is compared with the list's first
-one; then only members of different components are compared with each other.
+A group of near copies does not turn into all of its pairs.  First every member of
+a list is compared with one of them, the pivot.  Short lists whose members are then
+still in different components are compared pair by pair.  In long ones, each member
+is described by its difference from the pivot: two members whose differences have
+nothing in common can only be alike if both are alike to the pivot, so the rarest
+elements of the differences give new, smaller lists, which are treated in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -32,6 +36,8 @@ from clickrelay.llm.text_arrays import find_words, list_array, mixed, ngram_hash
 FREQUENCY_SLOTS = 1 << 20
 #: Subsets leave out at most this many shingles.
 MOST_LEFT_OUT = 2
+#: Lists of at most this many sets are compared pair by pair, longer ones by differences from a pivot; the links are the same.
+SHORT_LIST = 16
 #: Least bits of the parity sketch that proves most pairs of sets different; a larger set has up to two bits a shingle.
 SKETCH_BITS = 1024
 
@@ -76,9 +82,8 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Per document: the set's size ``n``, its 128-bit ``hash``, its rarest shingles, a parity sketch, and their lists' length."""
-    frequencies = shingle_frequencies(docs, words)
     smallest_heavy = (MOST_LEFT_OUT + 1) * 100 // (100 - percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,12 +151,66 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     return light.unionByName(heavy)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets with a common key can share enough, by their sizes and the key's places in them."""
-    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-    sizes = (100 * F.least(n, m) >= percent * F.greatest(n, m))
+def _sizes_fit(percent: int) -> Column:
+    """Whether the sets ``x`` and ``y`` are similar enough in size to be alike."""
+    return 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+
+
+def _places_fit(percent: int, differences: bool) -> Column:
+    """Whether the sets ``x`` and ``y`` can be alike if their first common key has these places in them."""
+    n, m, i, j = F.col("x.n"), F.col("y.n"), F.col("x.place"), F.col("y.place")
+    if differences:   # all before the common key is in one of the sets alone
+        return (100 + percent) * (i + j) <= (100 - percent) * (n + m)
     most = F.least(i, j) + F.least(n - i, m - j)
-    return sizes & F.coalesce((100 + percent) * most >= percent * (n + m), i.isNull() & j.isNull())
+    return F.coalesce((100 + percent) * most >= percent * (n + m), i.isNull() & j.isNull())
+
+
+def _shared(keys: DataFrame, percent: int, differences: bool) -> DataFrame:
+    """The keys of several sets, with a ``pivot`` and the number of ``members`` of each list.
+
+    Of differences, the pivot is the set with the fewest rarer elements, which is
+    nearest to the others, and sets that can be alike to no other member go.
+    """
+    if differences:
+        least = keys.groupBy("key").agg(F.min("place").alias("least"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+        keys = written(keys.join(least.drop("members"), "key").filter((F.col("place") + F.col("least")) * percent <= (100 - percent) * F.col("n"))
+                       .drop("least"), "difference-keys", release=True)
+    pivot = F.min(F.struct("place", "id"))["id"] if differences else F.min("id")
+    lists = keys.groupBy("key").agg(pivot.alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    return written(keys.join(lists, "key").select("key", "id", "n", "place", "pivot", "members"), "shared-keys", release=True)
+
+
+def _differences(lists: DataFrame, docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
+    """New keys for the members of ``lists``: the rarest elements by which each differs from its pivot.
+
+    Sets that are alike differ in few elements, so the first element that their
+    differences have in common stands near the start of both.  An element that the
+    pivot lacks is as rare as it is in all texts; one that only the pivot has is
+    the rarer the more usual it is in the pivot's surroundings.
+    """
+    members = written(lists.filter("id != pivot").select("id", "n", "pivot").distinct(), "list-members")
+    whole = _whole_sets(members.select("id").union(members.select("pivot")).distinct(), docs, words)
+    own, first = (whole.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in ("id", "pivot"))
+    apart = members.join(own, "id").join(first, "pivot").select(
+        "id", "n", F.array_except("set_id", "set_pivot").alias("added"), F.array_except("set_pivot", "set_id").alias("missing"),
+        F.slice("set_pivot", 1, 99).alias("some"), F.xxhash64("pivot").alias("pivot"))
+
+    def count(shingles: np.ndarray) -> np.ndarray:
+        return frequencies[(shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for n, pivot, *sets in zip(*(batch[x] for x in ("n", "pivot", "added", "missing", "some")), strict=True):
+                added, missing, some = (x.values.to_numpy().view(np.uint64) for x in sets)
+                elements = np.concatenate([added, missing])
+                rarity = np.concatenate([count(added), np.maximum(np.median(count(some)) - count(missing), 0)])
+                order = np.lexsort((elements, rarity))[:n.as_py() * (100 - percent) // percent + 1]
+                keys.append(mixed(elements[order] ^ np.uint64(pivot.as_py() % (1 << 64))).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["n"], list_array(keys, pa.int64())], ["id", "n", "keys"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    return apart.mapInArrow(rarest, f"id {kind}, n bigint, keys array<bigint>").select("id", "n", F.posexplode("keys").alias("place", "key"))
 
 
 def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,21 +230,26 @@ def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                    .select("a", "b", total.alias("total")), "similar-candidates", release=True)
 
 
-def _with_links(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``links`` and those of ``pairs`` that join further components by sets that are alike.
-
-    A set is compared with one of its candidates first, then with sixteen, and so on;
-    candidates that have come into its own component meanwhile are left out.
-    """
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "similar-ids")
+def _whole_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The whole shingle sets (``shingles``) of the documents (``doc_id``) that ``ids`` lists."""
 
     @F.arrow_udf(ArrayType(LongType()))
     def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield list_array([s.view(np.int64) for s in shingle_sets(texts, words)], pa.int64())
 
-    whole = written(docs.join(ids, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-                    .select("doc_id", shingled("text").alias("shingles")), "similar-sets", release=True)
+    ids = written(ids, "similar-ids")
+    return written(docs.join(ids, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
+                   .select("doc_id", shingled("text").alias("shingles")), "similar-sets", release=True)
+
+
+def _with_links(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``links`` and those of ``pairs`` that join further components by sets that are alike.
+
+    A set is compared with one of its candidates first, then with sixteen, and so on;
+    candidates that have come into its own component meanwhile are left out.
+    """
+    whole = _whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, words)
     shared, most = F.size(F.array_intersect("set_a", "set_b")), 1
     while not pairs.isEmpty():
         ranked = written(pairs.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("b"))), "ranked-candidates")
@@ -216,27 +280,32 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     nothing.  Rows that share an id must share their text.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    signed = signatures(docs, words, percent)
+    frequencies = shingle_frequencies(docs, words)
+    signed = signatures(docs, words, percent, frequencies)
     groups = written(signed.filter("n > 0").groupBy("hash").agg(F.min("doc_id").alias("id")), "equal-sets")
     sets = written(signed.join(groups.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
                    .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "distinct-sets", release=True)
-    keys = _keys(sets, percent)
-    repeated = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    keys = written(keys.join(repeated, "key").select("key", "id", "n", "place", "pivot"), "shared-keys", release=True)
-
-    pivots = keys.filter("id = pivot")
-    stars = (keys.alias("x").join(pivots.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id")) & _may_link("x", "y", percent))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = _with_links(None, _near(stars, sets, percent), docs, words, percent)
-
-    joined = connected_components(links)
-    placed = (keys.join(joined, F.col("id") == F.col("node"), "left")
-              .select("key", "id", "n", "place", F.coalesce("component", "id").alias("component")))
-    apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("key")
-    placed = written(placed.join(apart, "key", "left_semi"), "unsettled-keys")
-    across = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-    others = placed.alias("x").join(placed.alias("y"), across & _may_link("x", "y", percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    links = _with_links(links, _near(others.distinct(), sets, percent), docs, words, percent)
+    keys, differences, links, others = _keys(sets, percent), False, None, []
+    while True:
+        lists = _shared(keys, percent, differences)
+        x, y, same_key = lists.alias("x"), lists.alias("y"), F.col("x.key") == F.col("y.key")
+        fit = _places_fit(percent, differences)
+        # Differences serve only if all sets alike to the pivot are known, whichever key they share with it.
+        stars = (x.join(lists.filter("id = pivot").alias("y"), same_key & (F.col("x.id") != F.col("y.id")) & _sizes_fit(percent) & (fit | (F.col("x.members") > SHORT_LIST)))
+                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+        links = _with_links(links, _near(stars, sets, percent), docs, words, percent)
+
+        placed = (lists.join(connected_components(links), F.col("id") == F.col("node"), "left")
+                  .select(*lists.columns, F.coalesce("component", "id").alias("component")))
+        apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("key")
+        placed = written(placed.join(apart, "key", "left_semi"), "unsettled-keys")
+        short, long = placed.filter(F.col("members") <= SHORT_LIST), placed.filter(F.col("members") > SHORT_LIST)
+        others.append(short.alias("x").join(short.alias("y"), same_key & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+                                            & _sizes_fit(percent) & fit).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+        if long.isEmpty():
+            break
+        keys, differences = written(_differences(long, docs, words, percent, frequencies), "difference-keys", release=True), True
+    links = _with_links(links, _near(reduce(DataFrame.union, others).distinct(), sets, percent), docs, words, percent)
 
     components = connected_components(links)
     return (signed.join(groups, "hash", "left").join(components, F.col("id") == F.col("node"), "left")

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickrelay.llm import similar_sets
 from clickrelay.llm.byte_bpe import SPLIT_PATTERN, read_ranks, tokenized
 from clickrelay.llm.components import connected_components
 from clickrelay.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -168,6 +169,31 @@ def test_similar_documents(docs, nothing, words, percent):
     assert similar_documents(nothing).count() == 0
 
 
+def test_near_copies_do_not_become_pairs(spark, monkeypatch):
+    """Hundreds of texts around the limit of similarity: links as by brute force, candidates in proportion to the texts."""
+    base = [f"w{i}" for i in range(150)]
+    candidates = []
+    near = similar_sets._near
+    monkeypatch.setattr(similar_sets, "_near", lambda pairs, *a: candidates.append(pairs.count()) or near(pairs, *a))
+    texts = {}
+    for i in range(600):
+        random, own = np.random.default_rng(i), list(base)
+        for place in random.choice(50, 1 + i % 4, replace=False):
+            own[3 * place] = f"new{random.integers(400)}"
+        texts[i] = own
+    sets = {i: {tuple(t[j:j + 3]) for j in range(len(t) - 2)} for i, t in texts.items()}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 95 * len(sets[a] | sets[b]):
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = {i: new if g == old else g for i, g in group.items()}
+    assert 100 < len(set(group.values())) < 600
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert group == {r.doc_id: r.component_id for r in similar_documents(docs, 3, 95).collect()}
+    assert sum(candidates) < 20 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).selectExpr("id as a", "id + 1 as b")
     assert {r.component for r in connected_components(edges).collect()} == {0}
