@@ -37,7 +37,7 @@ FREQUENCY_SLOTS = 1 << 20
 #: Subsets leave out at most this many shingles.
 MOST_LEFT_OUT = 2
 #: Lists of at most this many sets are compared pair by pair, longer ones by differences from a pivot; the links are the same.
-SHORT_LIST = 16
+SHORT_LIST = 256
 #: Least bits of the parity sketch that proves most pairs of sets different; a larger set has up to two bits a shingle.
 SKETCH_BITS = 1024
 

@@ -174,6 +174,7 @@ def test_near_copies_do_not_become_pairs(spark, monkeypatch):
     base = [f"w{i}" for i in range(150)]
     candidates = []
     near = similar_sets._near
+    monkeypatch.setattr(similar_sets, "SHORT_LIST", 16)
     monkeypatch.setattr(similar_sets, "_near", lambda pairs, *a: candidates.append(pairs.count()) or near(pairs, *a))
     texts = {}
     for i in range(600):
