@@ -220,3 +220,51 @@ def conversion_summary(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy("goal_id").agg(n(NOT_ENTERED).alias("not_entered"),
                                            n(ENTERED).alias("entered"),
                                            n(COMPLETED).alias("completed"))
+
+
+def conversion_sources(views: DataFrame, goals: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Completed goals by the referrer that last brought the visitor, and how many of them it brought in an earlier session.
+
+    A session's source is its first referrer that is not empty.  A session without one
+    takes that of its user's latest earlier session that has one; this is carried along
+    the order of sessions (see ``carried``), so a user may have any number of them.
+    """
+    usable = views.where(F.col("pageurl").isNotNull() & F.col("timestamp").isNotNull())
+    sessions = usable.groupBy("sessionid").agg(
+        F.min(F.struct("timestamp", "view_id", "userid")).alias("first"),
+        F.min(F.when(F.col("referrer") != "", F.struct("timestamp", "view_id", "referrer"))).alias("brought"))
+    source = F.col("brought.referrer")
+    sessions = sessions.select("sessionid", F.col("first.userid").alias("userid"), F.col("first.timestamp").alias("start"), source.alias("own"), source.alias("source"))
+    known = carried(sessions.where("userid IS NOT NULL"), ("userid",), ("start", "sessionid"), ("source",))
+    credited = known.unionByName(sessions.where("userid IS NULL"))
+    earlier = F.col("own").isNull() & F.col("source").isNotNull()
+    return (completion_times(views, goals).select("sessionid", "goal_id").join(credited, "sessionid").groupBy("goal_id", "source")
+            .agg(F.count(F.lit(1)).alias("conversions"), F.count_if(earlier).alias("from_earlier")))
+
+
+def page_report(views: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Views, sessions, entries, exits, bounces and clicks of every page (its url without the query).
+
+    ``clicks`` has ``sessionid``, ``event_time`` and ``click_count``.  A click belongs to
+    the last view of its session that is not later; clicks without one count for the
+    page null.  The view is carried along the order of both (see ``carried``).
+    """
+    usable = (views.where(F.col("pageurl").isNotNull() & F.col("timestamp").isNotNull())
+              .select("sessionid", "timestamp", "view_id", F.substring_index("pageurl", "?", 1).alias("page")).distinct())
+    place = F.struct("timestamp", "view_id", "page")
+    ends = usable.groupBy("sessionid").agg(F.min(place)["page"].alias("entry"), F.max(place)["page"].alias("exit"), F.count(F.lit(1)).alias("n"))
+    shown = usable.groupBy("page", "sessionid").agg(F.count(F.lit(1)).alias("views")).groupBy("page").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("sessions"))
+    entries = ends.groupBy(F.col("entry").alias("page")).agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.col("n") == 1).alias("bounces"))
+    exits = ends.groupBy(F.col("exit").alias("page")).agg(F.count(F.lit(1)).alias("exits"))
+
+    view = F.struct("view_id", "page")
+    events = usable.select("sessionid", F.col("timestamp").alias("at"), F.lit(0).alias("kind"), "view_id", view.alias("view"), F.lit(None).cast("long").alias("n")).unionByName(
+        clicks.select("sessionid", F.unix_millis("event_time").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("view_id"),
+                      F.lit(None).cast(usable.select(view.alias("view")).schema["view"].dataType).alias("view"), F.col("click_count").cast("long").alias("n")))
+    followed = carried(events.where("sessionid IS NOT NULL"), ("sessionid",), ("at", "kind", "view_id"), ("view",)).where("kind = 1")
+    lost = events.where("sessionid IS NULL AND kind = 1")
+    clicked = (followed.unionByName(lost).groupBy("sessionid", "view").agg(F.sum("n").alias("clicks"))
+               .groupBy(F.col("view.page").alias("page")).agg(F.count("view").alias("clicked_views"), F.sum("clicks").alias("clicks")))
+    counts = ("views", "sessions", "entries", "exits", "bounces", "clicked_views", "clicks")
+    joined = shown.join(entries, "page", "left").join(exits, "page", "left").join(clicked, "page", "full")
+    return joined.select("page", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])

@@ -11,7 +11,7 @@ from clickrelay.functions.json_text import parse_json
 from clickrelay.operators import funnels as ops
 from clickrelay.operators.clicks import parse_clicks
 from clickrelay.plans.clicks import CLASSIFIED_CLICKS_SQL
-from clickrelay.sources.envelopes import read_table
+from clickrelay.sources.envelopes import distinct_envelopes, read_table
 from clickrelay.sources.field_spec import PAGE_VIEW_SPEC, FieldSpec, apply_field_spec
 from clickrelay.sources.goals import goal_catalog as build_catalog
 from clickrelay.sources.goals import load_goals
@@ -84,15 +84,33 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.page_transitions(page_views(spark, tables_dir).select(*VIEW_COLUMNS))
 
 
+def conversion_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which referrers bring the visitors who complete each goal, also from their earlier sessions."""
+    goals = load_goals(goal_catalog(spark, tables_dir))
+    return ops.conversion_sources(page_views(spark, tables_dir).select(*VIEW_COLUMNS, "userid", "referrer"), goals)
+
+
 SESSION_CLICK_TOPIC = "user_events_web"
 
 
-def session_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page-view session with each platform (``group``) that its valid clicks name, or null if none does."""
+def session_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid clicks that name their session (``_session``, null if it is no text), copies included."""
     messages = read_table(spark, tables_dir, "session_clicks").where(F.col("topic") == SESSION_CLICK_TOPIC)
     named = F.variant_get(parse_json(F.col("value")), "$.sessionid", "variant")
-    messages = messages.select(F.when(F.schema_of_variant(named) == "STRING", F.try_variant_get(named, "$", "string")).alias("_session"), "value")
-    platforms = (parse_clicks(messages, keep=("_session",), on_error="drop").where("_session IS NOT NULL AND os_type IS NOT NULL")
+    messages = messages.select(F.when(F.schema_of_variant(named) == "STRING", F.try_variant_get(named, "$", "string")).alias("_session"),
+                               "partition", "offset", "value")
+    return parse_clicks(messages, keep=("_session", "partition", "offset"), on_error="drop")
+
+
+def page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each page serves visitors: views, entries, exits, bounces and the clicks made while it was shown."""
+    clicks = distinct_envelopes(session_clicks(spark, tables_dir), keys=("partition", "offset")).withColumnRenamed("_session", "sessionid")
+    return ops.page_report(page_views(spark, tables_dir).select(*VIEW_COLUMNS), clicks)
+
+
+def session_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page-view session with each platform (``group``) that its valid clicks name, or null if none does."""
+    platforms = (session_clicks(spark, tables_dir).where("_session IS NOT NULL AND os_type IS NOT NULL")
                  .select("_session", F.col("os_type").alias("group")).distinct())
     sessions = page_views(spark, tables_dir).select("sessionid").distinct()
     return sessions.join(platforms, F.col("sessionid") == F.col("_session"), "left").select("sessionid", "group")
@@ -209,3 +227,29 @@ SELECT goal_id, os_type, count(*) FILTER (WHERE status = 0) AS not_entered, coun
        count(*) FILTER (WHERE status = 2) AS completed
 FROM ({ALL_GOAL_STATUSES_SQL}) LEFT JOIN c USING (sessionid) GROUP BY goal_id, os_type
 """
+
+CONVERSION_SOURCES_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM page_views WHERE pageurl IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT sessionid, first(userid ORDER BY "timestamp", view_id) AS userid, min("timestamp") AS start,
+             first(referrer ORDER BY "timestamp", view_id) FILTER (WHERE referrer <> '') AS own FROM v GROUP BY sessionid),
+c AS (SELECT *, CASE WHEN userid IS NULL THEN own ELSE last_value(own IGNORE NULLS) OVER (PARTITION BY userid ORDER BY start, sessionid) END AS source FROM s)
+SELECT goal_id, source, count(*) AS conversions, count(*) FILTER (WHERE own IS NULL AND source IS NOT NULL) AS from_earlier
+FROM ({ALL_GOAL_STATUSES_SQL}) JOIN c USING (sessionid) WHERE status = 2 GROUP BY goal_id, source
+"""
+
+PAGE_REPORT_SQL = f"""
+WITH v AS (SELECT DISTINCT view_id, sessionid, "timestamp" AS shown, split_part(pageurl, '?', 1) AS page FROM page_views
+           WHERE pageurl IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY sessionid ORDER BY shown, view_id) AS place, count(*) OVER (PARTITION BY sessionid) AS n FROM v),
+k AS (SELECT et, click_count, CASE WHEN json_type(TRY_CAST(value AS JSON), '$.sessionid') = 'VARCHAR'
+                                   THEN json_extract_string(TRY_CAST(value AS JSON), '$.sessionid') END AS sessionid
+      FROM ({_SESSION_CLICKS}) WHERE reason IS NULL),
+a AS (SELECT click_count, (SELECT max(place) FROM p WHERE p.sessionid = k.sessionid AND p.shown <= k.et) AS place, sessionid FROM k),
+c AS (SELECT p.page, count(DISTINCT p.view_id) AS clicked_views, sum(click_count) AS clicks
+      FROM a LEFT JOIN p ON p.sessionid = a.sessionid AND p.place = a.place GROUP BY p.page),
+r AS (SELECT page, count(*) AS views, count(DISTINCT sessionid) AS sessions, count(*) FILTER (WHERE place = 1) AS entries,
+             count(*) FILTER (WHERE place = n) AS exits, count(*) FILTER (WHERE n = 1) AS bounces FROM p GROUP BY page)
+SELECT page, coalesce(views, 0) AS views, coalesce(sessions, 0) AS sessions, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits,
+       coalesce(bounces, 0) AS bounces, coalesce(clicked_views, 0) AS clicked_views, CAST(coalesce(clicks, 0) AS BIGINT) AS clicks
+FROM r FULL JOIN c USING (page)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrelay.operators import envelopes as env_ops
@@ -10,6 +12,13 @@ from clickrelay.sources import envelopes as env
 
 TEXT_TABLE = "text_messages"
 PROGRESS_TABLES = ("click_messages", "text_messages", "log_messages")
+ENVELOPE_TABLES = (*PROGRESS_TABLES, "session_clicks", "device_records", "profile_updates", "avro_messages")
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost messages: every range of missing offsets of a partition, with the times of the messages around it."""
+    tables = [env.read_table(spark, tables_dir, t).select("topic", "partition", "offset", "timestamp") for t in ENVELOPE_TABLES]
+    return env_ops.offset_gaps(reduce(DataFrame.unionByName, tables))
 
 
 def dedup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +136,11 @@ SELECT token AS word, (epoch_ms("timestamp") // 10000 - i) * 10000 AS window_sta
 FROM ({TOKENS_SQL}) CROSS JOIN range(15) AS r(i)
 GROUP BY token, epoch_ms("timestamp") // 10000 - i
 """
+
+OFFSET_GAPS_SQL = f"""
+WITH m AS ({" UNION ".join(f'SELECT topic, "partition", "offset", "timestamp" FROM {t}' for t in ENVELOPE_TABLES)}),
+s AS (SELECT *, lag("offset") OVER w AS previous, lag("timestamp") OVER w AS before FROM m WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", previous + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - previous - 1 AS missing,
+       epoch_ms(before) AS before, epoch_ms("timestamp") AS after
+FROM s WHERE "offset" - previous > 1
+"""

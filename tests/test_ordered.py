@@ -8,16 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickrelay.operators.envelopes import offset_gaps
 from clickrelay.operators.funnels import page_transitions
 from clickrelay.operators.ordered import carried
 from clickrelay.operators.visits import click_visits, watermark_delays
-from clickrelay.plans import avro, clicks, funnels
+from clickrelay.plans import avro, clicks, funnels, messages
 from clickrelay.sources.envelopes import read_table
 from tests.compare import assert_same, duck
 
 JOBS = [(clicks.click_visits, clicks.CLICK_VISITS_SQL), (clicks.click_retention, clicks.CLICK_RETENTION_SQL),
         (clicks.watermark_delay_report, clicks.WATERMARK_DELAY_REPORT_SQL), (funnels.page_transitions, funnels.PAGE_TRANSITIONS_SQL),
-        (funnels.os_type_funnels, funnels.OS_TYPE_FUNNELS_SQL)]
+        (funnels.os_type_funnels, funnels.OS_TYPE_FUNNELS_SQL), (funnels.conversion_sources, funnels.CONVERSION_SOURCES_SQL),
+        (funnels.page_report, funnels.PAGE_REPORT_SQL), (messages.offset_gaps, messages.OFFSET_GAPS_SQL)]
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=lambda x: getattr(x, "__name__", ""))
@@ -25,6 +27,14 @@ def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+def test_gaps_across_blocks(spark):
+    """Gaps within, at the edge of and over whole blocks of offsets; copies change nothing."""
+    received = [0, 1, 1, 3, 4, 7, 25, 26, 30]
+    rows = spark.createDataFrame([("t", 0, o, dt.datetime(2025, 6, 1)) for o in received], "topic string, partition int, offset long, timestamp timestamp")
+    found = offset_gaps(rows, block=5).select("first_missing", "last_missing").collect()
+    assert sorted(map(tuple, found)) == [(2, 2), (5, 6), (8, 24), (27, 29)]
+
+
 def test_enriched_readings(spark, tables):
     got = sorted(map(tuple, avro.enriched_readings(spark, tables).collect()), key=repr)
     reports = {}
