@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrelay.functions.index_names import index_name, parse_suffix
+from clickrelay.functions.json_text import parse_json
 from clickrelay.operators import json_logs as ops
 from clickrelay.operators.documents import coordinate_id
 from clickrelay.operators.routing import load_routes
@@ -100,3 +101,47 @@ SELECT k AS field,
        CAST(present AS BIGINT) AS present, CAST(nulls AS BIGINT) AS nulls
 FROM g
 """
+
+
+# A whole text that is a number by the rules of JSON.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def service_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines, errors and exact latency percentiles (nearest rank) per service and UTC hour.
+
+    Lines that are no JSON objects do not count.  A percentile holds one number for
+    each different latency of a service's hour, however many lines there are.
+    """
+    lines = read_table(spark, tables_dir, "log_messages").select(
+        "topic", "partition", "offset", "timestamp", parse_json(F.col("value")).alias("line"))
+
+    def field(name: str) -> Column:
+        return F.variant_get("line", f"$.{name}", "variant")
+
+    def text(name: str) -> Column:
+        return F.when(F.schema_of_variant(field(name)) == "STRING", F.try_variant_get(field(name), "$", "string"))
+
+    number = F.schema_of_variant(field("latency_ms")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    latency = (F.when(number, F.try_variant_get(field("latency_ms"), "$", "double"))
+               .when(text("latency_ms").rlike(JSON_NUMBER), text("latency_ms").try_cast("double")))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    lines = (lines.where(F.schema_of_variant("line").startswith("OBJECT"))
+             .select("topic", "partition", "offset", text("service").alias("service"), hour.alias("hour"),
+                     F.coalesce(F.lower(text("level")) == "error", F.lit(False)).alias("error"), latency.alias("latency")).distinct())
+    percentiles = [F.expr(f"percentile_disc(0.{p}) WITHIN GROUP (ORDER BY latency)").alias(f"p{p}_ms") for p in (50, 95, 99)]
+    return lines.groupBy("service", "hour").agg(F.count(F.lit(1)).alias("log_lines"), F.count_if("error").alias("errors"), F.count("latency").alias("timed"), *percentiles)
+
+
+SERVICE_HEALTH_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS t, TRY_CAST(value AS JSON) AS j FROM log_messages),
+l AS (SELECT CASE WHEN json_type(j, '$.service') = 'VARCHAR' THEN json_extract_string(j, '$.service') END AS service,
+             epoch_ms(t) // 3600000 * 3600000 AS hour, json_type(j, '$.level') = 'VARCHAR' AND lower(json_extract_string(j, '$.level')) = 'error' AS error,
+             CASE WHEN json_type(j, '$.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(j, '$.latency_ms') = 'VARCHAR'
+                       AND regexp_full_match(json_extract_string(j, '$.latency_ms'), '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(json_extract_string(j, '$.latency_ms') AS DOUBLE) END AS latency
+      FROM m WHERE json_type(j) = 'OBJECT')
+SELECT service, hour, count(*) AS log_lines, count(*) FILTER (WHERE error) AS errors, count(latency) AS timed,
+       quantile_disc(latency, 0.5) AS p50_ms, quantile_disc(latency, 0.95) AS p95_ms, quantile_disc(latency, 0.99) AS p99_ms
+FROM l GROUP BY service, hour
+"""

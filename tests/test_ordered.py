@@ -12,7 +12,7 @@ from clickrelay.operators.envelopes import offset_gaps
 from clickrelay.operators.funnels import page_transitions
 from clickrelay.operators.ordered import carried
 from clickrelay.operators.visits import click_visits, watermark_delays
-from clickrelay.plans import avro, clicks, funnels, history, messages
+from clickrelay.plans import avro, clicks, funnels, history, logs, messages
 from clickrelay.sources.envelopes import read_table
 from tests.compare import assert_same, duck
 
@@ -20,7 +20,7 @@ JOBS = [(clicks.click_visits, clicks.CLICK_VISITS_SQL), (clicks.click_retention,
         (clicks.watermark_delay_report, clicks.WATERMARK_DELAY_REPORT_SQL), (funnels.page_transitions, funnels.PAGE_TRANSITIONS_SQL),
         (funnels.os_type_funnels, funnels.OS_TYPE_FUNNELS_SQL), (funnels.conversion_sources, funnels.CONVERSION_SOURCES_SQL),
         (funnels.page_report, funnels.PAGE_REPORT_SQL), (messages.offset_gaps, messages.OFFSET_GAPS_SQL),
-        (history.device_state_history, history.DEVICE_STATE_HISTORY_SQL)]
+        (history.device_state_history, history.DEVICE_STATE_HISTORY_SQL), (logs.service_health, logs.SERVICE_HEALTH_SQL)]
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=lambda x: getattr(x, "__name__", ""))
