@@ -195,6 +195,22 @@ def test_near_copies_do_not_become_pairs(spark, monkeypatch):
     assert sum(candidates) < 20 * len(texts)
 
 
+def test_texts_of_common_paragraphs_stay_few_rows(spark, monkeypatch):
+    """Different texts from one stock of paragraphs share long lists; the rows kept between steps stay in proportion to the texts."""
+    rows, write = [], similar_sets.written
+    monkeypatch.setattr(similar_sets, "SHORT_LIST", 16)
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 20)
+    monkeypatch.setattr(similar_sets, "written", lambda *a, **k: rows.append((out := write(*a, **k)).count()) or out)
+    texts = []
+    for i in range(200):
+        chosen = np.random.default_rng(i).choice(40, 10, replace=False)
+        texts.append(" ".join(f"p{p}w{w}" for p in chosen for w in range(30)))
+    texts += [f"{t} end" for t in texts[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {i: i % 200 for i in range(250)} == {r.doc_id: r.component_id for r in similar_documents(docs, 3, 90).collect()}
+    assert sum(rows) < 120 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).selectExpr("id as a", "id + 1 as b")
     assert {r.component for r in connected_components(edges).collect()} == {0}
