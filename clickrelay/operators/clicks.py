@@ -9,7 +9,7 @@ variant type, which keeps the JSON type of every value, and never a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrelay.functions.cells import encode_int
@@ -171,24 +171,39 @@ def sliding_clicks(clicks: DataFrame, length_s: int = 150, slide_s: int = 10,
         distinct = clicks.select("uid", time_col, *envelope, "click_count").distinct()
         return sliding_sums(distinct, ["uid"], time_col,
                             F.col("click_count").cast("long"), length_s, slide_s, "clicks")
-    keyed = clicks.select("uid", floor_time(time_col, slide_s).alias("_pane"), *envelope,
+    return spread_panes(pane_clicks(clicks, slide_s, time_col, envelope), ["uid"], length_s, slide_s, "clicks")
+
+
+def pane_clicks(clicks: DataFrame, seconds: int, time_col: str = "event_time",
+                envelope: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Clicks of distinct envelopes (``_n``) per uid and pane of ``seconds`` (``_pane``)."""
+    keyed = clicks.select("uid", floor_time(time_col, seconds).alias("_pane"), *envelope,
                           F.col("click_count").cast("long").alias("click_count"))
-    panes = keyed.distinct().groupBy("uid", "_pane").agg(F.sum("click_count").alias("_n"))
-    return spread_panes(panes, ["uid"], length_s, slide_s, "clicks")
+    return keyed.distinct().groupBy("uid", "_pane").agg(F.sum("click_count").alias("_n"))
 
 
 def spread_panes(panes: DataFrame, keys: list[str], length_s: int, slide_s: int,
                  out: str) -> DataFrame:
-    """Sum pane totals ``_n`` (pane start ``_pane``) into the windows that cover each pane."""
-    per_window = length_s // slide_s
-    shifted = panes.select(*keys, "_n", F.unix_micros("_pane").alias("_pane_us"),
-                           F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_i"))
-    start_us = F.col("_pane_us") - F.col("_i") * F.lit(slide_s * 1_000_000)
-    return (shifted.groupBy(*keys, start_us.alias("_start"))
-            .agg(F.sum("_n").alias(out))
-            .select(*keys, F.timestamp_micros("_start").alias("window_start"),
-                    F.timestamp_micros(F.col("_start") + F.lit(length_s * 1_000_000))
-                    .alias("window_end"), out))
+    """Sum pane totals ``_n`` (pane start ``_pane``) into the windows that cover each pane.
+
+    Keys and panes are unique.  Panes are shuffled and sorted, never windows: the
+    first pane of a window adds up the panes after it, so the windows leave the task
+    as they are made.
+    """
+    step, reach = slide_s * 1_000_000, (length_s - slide_s) * 1_000_000
+    by_time = Window.partitionBy(*keys).orderBy("_at")
+    at = F.unix_micros("_pane").alias("_at")
+    near = panes.select(*keys, at, F.struct(at, "_n").alias("_sum")).select(
+        *keys, "_at", F.lag("_at").over(by_time).alias("_before"),
+        F.collect_list("_sum").over(by_time.rangeBetween(0, reach)).alias("_panes"))
+    # Earlier windows that cover this pane begin with the pane before it.
+    first = F.greatest(F.col("_at") - reach, F.col("_before") + step)
+    windows = near.select(*keys, "_panes", F.explode(F.sequence(first, F.col("_at"), F.lit(step))).alias("_start"))
+    total = F.aggregate("_panes", F.lit(0).cast("long"),
+                        lambda t, pane: t + F.when(pane["_at"] <= F.col("_start") + reach, pane["_n"]).otherwise(0))
+    return windows.select(*keys, F.timestamp_micros("_start").alias("window_start"),
+                          F.timestamp_micros(F.col("_start") + F.lit(length_s * 1_000_000)).alias("window_end"),
+                          total.alias(out))
 
 
 def latest_window_totals(window_totals: DataFrame) -> DataFrame:

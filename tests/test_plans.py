@@ -47,3 +47,9 @@ def test_every_shuffle_follows_a_partial_aggregate(spark, sf001, job):
 def test_funnel_statuses_gather_no_session(spark, sf001):
     plan = physical(funnels.funnel_all_goals(spark, sf001))
     assert "collect_list" not in plan
+
+
+@pytest.mark.parametrize("job", [clicks.sliding_clicks, messages.sliding_word_count_table], ids=lambda j: j.__name__)
+def test_sliding_windows_are_made_after_the_last_shuffle(spark, sf001, job):
+    above = physical(job(spark, sf001)).split("explode(sequence(")[0]
+    assert "Exchange" not in above
