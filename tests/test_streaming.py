@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from clickrelay.streaming import clicks as stream_clicks
 from clickrelay.streaming import funnels as stream_funnels
 from clickrelay.streaming import indexers, replay
 from clickrelay.streaming import messages as stream_messages
+from clickrelay.streaming.runner import RunFolders
 from tests.compare import as_bag, spark_rows
 
 
@@ -31,6 +33,18 @@ def test_click_cells_equal_batch_latest_window(spark, sf001):
     assert int.from_bytes(row["value"], "big", signed=True) == row["total"]
 
 
+@pytest.mark.parametrize("length_s, slide_s", [(150, 10), (25, 10)])
+def test_a_click_is_logged_once_for_all_its_sliding_windows(spark, tmp_path, length_s, slide_s):
+    # Made-up clicks, a minute apart.
+    rows = [("user_events", 0, n, None, "u", datetime(2025, 6, 2, 0, n), 2, None) for n in range(3)]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string, uid string, event_time timestamp, click_count int, reason string")
+    folders = RunFolders(str(tmp_path))
+    stream_clicks.sliding_partials_handler(folders, length_s, slide_s)(batch, 0)
+    assert spark.read.parquet(folders.table("sliding_partials")).count() == 3
+    documents = stream_clicks.sliding_documents(spark, folders, length_s=length_s, slide_s=slide_s)
+    assert same(documents.select("uid", "window_start", "window_end", "clicks"), click_ops.sliding_clicks(batch, length_s, slide_s))
+
+
 def test_dual_sink_documents_equal_batch_sliding(spark, sf001):
     docs = stream_clicks.dual_sink_clicks(spark, sf001)
     assert same(docs.select("uid", "window_start", "window_end", "clicks"),
