@@ -108,15 +108,12 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = ops.CLICK_T
 
     Returns the messages with the coordinates of their events.
     """
-    events, work = valid_clicks(spark, tables_dir), new_run_dir(spark, "topic_publish")
+    events = valid_clicks(spark, tables_dir)
     messages = events.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
         ops.click_message_json(events).alias("value"))
-    messages.write.parquet(f"{work}/messages")
-    messages = spark.read.parquet(f"{work}/messages")
-    publish_to_files(messages, f"{work}/topics")
-    return messages
+    return publish_to_files(messages, new_run_dir(spark, "topic_publish") + "/topics")
 
 
 def clicks_by_os_type(spark: SparkSession, tables_dir: str, seconds: int = 3600) -> DataFrame:

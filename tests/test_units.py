@@ -235,6 +235,22 @@ def test_published_messages_parse_back(spark, sf0001, tmp_path):
     assert back[0].drop("partition", "offset").exceptAll(events).count() == 0
 
 
+def test_offsets_of_a_topic_partition_run_on_over_many_parts(spark, tmp_path):
+    from clickrelay.sinks.topics import publish_to_files
+    # Made-up messages of one topic partition, too many for one part.
+    messages = spark.range(4000).select(F.lit(0).alias("src_partition"), F.col("id").alias("src_offset"), F.lit("t").alias("topic"),
+                                        F.lit(None).cast("string").alias("key"), F.col("id").cast("string").alias("value")).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        published = publish_to_files(messages, str(tmp_path / "topic"), partitions=1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert published.exceptAll(messages).count() == 0 and published.count() == 4000
+    landed = spark.read.parquet(str(tmp_path / "topic"))
+    assert len(landed.inputFiles()) > 1
+    assert landed.where("partition != 0 or offset != cast(value as bigint)").count() == 0
+
+
 def test_hot_keys_and_many_copies_keep_exact_totals(spark):
     # Made-up skewed input: one envelope delivered 300 times, and one user whose
     # clicks fill a single window with a third of all rows.
