@@ -59,6 +59,15 @@ def test_stop_and_resume_loses_and_repeats_nothing(spark, sf001):
     assert same(stream_clicks.checkpointed_run(spark, sf001), clicks.clicks_per_user(spark, sf001))
 
 
+def test_a_resumed_run_takes_no_more_batches_for_more_files(spark, sf0001, tmp_path, monkeypatch):
+    read_table(spark, sf0001, "click_messages").repartition(4).write.parquet(str(tmp_path / "click_messages.parquet"))
+    monkeypatch.setattr(stream_clicks, "new_run_dir", lambda spark, job: str(tmp_path / "run"))
+    totals = stream_clicks.checkpointed_run(spark, str(tmp_path))
+    assert same(totals, clicks.clicks_per_user(spark, sf0001))
+    assert len(list((tmp_path / "run/tables/input").glob("day=*/*.parquet"))) > 8
+    assert len(list((tmp_path / "run/checkpoints/totals/commits").glob("[0-9]*"))) <= 8
+
+
 def test_event_time_windows_with_one_batch_equal_batch(spark, sf001):
     assert same(stream_clicks.event_time_click_windows(spark, sf001),
                 clicks.clicks_per_user(spark, sf001))
