@@ -45,6 +45,12 @@ def test_columns_of_any_name_stay(spark, docs):
             assert "abcdef123456" not in rows[4].text and rows[4].n_chars == len(rows[4].text) and rows[0].text == prose(1)
 
 
+def test_dropping_similar_documents_leaves_texts_in_place(docs):
+    """A few dropped ids go to the texts, so no text is shuffled."""
+    plan = drop_similar_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("html, text", [
     ("<html><head><title>T</title><style>p {}</style><body><p>One</p><p>Two</p>", "One\nTwo"),
     ("<p>a <a href=x title=it's>link</a> b</p><p>It's all here</p>", "a link b\nIt's all here"),
