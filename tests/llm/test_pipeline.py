@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from clickrelay.llm.page_text import main_text
 from clickrelay.llm.quality_classifier import fit_quality
 from clickrelay.llm.secret_scan import redact_secrets
 from clickrelay.llm.similar_sets import drop_similar_documents
+from clickrelay.llm.tables import small_batches, written
 from clickrelay.llm.toxicity import fit_toxicity, toxicity_score
 
 CLASHES = ("label", "labelled_id", "masked_text", "masked_id", "dropped_id", "kept_id", "id", "n", "slots", "spans", "hash")
@@ -60,6 +62,23 @@ def test_ordinary_html(html, text):
     assert main_text(html, frozenset()) == text
 
 
+def test_packed_tokens_are_not_copied_to_python_again(spark, docs):
+    """The last step holds every sequence's token ids, so it stays out of Python workers."""
+    packed = corpus_pipeline.pack(spark, docs, "")
+    assert "MapInArrow" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    """Batches are bounded by their bytes, so a task's memory does not depend on the length of its texts."""
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), F.lit(20_000) + F.col("id").cast("int")).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [batch.nbytes]}) for batch in batches), "size bigint")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with small_batches(spark):
+        found = [r["size"] for r in written(sizes, "sizes").collect()]
+    assert sum(found) > 300 * 100_000 and max(found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_pipeline_result(spark, sf0001):
     """Every kept document's tokens are those of its text with masked secrets, and no two kept documents are equal."""
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
